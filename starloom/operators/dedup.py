@@ -51,3 +51,23 @@ def row_number_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str | C
     """Number rows 1, 2, ... within each key in ``order``."""
     w = Window.partitionBy(*key).orderBy(*_order_cols(order))
     return df.withColumn(name, F.row_number().over(w))
+
+
+def first_last_by_key(
+    df: DataFrame,
+    key: Sequence[str],
+    first_cols: Sequence[str],
+    last_cols: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """One row per ``key``: ``first_cols`` from the first row in ``order`` and
+    ``last_cols`` from the last, in a single grouped aggregation
+    (``min_by`` / ``max_by`` on the order, with partial aggregation)."""
+    rank = F.struct(*[F.col(o) for o in order])
+    agg = df.groupBy(*key).agg(
+        F.min_by(F.struct(*first_cols), rank).alias("_first"),
+        F.max_by(F.struct(*last_cols), rank).alias("_last"),
+    )
+    return agg.select(
+        *key, *[F.col(f"_first.{c}").alias(c) for c in first_cols], *[F.col(f"_last.{c}").alias(c) for c in last_cols]
+    )

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import travel
+from starloom.plans import listening, music, travel
 from starloom.session import ensure_utc
 from starloom.sources import RawTables
 
@@ -82,3 +82,130 @@ def travel_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = travel.build_travel_star(raw.arrival_records, raw.port_label_lines, raw.city_demographics)
     report = enforce(travel.travel_key_checks(tables))
     return report.select("table_name", "check_name", "observed", "passed")
+
+
+# Music star
+
+
+def _log_and_catalog(spark: SparkSession, source_dir: str):
+    raw = _raw(spark, source_dir)
+    return raw.listen_log, raw.song_catalog
+
+
+def users_latest_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.users_latest_level(_raw(spark, source_dir).listen_log)
+
+
+def users_any_play(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.users_any_play(_raw(spark, source_dir).listen_log)
+
+
+def users_distinct_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.users_distinct_events(_raw(spark, source_dir).listen_log)
+
+
+def users_distinct_plays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.users_distinct_plays(_raw(spark, source_dir).listen_log)
+
+
+def songs_first_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songs_first_record(_raw(spark, source_dir).song_catalog)
+
+
+def songs_any_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songs_any_record(_raw(spark, source_dir).song_catalog)
+
+
+def songs_distinct_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songs_distinct_rounded(_raw(spark, source_dir).song_catalog)
+
+
+def artists_first_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.artists_first_record(_raw(spark, source_dir).song_catalog)
+
+
+def artists_any_record(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.artists_any_record(_raw(spark, source_dir).song_catalog)
+
+
+def artists_distinct(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.artists_distinct(_raw(spark, source_dir).song_catalog)
+
+
+def artists_distinct_rounded(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.artists_distinct_rounded(_raw(spark, source_dir).song_catalog)
+
+
+def time_play_seconds(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.time_play_seconds(_raw(spark, source_dir).listen_log)
+
+
+def time_play_millis(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.time_play_millis(_raw(spark, source_dir).listen_log)
+
+
+def time_event_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.time_event_dates(_raw(spark, source_dir).listen_log)
+
+
+def time_fact_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.time_fact_rows(music.songplays_hashed(*_log_and_catalog(spark, source_dir)))
+
+
+def songplays_lake(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songplays_lake(*_log_and_catalog(spark, source_dir))
+
+
+def songplays_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songplays_warehouse(*_log_and_catalog(spark, source_dir))
+
+
+def songplays_hashed(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songplays_hashed(*_log_and_catalog(spark, source_dir))
+
+
+def songplays_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songplays_upsert(*_log_and_catalog(spark, source_dir))
+
+
+def matched_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.matched_songplays(music.songplays_upsert(*_log_and_catalog(spark, source_dir)))
+
+
+def fact_key_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.fact_key_repeats(music.songplays_hashed(*_log_and_catalog(spark, source_dir)))
+
+
+# A sample lookup: an exact title, artist name and duration.
+SAMPLE_SONG_LOOKUP = {"title": "Setanta matins", "artist_name": "Elena", "duration": 269.58834}
+
+
+def song_lookup(
+    spark: SparkSession,
+    source_dir: str,
+    title: str = SAMPLE_SONG_LOOKUP["title"],
+    artist_name: str = SAMPLE_SONG_LOOKUP["artist_name"],
+    duration: float = SAMPLE_SONG_LOOKUP["duration"],
+) -> DataFrame:
+    return music.song_lookup(_raw(spark, source_dir).song_catalog, title, artist_name, duration)
+
+
+def log_file_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.log_file_counts(_raw(spark, source_dir).listen_log)
+
+
+def top_played_songs(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return listening.top_played_songs(_raw(spark, source_dir).listen_log, k)
+
+
+def approx_song_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.approx_song_listeners(_raw(spark, source_dir).listen_log)
+
+
+def approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.approx_daily_listeners(_raw(spark, source_dir).listen_log)
+
+
+def plays_by_hour_and_level(spark: SparkSession, source_dir: str) -> DataFrame:
+    log, catalog = _log_and_catalog(spark, source_dir)
+    return listening.plays_by_hour_and_level(music.songplays_lake(log, catalog), music.time_play_seconds(log))
