@@ -12,10 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans import listening, music, travel
-from starloom.session import ensure_utc
+from pyspark.sql import types as T
+
+from starloom import catalog, sinks
+from starloom.plans import listening, music, sessions, travel
+from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
 
+EXTRACT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in sessions.EXTRACT_COLS])
+
 
 def _raw(spark: SparkSession, source_dir: str) -> RawTables:
     ensure_utc(spark)
@@ -209,3 +214,54 @@ def approx_daily_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
 def plays_by_hour_and_level(spark: SparkSession, source_dir: str) -> DataFrame:
     log, catalog = _log_and_catalog(spark, source_dir)
     return listening.plays_by_hour_and_level(music.songplays_lake(log, catalog), music.time_play_seconds(log))
+
+
+# Session tables
+
+SESSION_NAMESPACE = "session_tables"
+
+
+def _extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sessions.extract_rows(_raw(spark, source_dir).event_csv)
+
+
+def event_extract(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The extract, written as quoted CSV with a header and read back."""
+    path = f"{work_dir(spark, 'event-extract')}/extract"
+    sinks.csv_quote_all(sessions.event_extract(_raw(spark, source_dir).event_csv), path)
+    return sinks.read_quoted_csv(spark, path, EXTRACT_SCHEMA)
+
+
+def store_session_table(spark: SparkSession, rows: DataFrame, name: str, base: str) -> DataFrame:
+    """Build session table ``name`` from extract rows and store it bucketed by its
+    partition key and sorted by its clustering columns; return the stored table."""
+    catalog.namespace_setup(spark, SESSION_NAMESPACE, base)
+    bucket_cols, sort_cols = sessions.LAYOUTS[name]
+    df = getattr(sessions, name)(rows)
+    return sinks.bucketed_table(
+        df, f"{SESSION_NAMESPACE}.{name}", f"{base}/{name}", bucket_cols, sort_cols, sinks.default_buckets(spark)
+    )
+
+
+def song_by_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_session_table(spark, _extract(spark, source_dir), "song_by_session", work_dir(spark, "sessions"))
+
+
+def song_user_by_session(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_session_table(spark, _extract(spark, source_dir), "song_user_by_session", work_dir(spark, "sessions"))
+
+
+def user_by_song(spark: SparkSession, source_dir: str) -> DataFrame:
+    return store_session_table(spark, _extract(spark, source_dir), "user_by_song", work_dir(spark, "sessions"))
+
+
+def song_at_session_item(spark: SparkSession, source_dir: str, session_id: int = 338, item: int = 4) -> DataFrame:
+    return sessions.song_at_session_item(song_by_session(spark, source_dir), session_id, item)
+
+
+def session_playlist(spark: SparkSession, source_dir: str, user_id: int = 10, session_id: int = 182) -> DataFrame:
+    return sessions.session_playlist(song_user_by_session(spark, source_dir), user_id, session_id)
+
+
+def song_listeners(spark: SparkSession, source_dir: str, song: str | None = None) -> DataFrame:
+    return sessions.song_listeners(user_by_song(spark, source_dir), song)
