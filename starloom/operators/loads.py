@@ -13,10 +13,13 @@ writes each state to a fresh folder and the caller points readers at it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.dedup import first_by_key
 
@@ -110,7 +113,7 @@ def constrained_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Data
     return df.withColumn("reason", reason)
 
 
-def write_new_version(df: DataFrame, base: str, version: int, partition_by: Sequence[str] = ()) -> str:
+def write_new_version(df: DataFrame, base: str, version: int | str, partition_by: Sequence[str] = ()) -> str:
     """Write a table state to ``{base}/v{version}`` and return that folder."""
     path = f"{base}/v{version}"
     writer = df.write.mode("overwrite")
@@ -120,6 +123,37 @@ def write_new_version(df: DataFrame, base: str, version: int, partition_by: Sequ
     return path
 
 
+POINTER = "_current"
+
+
+def publish_version(df: DataFrame, base: str, version: int | str | None = None) -> str:
+    """Write a new state of the table kept under ``base`` and make it current.
+
+    The state goes to a fresh ``v<version>`` folder (a random one when not
+    given); only after it is complete is the one-line ``_current`` pointer
+    replaced, so readers never see a half-written state.
+    """
+    path = write_new_version(df, base, version if version is not None else uuid.uuid4().hex[:16])
+    spark = df.sparkSession
+    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/{POINTER}")
+    return path
+
+
+def current_version(spark: SparkSession, base: str) -> str | None:
+    """The folder of the current state under ``base``, or None if there is none."""
+    try:
+        row = spark.read.text(f"{base}/{POINTER}").first()
+    except AnalysisException:
+        return None
+    return row[0] if row else None
+
+
+def read_current(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame | None:
+    """The current state under ``base`` read with ``schema``, or None."""
+    path = current_version(spark, base)
+    return spark.read.schema(schema).parquet(path) if path else None
+
+
 def period_refresh(df: DataFrame, path: str, period_cols: Sequence[str]) -> None:
     """Replace only the period partitions present in ``df``; others stay.
 

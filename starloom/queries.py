@@ -10,12 +10,17 @@ fresh folder in the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starloom import catalog, sinks
-from starloom.plans import listening, music, sessions, travel
+from starloom.jobs import music as music_jobs
+from starloom.jobs import sessions as session_jobs
+from starloom.jobs import travel as travel_jobs
+from starloom.operators import quality
+from starloom.plans import batches, listening, music, sessions, travel
 from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
 
@@ -81,11 +86,9 @@ def top_arrival_days(spark: SparkSession, source_dir: str, k: int = 3) -> DataFr
 
 def travel_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key checks on the six travel tables; raises at the first failed check."""
-    from starloom.operators.quality import enforce
-
     raw = _raw(spark, source_dir)
     tables = travel.build_travel_star(raw.arrival_records, raw.port_label_lines, raw.city_demographics)
-    report = enforce(travel.travel_key_checks(tables))
+    report = quality.enforce(travel.travel_key_checks(tables))
     return report.select("table_name", "check_name", "observed", "passed")
 
 
@@ -265,3 +268,149 @@ def session_playlist(spark: SparkSession, source_dir: str, user_id: int = 10, se
 
 def song_listeners(spark: SparkSession, source_dir: str, song: str | None = None) -> DataFrame:
     return sessions.song_listeners(user_by_song(spark, source_dir), song)
+
+
+# Loads into stored tables
+
+# A sample scheduled run date for staging one day's log file.
+SAMPLE_RUN_DATE = datetime.date(2018, 11, 15)
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as the stored state at ``path`` and read it back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def append_dedup_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    log = _raw(spark, source_dir).listen_log
+    base = work_dir(spark, "append-dedup-users")
+    stored = _stored(music.users_distinct_plays(batches.log_days(log, 1, 15)), f"{base}/stored")
+    return batches.append_dedup_users(stored, batches.log_days(log, 16, 30))
+
+
+def users_two_batch_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    log = _raw(spark, source_dir).listen_log
+    base = work_dir(spark, "users-upsert")
+    stored = _stored(music.users_latest_level(batches.log_days(log, 1, 15)), f"{base}/stored")
+    return batches.users_upsert(stored, batches.log_days(log, 16, 30))
+
+
+def songplays_serial_two_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    log, catalog = _log_and_catalog(spark, source_dir)
+    base = work_dir(spark, "songplays-serial")
+    stored = _stored(music.songplays_upsert(batches.log_days(log, 1, 15), catalog), f"{base}/stored")
+    return batches.songplays_append_serial(stored, batches.log_days(log, 16, 30), catalog)
+
+
+def constrained_songs_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    base = work_dir(spark, "constrained-songs")
+    return batches.constrained_songs_load(_raw(spark, source_dir).song_catalog, f"{base}/songs", f"{base}/quarantine")
+
+
+def period_refresh_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    log, catalog = _log_and_catalog(spark, source_dir)
+    path = f"{work_dir(spark, 'period-refresh')}/songplays"
+    return batches.period_refresh_load(log, batches.log_days(log, 28, 30), catalog, path)
+
+
+def stage_run_period(spark: SparkSession, source_dir: str, run_date: datetime.date = SAMPLE_RUN_DATE) -> DataFrame:
+    path = f"{work_dir(spark, 'staging')}/staging_events"
+    return batches.stage_run_period(_raw(spark, source_dir).listen_log, run_date, path)
+
+
+# Profiles and checks
+
+
+def source_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = _raw(spark, source_dir)
+    tables = [
+        ("song_catalog", raw.song_catalog, ["song_id"]),
+        ("listen_log", raw.listen_log, ["sessionId", "itemInSession"]),
+        ("event_csv", raw.event_csv, ["sessionId", "itemInSession"]),
+        ("arrival_records", raw.arrival_records, ["cicid"]),
+        ("city_demographics", raw.city_demographics, ["city", "state", "race"]),
+        ("port_label_lines", raw.port_label_lines, ["line_no"]),
+    ]
+    parts = [quality.key_profile(df, name, key) for name, df, key in tables]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def arrival_column_profile(spark: SparkSession, source_dir: str, max_null_share: float = 0.5) -> DataFrame:
+    return quality.profile_columns(_raw(spark, source_dir).arrival_records, max_null_share)
+
+
+# End-to-end jobs over the landed inputs
+
+# An embedded in-memory database that only this process sees.
+EMBEDDED_DATABASE_URL = "jdbc:derby:memory:starloom_publish;create=true"
+
+
+def _paths(source_dir: str) -> tuple[str, str]:
+    root = source_dir.rstrip("/")
+    return f"{root}/song_catalog.parquet", f"{root}/listen_log.parquet"
+
+
+def lake_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    songs, log = _paths(source_dir)
+    return music_jobs.lake_star_job(spark, songs, log, work_dir(spark, "lake-star"), fmt="parquet")
+
+
+def warehouse_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    songs, log = _paths(source_dir)
+    return music_jobs.warehouse_star_job(spark, songs, log, work_dir(spark, "warehouse-star"), fmt="parquet")
+
+
+def upsert_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    songs, log = _paths(source_dir)
+    counts, _ = music_jobs.keyed_star_job(spark, songs, log, work_dir(spark, "keyed-star"), fmt="parquet")
+    return counts
+
+
+def star_conformance_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    songs, log = _paths(source_dir)
+    namespace = "music_keyed_checked"
+    _, tables = music_jobs.keyed_star_job(
+        spark, songs, log, work_dir(spark, "keyed-star"), fmt="parquet", namespace=namespace
+    )
+    return music_jobs.star_conformance_report(spark, namespace, tables)
+
+
+def reload_noop_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    songs, log = _paths(source_dir)
+    return music_jobs.reload_noop_check(spark, songs, log, work_dir(spark, "reload-check"), fmt="parquet")
+
+
+def scheduled_star_refresh(spark: SparkSession, source_dir: str, append_mode: bool = False) -> DataFrame:
+    songs, log = _paths(source_dir)
+    return music_jobs.scheduled_star_refresh(
+        spark, songs, log, work_dir(spark, "hourly-star"), fmt="parquet", append_mode=append_mode
+    )
+
+
+def publish_star_to_database(spark: SparkSession, source_dir: str, jdbc_url: str = EMBEDDED_DATABASE_URL) -> DataFrame:
+    songs, log = _paths(source_dir)
+    return music_jobs.publish_star_to_database(
+        spark, songs, log, work_dir(spark, "published-star"), jdbc_url, fmt="parquet"
+    )
+
+
+def session_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    path = f"{source_dir.rstrip('/')}/event_csv.parquet"
+    return session_jobs.session_tables_job(spark, path, work_dir(spark, "session-tables"), fmt="parquet")
+
+
+def travel_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = source_dir.rstrip("/")
+    return travel_jobs.travel_star_job(
+        spark,
+        f"{root}/arrival_records.parquet",
+        f"{root}/port_label_lines.parquet",
+        f"{root}/city_demographics.parquet",
+        work_dir(spark, "travel-star"),
+        label_fmt="parquet",
+        demographics_fmt="parquet",
+    )
