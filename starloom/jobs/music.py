@@ -312,3 +312,75 @@ def publish_star_to_database(
 def _db_name(table: str) -> str:
     # TIME is a reserved word in most SQL databases; quote every name.
     return f'"{table.upper()}"'
+
+
+# Reference SQL (DuckDB dialect) for the counts each job reports.
+
+
+def _count_rows(parts: list[tuple[str, str]], label: str = "table_name", value: str = "row_count") -> str:
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS {label}, count(*) AS {value} FROM ({sql})" for name, sql in parts)
+
+
+_LAKE_FACT_ROWS_SQL = """
+SELECT l.ts FROM listen_log l LEFT JOIN song_catalog c
+  ON l.artist = c.artist_name AND l.song = c.title AND l.length = c.duration
+WHERE l.page = 'NextSong'
+"""
+
+LAKE_STAR_JOB_SQL = _count_rows(
+    [
+        ("songs", "SELECT DISTINCT song_id FROM song_catalog"),
+        ("artists", "SELECT DISTINCT artist_id FROM song_catalog"),
+        ("users", f"SELECT DISTINCT {music.USER_ID_SQL} FROM listen_log WHERE page = 'NextSong'"),
+        ("time", music.TIME_PLAY_SECONDS_SQL),
+        ("songplays", _LAKE_FACT_ROWS_SQL),
+    ]
+)
+
+WAREHOUSE_STAR_JOB_SQL = _count_rows(
+    [
+        ("songs", music.SONGS_DISTINCT_ROUNDED_SQL),
+        ("artists", music.ARTISTS_DISTINCT_SQL),
+        ("users", music.USERS_DISTINCT_EVENTS_SQL),
+        ("time", music.TIME_EVENT_DATES_SQL),
+        ("songplays", "SELECT l.ts FROM listen_log l JOIN song_catalog c ON l.song = c.title"),
+    ]
+)
+
+_KEYED_PLAYS_SQL = f"SELECT ts FROM listen_log WHERE page = 'NextSong' AND ({music.USER_ID_SQL}) IS NOT NULL"
+
+UPSERT_STAR_JOB_SQL = _count_rows(
+    [
+        ("songs", music.SONGS_FIRST_RECORD_SQL),
+        ("artists", music.ARTISTS_FIRST_RECORD_SQL),
+        ("users", music.USERS_LATEST_LEVEL_SQL),
+        ("time", music.TIME_PLAY_MILLIS_SQL),
+        ("songplays", _KEYED_PLAYS_SQL),
+    ]
+)
+
+RELOAD_NOOP_CHECK_SQL = f"""
+SELECT table_name, row_count AS rows_once,
+       CASE WHEN table_name = 'songplays' THEN 2 * row_count ELSE row_count END AS rows_twice,
+       table_name <> 'songplays' AS unchanged
+FROM ({UPSERT_STAR_JOB_SQL})
+"""
+
+SCHEDULED_STAR_REFRESH_SQL = (
+    _count_rows(
+        [
+            ("songplays", music.SONGPLAYS_HASHED_SQL),
+            ("songs", music.SONGS_DISTINCT_ROUNDED_SQL),
+            ("artists", music.ARTISTS_DISTINCT_ROUNDED_SQL),
+            ("users", music.USERS_DISTINCT_PLAYS_SQL),
+            ("time", music.SONGPLAYS_HASHED_SQL),
+        ],
+        label="name",
+        value="value",
+    )
+    + f"\nUNION ALL\nSELECT 'songs_null_song_id' AS name, count(*) AS value FROM ({music.SONGS_DISTINCT_ROUNDED_SQL}) WHERE song_id IS NULL"
+)
+
+PUBLISH_STAR_TO_DATABASE_SQL = f"""
+SELECT table_name, row_count AS rows_written, row_count AS rows_read, true AS same FROM ({LAKE_STAR_JOB_SQL})
+"""

@@ -41,3 +41,16 @@ def session_tables_job(
         )
         counts.append((name, stored.count()))
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) for the counts the job reports.
+
+SESSION_TABLES_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("event_extract", sessions.EVENT_EXTRACT_SQL),
+        ("song_by_session", sessions.SONG_BY_SESSION_SQL),
+        ("song_user_by_session", sessions.SONG_USER_BY_SESSION_SQL),
+        ("user_by_song", sessions.USER_BY_SONG_SQL),
+    ]
+)

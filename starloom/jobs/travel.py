@@ -44,3 +44,18 @@ def travel_star_job(
     quality.enforce(travel.travel_key_checks(written))
     counts = [(name, written[name].count()) for name in TRAVEL_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+# Reference SQL (DuckDB dialect) for the counts the job reports.
+
+TRAVEL_STAR_JOB_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [
+        ("fact_immigration", travel.FACT_IMMIGRATION_SQL),
+        ("dim_visa", travel.DIM_VISA_SQL),
+        ("dim_arrival_date", travel.DIM_ARRIVAL_DATE_SQL),
+        ("dim_airline", travel.DIM_AIRLINE_SQL),
+        ("dim_location", travel.DIM_LOCATION_SQL),
+        ("dim_personal", travel.DIM_PERSONAL_SQL),
+    ]
+)

@@ -48,7 +48,8 @@ def event_extract(events: DataFrame) -> DataFrame:
     return extract_rows(events).select(*EXTRACT_COLS)
 
 
-def _typed(rows: DataFrame) -> DataFrame:
+def typed_rows(rows: DataFrame) -> DataFrame:
+    """Extract rows with keys read as integers, length as float and ts as a number."""
     return rows.select(
         bigint_or_null("sessionId").alias("sessionId"),
         int_or_null("itemInSession").alias("itemInSession"),
@@ -65,7 +66,7 @@ def _typed(rows: DataFrame) -> DataFrame:
 
 def song_by_session(rows: DataFrame) -> DataFrame:
     """One row per (sessionId, itemInSession): artist, song and length (float)."""
-    t = _typed(rows).where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull())
+    t = typed_rows(rows).where(F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull())
     last = last_by_key(t, ["sessionId", "itemInSession"], ["source_file", "_ts", "sessionId", "itemInSession"])
     return last.select("sessionId", "itemInSession", "artist", "song", "length")
 
@@ -73,7 +74,7 @@ def song_by_session(rows: DataFrame) -> DataFrame:
 def song_user_by_session(rows: DataFrame) -> DataFrame:
     """One row per (userId, sessionId, itemInSession) of listeners with an
     integer id: artist, song and the listener's names."""
-    t = _typed(rows).where(
+    t = typed_rows(rows).where(
         F.col("userId").isNotNull() & F.col("sessionId").isNotNull() & F.col("itemInSession").isNotNull()
     )
     last = last_by_key(t, ["userId", "sessionId", "itemInSession"], ["source_file", "_ts"])
@@ -82,7 +83,7 @@ def song_user_by_session(rows: DataFrame) -> DataFrame:
 
 def user_by_song(rows: DataFrame) -> DataFrame:
     """One row per (song, userId): the listener's names from their last row."""
-    t = _typed(rows).where(F.col("userId").isNotNull())
+    t = typed_rows(rows).where(F.col("userId").isNotNull())
     last = last_by_key(t, ["song", "userId"], ["source_file", "_ts", "sessionId", "itemInSession"])
     return last.select("song", "userId", "firstName", "lastName")
 

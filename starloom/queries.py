@@ -23,6 +23,7 @@ from starloom.operators import quality
 from starloom.plans import batches, listening, music, sessions, travel
 from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
+from starloom.sources.schemas import ARRIVAL_RECORD
 
 EXTRACT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in sessions.EXTRACT_COLS])
 
@@ -322,23 +323,38 @@ def stage_run_period(spark: SparkSession, source_dir: str, run_date: datetime.da
 # Profiles and checks
 
 
+# The natural key of each raw input.
+SOURCE_KEYS = {
+    "song_catalog": ["song_id"],
+    "listen_log": ["sessionId", "itemInSession"],
+    "event_csv": ["sessionId", "itemInSession"],
+    "arrival_records": ["cicid"],
+    "city_demographics": ["city", "state", "race"],
+    "port_label_lines": ["line_no"],
+}
+
+
 def source_key_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     raw = _raw(spark, source_dir)
-    tables = [
-        ("song_catalog", raw.song_catalog, ["song_id"]),
-        ("listen_log", raw.listen_log, ["sessionId", "itemInSession"]),
-        ("event_csv", raw.event_csv, ["sessionId", "itemInSession"]),
-        ("arrival_records", raw.arrival_records, ["cicid"]),
-        ("city_demographics", raw.city_demographics, ["city", "state", "race"]),
-        ("port_label_lines", raw.port_label_lines, ["line_no"]),
-    ]
-    parts = [quality.key_profile(df, name, key) for name, df, key in tables]
+    parts = [quality.key_profile(getattr(raw, name), name, key) for name, key in SOURCE_KEYS.items()]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _key_profile_sql(table: str, key: list[str]) -> str:
+    any_null = " OR ".join(f"{k} IS NULL" for k in key)
+    return (
+        f"SELECT '{table}' AS table_name, count(*) AS rows, count(DISTINCT row({', '.join(key)})) AS distinct_keys, "
+        f"count(*) FILTER (WHERE {any_null}) AS null_keys, "
+        f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS repeated_rows FROM {table}"
+    )
+
+
+SOURCE_KEY_PROFILE_SQL = "\nUNION ALL\n".join(_key_profile_sql(t, k) for t, k in SOURCE_KEYS.items())
+
+
 def arrival_column_profile(spark: SparkSession, source_dir: str, max_null_share: float = 0.5) -> DataFrame:
     return quality.profile_columns(_raw(spark, source_dir).arrival_records, max_null_share)
 
@@ -414,3 +430,21 @@ def travel_star_job(spark: SparkSession, source_dir: str) -> DataFrame:
         label_fmt="parquet",
         demographics_fmt="parquet",
     )
+
+
+def _column_profile_sql(table: str, schema: T.StructType, max_null_share: float = 0.5) -> str:
+    parts = []
+    for f in schema.fields:
+        filled = f"{f.name} IS NOT NULL"
+        if isinstance(f.dataType, T.DoubleType):
+            filled += f" AND NOT isnan({f.name})"
+        parts.append(
+            f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+            f"count(*) FILTER (WHERE {filled}) AS non_null, "
+            f"(count(*) - count(*) FILTER (WHERE {filled})) / count(*) AS null_share, "
+            f"(count(*) - count(*) FILTER (WHERE {filled})) / count(*) > {max_null_share} AS drop_candidate FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+ARRIVAL_COLUMN_PROFILE_SQL = _column_profile_sql("arrival_records", ARRIVAL_RECORD)
