@@ -4,39 +4,37 @@
 database sequence filled by an ordered insert, but without funnelling the
 table through one task:
 
-1. identical rows are collapsed with a count first (map-side partial
-   aggregation), so a row repeated a million times is shuffled once;
-2. the distinct rows are range-partitioned and sorted on the order (plus
-   every other column, so the order is total and recomputation gives the
-   same ids after a lost executor);
-3. each partition computes a running count of its rows; the per-partition
-   totals (one row per partition) give each partition's offset;
-4. each distinct row expands back into its copies with consecutive ids.
-   A row with very many copies is cut into chunks that are spread over
-   tasks before expanding, so one hot row does not land on one task.
+1. every row gets a unique tie-break, fixed where the rows are read, so the
+   sort key is total even when many rows are identical;
+2. rows are range-partitioned and sorted on (order, tie-break): the range
+   bounds can fall inside a group of identical rows, so a row repeated a
+   third of the table over is still spread across tasks;
+3. each row's position within its sorted range partition comes from
+   ``monotonically_increasing_id`` (partition index in the high bits, row
+   position in the low bits);
+4. the positioned rows are checkpointed to the cluster's checkpoint
+   folder, which fixes partitions and positions: the counting pass and the
+   numbering pass read the same stored rows (two independent range
+   exchanges could sample different bounds), and a lost executor rereads
+   stored rows instead of recomputing them;
+5. the per-partition row counts (one row per partition) give each
+   partition's offset, broadcast back to the rows.
+
+Identical rows are interchangeable, so whichever order the tie-break gives
+them, they take consecutive ids.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# Copies of one row beyond this many are expanded in separate tasks.
-EXPAND_CHUNK = 1 << 16
+from starloom.session import ensure_checkpoint_dir
 
-
-def _running_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    # Batches of one partition arrive in partition order; keep the running
-    # total across them. A new partition starts a new Python iterator.
-    running = 0
-    for pdf in batches:
-        hi = running + pdf["_n"].cumsum()
-        running = int(hi.iloc[-1]) if len(hi) else running
-        yield pdf.assign(_hi=hi.astype("int64"))
+# Bits of monotonically_increasing_id that hold the row position.
+_ROW_BITS = 33
 
 
 def serial_key(
@@ -47,54 +45,31 @@ def serial_key(
 ) -> DataFrame:
     """Add ``name``: ids ``start``, ``start + 1``, ... in ascending ``order``.
 
-    Rows that tie on every column are interchangeable and take consecutive
-    ids. ``order`` is a list of column names, ascending, NULLs first.
+    Rows that tie on ``order`` take consecutive ids in an arbitrary order
+    among themselves. ``order`` is a list of column names, ascending, NULLs
+    first.
     """
     cols = df.columns
     if name in cols:
         raise ValueError(f"{name} already exists")
-    tiebreak = [c for c in cols if c not in order]
-    sort_cols = list(order) + tiebreak
-
-    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    sort_cols = [*order, "_tiebreak"]
     ranged = (
-        distinct.repartitionByRange(*sort_cols)
+        df.withColumn("_tiebreak", F.monotonically_increasing_id())
+        .repartitionByRange(*sort_cols)
         .sortWithinPartitions(*sort_cols)
         .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("long"), _ROW_BITS))
     )
-    out_schema = T.StructType(ranged.schema.fields + [T.StructField("_hi", T.LongType())])
-    counted = ranged.mapInPandas(_running_counts, out_schema)
-
-    totals = counted.groupBy("_part").agg(F.max("_hi").alias("_total"))
+    ensure_checkpoint_dir(df.sparkSession)
+    fixed = ranged.checkpoint(eager=True)
+    sizes = fixed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: a single-task window over it is bounded.
-    offsets = totals.select(
-        "_part",
-        (F.sum("_total").over(Window.orderBy("_part")) - F.col("_total")).alias("_offset"),
-    )
-    placed = counted.join(F.broadcast(offsets), "_part").select(
-        *cols,
-        "_n",
-        (F.lit(start) + F.col("_offset") + F.col("_hi") - F.col("_n")).alias("_lo"),
-    )
-
-    few = placed.where(F.col("_n") <= EXPAND_CHUNK).select(
-        *cols, F.explode(F.sequence(F.col("_lo"), F.col("_lo") + F.col("_n") - 1)).alias(name)
-    )
-    chunks = (
-        placed.where(F.col("_n") > EXPAND_CHUNK)
-        .select(*cols, "_lo", "_n", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_n") - 1) / EXPAND_CHUNK))).alias("_c"))
-        .repartition("_lo", "_c")
+    offsets = sizes.select(
+        "_part", (F.sum("_size").over(Window.orderBy("_part")) - F.col("_size")).alias("_offset")
     )
-    many = chunks.select(
-        *cols,
-        F.explode(
-            F.sequence(
-                F.col("_lo") + F.col("_c") * EXPAND_CHUNK,
-                F.least(F.col("_lo") + F.col("_n") - 1, F.col("_lo") + (F.col("_c") + 1) * EXPAND_CHUNK - 1),
-            )
-        ).alias(name),
+    return fixed.join(F.broadcast(offsets), "_part").select(
+        (F.lit(start) + F.col("_offset") + F.col("_pos")).alias(name), *cols
     )
-    return few.unionByName(many).select(name, *cols)
 
 
 def unique_key(df: DataFrame, name: str) -> DataFrame:

@@ -275,13 +275,15 @@ def songplays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def song_match_lookup(songs: DataFrame, artists: DataFrame) -> DataFrame:
     """(title, duration, artist name) to one (song_id, artist_id).
 
-    Joins keyed songs to keyed artists, then keeps one song per match key,
-    so a play joined to it can never yield two rows.
+    Joins keyed songs to keyed artists, then keeps one song per match key
+    (the smallest song id, so reruns agree), so a play joined to it can never
+    yield two rows.
     """
     pairs = songs.join(artists.select("artist_id", "name"), "artist_id").select(
         F.col("title").alias("_title"), F.col("duration").alias("_duration"), F.col("name").alias("_artist"), "song_id", "artist_id"
     )
-    return any_by_key(pairs, ["_title", "_duration", "_artist"])
+    one = pairs.groupBy("_title", "_duration", "_artist").agg(F.min(F.struct("song_id", "artist_id")).alias("_s"))
+    return one.select("_title", "_duration", "_artist", "_s.song_id", "_s.artist_id")
 
 
 def keyed_play_rows(log: DataFrame) -> DataFrame:
@@ -490,3 +492,21 @@ SELECT s.song_id, s.artist_id FROM ({SONGS_FIRST_RECORD_SQL}) s JOIN ({ARTISTS_F
   ON s.artist_id = a.artist_id
 WHERE s.title = '{t}' AND a.name = '{a}' AND s.duration = CAST({float(duration)!r} AS DOUBLE)
 """
+
+SONGPLAYS_UPSERT_SQL = f"""
+WITH p AS (
+  SELECT *, {USER_ID_SQL} AS uid,
+         row_number() OVER (ORDER BY source_file, ts, sessionId, itemInSession) AS songplay_id
+  FROM listen_log WHERE page = 'NextSong' AND ({USER_ID_SQL}) IS NOT NULL
+), q AS (
+  SELECT s.title, s.duration, a.name, min(struct_pack(song_id := s.song_id, artist_id := s.artist_id)) AS pick
+  FROM ({SONGS_FIRST_RECORD_SQL}) s JOIN ({ARTISTS_FIRST_RECORD_SQL}) a ON s.artist_id = a.artist_id
+  GROUP BY s.title, s.duration, a.name
+)
+SELECT p.songplay_id, epoch_ms(p.ts) AS start_time, p.uid AS user_id, p.level,
+       q.pick.song_id AS song_id, q.pick.artist_id AS artist_id, p.sessionId AS session_id,
+       p.location, p.userAgent AS user_agent
+FROM p LEFT JOIN q ON q.title = p.song AND q.duration = p.length AND q.name = p.artist
+"""
+
+MATCHED_SONGPLAYS_SQL = f"SELECT * FROM ({SONGPLAYS_UPSERT_SQL}) WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"

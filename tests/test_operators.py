@@ -92,13 +92,20 @@ def test_serial_key_does_not_depend_on_partitioning(spark):
     assert [r[0] for r in one] == list(range(1, 501))
 
 
-def test_serial_key_spreads_a_hot_row_and_keeps_ids_dense(spark, monkeypatch):
-    monkeypatch.setattr(keys, "EXPAND_CHUNK", 4)
-    rows = [("hot", 1)] * 23 + [("cold", 2), ("cold", 0)]
-    df = spark.createDataFrame(rows, "v string, o int")
-    got = keys.serial_key(df, ["o"], "id", start=10).orderBy("id").collect()
-    assert [r.id for r in got] == list(range(10, 35))
-    assert [r.v for r in got] == ["cold"] + ["hot"] * 23 + ["cold"]
+def test_serial_key_keeps_a_hot_row_dense_and_spread(spark):
+    rows = [("hot", 1)] * 3000 + [("cold", 2), ("cold", 0)]
+    df = spark.createDataFrame(rows, "v string, o int").repartition(4)
+    # Keep small range partitions apart so the spread is visible.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = keys.serial_key(df, ["o"], "id", start=10)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    ordered = got.orderBy("id").collect()
+    assert [r.id for r in ordered] == list(range(10, 3012))
+    assert [r.v for r in ordered] == ["cold"] + ["hot"] * 3000 + ["cold"]
+    spread = got.where("v = 'hot'").groupBy(F.spark_partition_id()).count().count()
+    assert spread > 1
 
 
 def test_insert_ignore_and_last_wins(spark):

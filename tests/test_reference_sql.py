@@ -35,6 +35,9 @@ CASES = {
     "time_event_dates": (Q.time_event_dates, music.TIME_EVENT_DATES_SQL),
     "time_fact_rows": (Q.time_fact_rows, music.TIME_FACT_ROWS_SQL),
     "songplays_hashed": (Q.songplays_hashed, music.SONGPLAYS_HASHED_SQL),
+    "songplays_upsert": (Q.songplays_upsert, music.SONGPLAYS_UPSERT_SQL),
+    "matched_songplays": (Q.matched_songplays, music.MATCHED_SONGPLAYS_SQL),
+    "songplays_serial_two_batches": (Q.songplays_serial_two_batches, music.SONGPLAYS_UPSERT_SQL),
     "fact_key_repeats": (Q.fact_key_repeats, listening.FACT_KEY_REPEATS_SQL),
     "log_file_counts": (Q.log_file_counts, listening.LOG_FILE_COUNTS_SQL),
     "top_played_songs": (Q.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
