@@ -75,6 +75,46 @@ def fact_key_repeats(fact: DataFrame) -> DataFrame:
     return per_key.where(F.col("rows") > 1)
 
 
+def late_log_rows(log: DataFrame) -> DataFrame:
+    """Per log file: its rows, the rows whose UTC event date is earlier than
+    the day the file is named for (late deliveries), and the earliest such date.
+
+    Late rows are why a period refresh must replace whole dates rather than
+    whole files.
+    """
+    event_date = epoch_ms_date("ts")
+    file_date = F.to_date(F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})", 1))
+    late = event_date < file_date
+    return log.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(late).alias("late_rows"),
+        F.min(F.when(late, event_date)).alias("earliest_late_date"),
+    )
+
+
+def session_activity(log: DataFrame) -> DataFrame:
+    """Per session: events, plays, distinct songs played, and the session's
+    first and last event times with the minutes between them."""
+    first = F.min("ts")
+    last = F.max("ts")
+    per_session = log.groupBy(F.col("sessionId").alias("session_id")).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(F.col("page") == F.lit("NextSong")).alias("plays"),
+        F.count_distinct(F.when(F.col("page") == F.lit("NextSong"), F.col("song"))).alias("songs"),
+        first.alias("_first"),
+        last.alias("_last"),
+    )
+    return per_session.select(
+        "session_id",
+        "events",
+        "plays",
+        "songs",
+        F.timestamp_millis("_first").alias("started"),
+        F.timestamp_millis("_last").alias("ended"),
+        ((F.col("_last") - F.col("_first")) / F.lit(60000.0)).alias("minutes"),
+    )
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 
 LOG_FILE_COUNTS_SQL = "SELECT source_file, count(*) AS row_count FROM listen_log GROUP BY source_file"
@@ -107,3 +147,18 @@ SELECT songplay_id, count(*) AS rows,
        count(DISTINCT struct_pack(session_id, start_time, user_id, song_id)) AS distinct_plays
 FROM ({SONGPLAYS_HASHED_SQL}) GROUP BY songplay_id HAVING count(*) > 1
 """
+
+LATE_LOG_ROWS_SQL = r"""
+SELECT source_file, count(*) AS rows,
+       count(*) FILTER (WHERE CAST(epoch_ms(ts) AS DATE) < CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE)) AS late_rows,
+       min(CASE WHEN CAST(epoch_ms(ts) AS DATE) < CAST(regexp_extract(source_file, '(\d{4}-\d{2}-\d{2})', 1) AS DATE)
+                THEN CAST(epoch_ms(ts) AS DATE) END) AS earliest_late_date
+FROM listen_log GROUP BY source_file
+"""
+
+SESSION_ACTIVITY_SQL = """
+SELECT sessionId AS session_id, count(*) AS events, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT CASE WHEN page = 'NextSong' THEN song END) AS songs,
+       epoch_ms(min(ts)) AS started, epoch_ms(max(ts)) AS ended, (max(ts) - min(ts)) / 60000.0 AS minutes
+FROM listen_log GROUP BY sessionId
+"""

@@ -207,6 +207,14 @@ def top_played_songs(spark: SparkSession, source_dir: str, k: int = 10) -> DataF
     return listening.top_played_songs(_raw(spark, source_dir).listen_log, k)
 
 
+def late_log_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.late_log_rows(_raw(spark, source_dir).listen_log)
+
+
+def session_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.session_activity(_raw(spark, source_dir).listen_log)
+
+
 def approx_song_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.approx_song_listeners(_raw(spark, source_dir).listen_log)
 

@@ -42,6 +42,8 @@ CASES = {
     "log_file_counts": (Q.log_file_counts, listening.LOG_FILE_COUNTS_SQL),
     "top_played_songs": (Q.top_played_songs, listening.TOP_PLAYED_SONGS_SQL),
     "plays_by_hour_and_level": (Q.plays_by_hour_and_level, listening.PLAYS_BY_HOUR_AND_LEVEL_SQL),
+    "late_log_rows": (Q.late_log_rows, listening.LATE_LOG_ROWS_SQL),
+    "session_activity": (Q.session_activity, listening.SESSION_ACTIVITY_SQL),
     "event_extract": (Q.event_extract, sessions.EVENT_EXTRACT_SQL),
     "song_by_session": (Q.song_by_session, sessions.SONG_BY_SESSION_SQL),
     "song_user_by_session": (Q.song_user_by_session, sessions.SONG_USER_BY_SESSION_SQL),
