@@ -45,11 +45,11 @@ def _counts(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-def _write(df: DataFrame, path: str, partition_by: list[str]) -> None:
+def _write(df: DataFrame, path: str, partition_by: list[str]) -> int:
+    """Replace the table at ``path`` and return the rows written."""
     if partition_by:
-        sinks.parquet_partitioned(df, path, partition_by)
-    else:
-        sinks.parquet_overwrite(df, path)
+        return sinks.write_counted(df, lambda d: sinks.parquet_partitioned(d, path, partition_by))
+    return sinks.write_counted(df, lambda d: sinks.parquet_overwrite(d, path))
 
 
 def lake_star_job(
@@ -60,10 +60,7 @@ def lake_star_job(
     catalog_df = read_song_records(spark, song_path, fmt)
     log = read_log_events(spark, log_path, fmt)
     tables = music.build_star(log, catalog_df, "lake")
-    counts = []
-    for name in STAR_TABLES:
-        _write(tables[name], f"{out}/{name}", LAKE_LAYOUT[name])
-        counts.append((name, spark.read.parquet(f"{out}/{name}").count()))
+    counts = [(name, _write(tables[name], f"{out}/{name}", LAKE_LAYOUT[name])) for name in STAR_TABLES]
     return _counts(spark, counts)
 
 

@@ -33,16 +33,17 @@ def travel_star_job(
         read_demographics(spark, demographics_path, demographics_fmt),
     )
     written = {}
+    counts = []
     for name in TRAVEL_TABLES:
         path = f"{out}/{name}"
         if name in PARTITIONING:
-            sinks.parquet_partitioned(tables[name], path, PARTITIONING[name])
+            n = sinks.write_counted(tables[name], lambda d, p=path, by=PARTITIONING[name]: sinks.parquet_partitioned(d, p, by))
         else:
-            sinks.parquet_overwrite(tables[name], path)
+            n = sinks.write_counted(tables[name], lambda d, p=path: sinks.parquet_overwrite(d, p))
+        counts.append((name, n))
         # Read back with the built schema so partition values keep their text.
         written[name] = spark.read.schema(tables[name].schema).parquet(path).select(*tables[name].columns)
     quality.enforce(travel.travel_key_checks(written))
-    counts = [(name, written[name].count()) for name in TRAVEL_TABLES]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

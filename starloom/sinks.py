@@ -13,13 +13,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marker for NULL in written CSV, distinct from the empty string.
 CSV_NULL = "\\N"
 
 
+def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
+    """Run ``write`` on ``df`` and return the number of rows it wrote.
+
+    The count is an observed metric of the write itself, so the output is
+    not read back (a partitioned table may span thousands of folders).
+    """
+    seen = Observation()
+    write(df.observe(seen, F.count(F.lit(1)).alias("rows")))
+    return int(seen.get["rows"])
+
+
 def parquet_overwrite(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned Parquet dataset."""
     df.write.mode("overwrite").parquet(path)
@@ -95,8 +109,13 @@ def default_buckets(spark: SparkSession) -> int:
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Replace a relational database table's contents with ``df``."""
-    df.write.jdbc(url, table, mode="overwrite", properties=dict(properties or {}))
+    """Replace a relational database table's contents with ``df``.
+
+    Each partition inserts over its own connection in batches of
+    ``batchsize`` rows (10,000 unless the properties say otherwise).
+    """
+    props = {"batchsize": "10000", **dict(properties or {})}
+    df.write.jdbc(url, table, mode="overwrite", properties=props)
 
 
 def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
