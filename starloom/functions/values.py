@@ -58,11 +58,6 @@ def file_day(source_file: str | Column) -> Column:
     return F.regexp_extract(_c(source_file), r"(\d{4})-(\d{2})-(\d{2})", 3).try_cast("int")
 
 
-def is_play(page: str | Column = "page") -> Column:
-    """A play is an event whose page is exactly ``NextSong`` (NULL is not)."""
-    return F.coalesce(_c(page) == F.lit("NextSong"), F.lit(False))
-
-
 def non_empty(col: str | Column) -> Column:
     """Neither NULL nor the empty string; a field of spaces counts as non-empty."""
     c = _c(col)

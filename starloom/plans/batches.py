@@ -10,34 +10,24 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.values import file_day
 from starloom.operators import loads
 from starloom.plans import keyed, music
+from starloom.sources import read_log_events
+from starloom.sources.schemas import LOG_EVENT, with_source_file
 
 # The activity log's path for one day's file, relative to the log root.
 LOG_PATH_TEMPLATE = "log_data/{year:04d}/{month:02d}/{year:04d}-{month:02d}-{day:02d}-events.json"
 
-# The songs table's text columns are varchar(256): at most 256 characters.
-SONGS_MAX_TEXT = 256
-
-
 def song_rules() -> list:
-    """The songs table's constraints, in the order they are checked."""
-
-    def fits(c: str):
-        return F.col(c).isNull() | (F.char_length(c) <= SONGS_MAX_TEXT)
-
-    return [
-        ("null_song_id", F.col("song_id").isNotNull()),
-        ("null_title", F.col("title").isNotNull()),
-        ("null_duration", F.col("duration").isNotNull()),
-        ("too_long_song_id", fits("song_id")),
-        ("too_long_title", fits("title")),
-        ("too_long_artist_id", fits("artist_id")),
-    ]
+    """The songs table's constraints, in the order they are checked: song_id,
+    title and duration filled, then song_id, title and artist_id within 256
+    characters."""
+    return keyed.CONTRACTS["songs"].rules()
 
 
 def log_days(log: DataFrame, first_day: int, last_day: int) -> DataFrame:
@@ -110,6 +100,17 @@ def render_log_path(run_date: _dt.date) -> str:
     return LOG_PATH_TEMPLATE.format(year=run_date.year, month=run_date.month, day=run_date.day)
 
 
+def stage_log_file(spark: SparkSession, log_root: str, run_date: _dt.date, staging_path: str, fmt: str = "json") -> DataFrame:
+    """Replace the staging table with the raw log file of one run date, read
+    from the path rendered under ``log_root``; a missing file stages nothing."""
+    try:
+        staged = read_log_events(spark, f"{log_root.rstrip('/')}/{render_log_path(run_date)}", fmt)
+        staged.write.mode("overwrite").parquet(staging_path)
+    except AnalysisException:
+        spark.createDataFrame([], with_source_file(LOG_EVENT)).write.mode("overwrite").parquet(staging_path)
+    return spark.read.schema(with_source_file(LOG_EVENT)).parquet(staging_path)
+
+
 def stage_run_period(log: DataFrame, run_date: _dt.date, staging_path: str) -> DataFrame:
     """Replace the staging table with the rows of the run date's log file.
 

@@ -22,13 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.contracts import TableContract
 from starloom.functions.values import file_day
 from starloom.operators import loads, quality
 from starloom.plans import music
 
 TABLES = ["songs", "artists", "users", "time", "songplays"]
 
-SCHEMAS = {
+_SCHEMAS = {
     "songs": T.StructType(
         [
             T.StructField("song_id", T.StringType()),
@@ -82,6 +83,25 @@ SCHEMAS = {
     ),
 }
 
+# Keys, required columns and text limits of the keyed tables; the songs
+# table's text columns are varchar(256).
+CONTRACTS = {
+    "songs": TableContract(
+        "songs",
+        _SCHEMAS["songs"],
+        key=("song_id",),
+        required=("song_id", "title", "duration"),
+        max_length={"song_id": 256, "title": 256, "artist_id": 256},
+    ),
+    "artists": TableContract("artists", _SCHEMAS["artists"], key=("artist_id",), required=("artist_id", "name")),
+    "users": TableContract("users", _SCHEMAS["users"], key=("user_id",), required=("user_id",)),
+    "time": TableContract("time", _SCHEMAS["time"], key=("start_time",), required=("start_time",)),
+    "songplays": TableContract(
+        "songplays", _SCHEMAS["songplays"], key=("songplay_id",), required=("songplay_id", "start_time", "user_id")
+    ),
+}
+SCHEMAS = {name: c.schema for name, c in CONTRACTS.items()}
+
 KEYS = {"songs": "song_id", "artists": "artist_id", "users": "user_id", "time": "start_time", "songplays": "songplay_id"}
 REQUIRED = {"songs": ["title", "duration"], "artists": ["name"], "songplays": ["start_time", "user_id"]}
 ALLOWED_TYPES = {

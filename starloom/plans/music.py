@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.keys import hash_key, serial_key, unique_key
 from starloom.functions.timeparts import calendar_parts, epoch_ms_date, epoch_ms_seconds, epoch_ms_timestamp
-from starloom.functions.values import int_or_null, is_play, whole_number
+from starloom.functions.values import int_or_null, whole_number
 from starloom.operators.dedup import any_by_key, first_by_key, first_last_by_key
 
 LOG_ORDER = ["source_file", "ts", "sessionId", "itemInSession"]
@@ -48,8 +48,11 @@ FACT_COLS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist
 
 
 def plays(log: DataFrame) -> DataFrame:
-    """Log events that are song plays (page exactly ``NextSong``)."""
-    return log.where(is_play("page"))
+    """Log events that are song plays (page exactly ``NextSong``).
+
+    A plain equality, so the scan pushes it down to Parquet row groups.
+    """
+    return log.where(F.col("page") == F.lit("NextSong"))
 
 
 def _user_rows(events: DataFrame) -> DataFrame:

@@ -5,11 +5,13 @@ from starloom.sources.readers import (
     copy_json_auto,
     copy_json_paths,
     read_arrivals,
+    read_csv_inferred,
     read_demographics,
     read_event_csv,
     read_label_lines,
     read_landed,
     read_log_events,
+    read_parquet_partition,
     read_song_records,
 )
 
@@ -18,10 +20,12 @@ __all__ = [
     "copy_json_auto",
     "copy_json_paths",
     "read_arrivals",
+    "read_csv_inferred",
     "read_demographics",
     "read_event_csv",
     "read_label_lines",
     "read_landed",
     "read_log_events",
+    "read_parquet_partition",
     "read_song_records",
 ]

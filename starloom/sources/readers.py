@@ -104,6 +104,22 @@ def read_label_lines(spark: SparkSession, path: str, fmt: str = "text") -> DataF
     return lines.select((F.col("pos") + 1).cast("int").alias("line_no"), F.regexp_replace("line", "\r$", "").alias("line"))
 
 
+def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """A CSV file with a header whose column types are inferred (an extra pass
+    over the data; prefer a fixed schema for production loads)."""
+    return spark.read.option("header", True).option("sep", sep).option("inferSchema", True).csv(path)
+
+
+def read_parquet_partition(spark: SparkSession, root: str, schema: T.StructType | None = None, **values: object) -> DataFrame:
+    """One partition folder of a partitioned Parquet dataset, keeping the
+    partition columns (``basePath``) so its rows look like the whole table's."""
+    folder = "/".join(f"{k}={v}" for k, v in values.items())
+    reader = spark.read.option("basePath", root)
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(f"{root.rstrip('/')}/{folder}")
+
+
 def read_arrivals(spark: SparkSession, path: str) -> DataFrame:
     """Arrival records landed as Parquet."""
     return read_landed(spark, path, S.ARRIVAL_RECORD)
