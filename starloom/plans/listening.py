@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 from starloom.functions.timeparts import epoch_ms_date
 from starloom.plans.music import SONGPLAYS_HASHED_SQL, plays
 
-# Relative standard deviation of the listener sketches: about 1%, well
-# inside a 5% allowance for nearly every group.
-LISTENER_RSD = 0.01
+# Relative standard deviation of the listener sketches. Per-song sketches
+# use 2^12 registers (about 3 KB per song in the aggregation buffer), so
+# millions of songs stay affordable; a 5% error is three deviations. Daily
+# sketches are few and held to a tighter bound, so they use 2^14 registers.
+SONG_LISTENER_RSD = 0.02
+DAILY_LISTENER_RSD = 0.01
 
 
 def _listener(col: str = "userId"):
@@ -40,13 +43,13 @@ def top_played_songs(log: DataFrame, k: int = 10) -> DataFrame:
     return per_song.orderBy(F.desc("plays"), F.asc_nulls_first("artist"), F.asc_nulls_first("song")).limit(k)
 
 
-def approx_song_listeners(log: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:
+def approx_song_listeners(log: DataFrame, rsd: float = SONG_LISTENER_RSD) -> DataFrame:
     """Estimated distinct listeners (non-empty userId) per song title played."""
     p = plays(log).where(F.col("song").isNotNull())
     return p.groupBy("song").agg(F.approx_count_distinct(_listener(), rsd).alias("listeners_estimate"))
 
 
-def approx_daily_listeners(log: DataFrame, rsd: float = LISTENER_RSD) -> DataFrame:
+def approx_daily_listeners(log: DataFrame, rsd: float = DAILY_LISTENER_RSD) -> DataFrame:
     """Per UTC date of ts: exact plays and estimated distinct logged-in listeners."""
     logged_in = F.when((F.col("auth") == F.lit("Logged In")) & (F.col("userId") != F.lit("")), F.col("userId"))
     return log.groupBy(epoch_ms_date("ts").alias("day")).agg(
