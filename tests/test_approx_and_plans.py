@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import functions as F
 
 from starloom import queries as Q
+from starloom.jobs import music as music_jobs
 from starloom.plans import listening, music, travel
 from starloom.sources import RawTables
 from tests.helpers import plan_text
@@ -67,3 +70,21 @@ def test_top_k_uses_a_bounded_sort(spark, small_dir):
 def test_fact_join_to_labels_is_broadcast(spark, small_dir):
     plan = plan_text(Q.fact_immigration(spark, small_dir))
     assert "BroadcastHashJoin" in plan
+
+
+def test_warehouse_songs_and_plays_join_without_a_shuffle(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="wh-", dir=scratch)
+    music_jobs.warehouse_star_job(
+        spark, f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet", out, fmt="parquet",
+        namespace="wh_plan_case",
+    )
+    songs = spark.table("wh_plan_case.songs").select("song_id", "title")
+    plays = spark.table("wh_plan_case.songplays").select("song_id", "start_time")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = plan_text(plays.join(songs, "song_id"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
