@@ -101,8 +101,10 @@ def warehouse_star_job(
     catalog.namespace_setup(spark, namespace, f"{out}/_namespace", reset=True)
     stage_song_records(read_song_records(spark, song_path, fmt)).write.mode("overwrite").parquet(f"{out}/staging_songs")
     stage_log_events(read_log_events(spark, log_path, fmt)).write.mode("overwrite").parquet(f"{out}/staging_events")
-    staged_songs = spark.read.parquet(f"{out}/staging_songs")
-    staged_events = spark.read.parquet(f"{out}/staging_events")
+    for staging in ("staging_songs", "staging_events"):
+        spark.sql(f"CREATE TABLE {namespace}.{staging} USING parquet LOCATION '{out}/{staging}'")
+    staged_songs = spark.table(f"{namespace}.staging_songs")
+    staged_events = spark.table(f"{namespace}.staging_events")
 
     # Staged durations are already whole numbers; the builders round again
     # harmlessly and read userId through the same int conversion.
@@ -244,8 +246,9 @@ def scheduled_star_refresh(
         .withColumn("userId", F.col("userId").cast("string"))
     )
 
+    # A reset recreates the fact empty before the run's plays are appended.
     fact = music.songplays_hashed(staged_events, staged_songs)
-    fact.write.mode("append").parquet(f"{out}/songplays")
+    fact.write.mode("append" if append_mode else "overwrite").parquet(f"{out}/songplays")
     stored_fact = spark.read.parquet(f"{out}/songplays")
     dims = {
         "songs": music.songs_distinct_rounded(staged_songs),

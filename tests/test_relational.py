@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.contracts import check_key_declared
+from starloom.jobs import music as music_jobs
 from starloom.operators import loads, relational
 from starloom.plans import batches, keyed
 
@@ -104,3 +105,18 @@ def test_versioned_state_publishes_by_pointer(spark, scratch):
     second = loads.publish_version(spark.createDataFrame([(2, "c", "d", "M", "paid")], keyed.SCHEMAS["users"]), base)
     assert loads.current_version(spark, base) == second
     assert [r.user_id for r in loads.read_current(spark, base, keyed.SCHEMAS["users"]).collect()] == [2]
+
+
+def test_hourly_refresh_rerun_replaces_and_append_mode_keeps_keys(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
+    songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
+    first = {r.name: r.value for r in music_jobs.scheduled_star_refresh(spark, songs, log, out, fmt="parquet").collect()}
+    again = {r.name: r.value for r in music_jobs.scheduled_star_refresh(spark, songs, log, out, fmt="parquet").collect()}
+    assert first == again and first["songs_null_song_id"] == 0
+    appended = {
+        r.name: r.value
+        for r in music_jobs.scheduled_star_refresh(spark, songs, log, out, fmt="parquet", append_mode=True).collect()
+    }
+    assert appended["songplays"] == 2 * first["songplays"]
+    users = spark.table("music_hourly.users")
+    assert users.count() == users.select("user_id").distinct().count()
