@@ -10,9 +10,10 @@ that position rather than by when a file happened to arrive. So:
   still equals a batch load of all of them;
 - replaying a batch after a failure merges the same rows again and
   changes nothing;
-- each new state is written to a fresh folder and published by a
-  pointer only when complete, so a failed batch never damages the
-  current table.
+- batch N reads state version N-1 and writes version N (batch ids run on
+  consecutively across restarts of one checkpoint), so a replayed batch
+  rewrites its own version from the same input and never reads what it
+  writes; a one-line pointer names the newest complete version for readers.
 """
 
 from __future__ import annotations
@@ -91,12 +92,16 @@ def users_table(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_user_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
-    """Merge one batch of log events into the user state stored under ``base``."""
+def _previous(spark: SparkSession, base: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
+    return None if batch_id == 0 else spark.read.schema(schema).parquet(f"{base}/v{batch_id - 1}")
+
+
+def merge_user_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> None:
+    """Merge micro-batch ``batch_id`` of log events into the user state under ``base``."""
     incoming = _merge_users(user_batch_rows(batch))
-    current = read_current(spark, base, USER_STATE)
-    rows = incoming if current is None else current.unionByName(incoming)
-    publish_version(_merge_users(rows), base)
+    previous = _previous(spark, base, batch_id, USER_STATE)
+    rows = incoming if previous is None else previous.unionByName(incoming)
+    publish_version(_merge_users(rows), base, batch_id)
 
 
 def streaming_user_levels(
@@ -114,7 +119,7 @@ def streaming_user_levels(
     if fmt != "parquet":
         stream = stream.withColumn("source_file", F.col("_metadata.file_path"))
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_user_batch(spark, df, base))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_user_batch(spark, df, base, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -176,11 +181,12 @@ def session_table(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_session_batch(spark: SparkSession, batch: DataFrame, base: str) -> None:
+def merge_session_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> None:
+    """Merge micro-batch ``batch_id`` of export rows into the lookup state under ``base``."""
     incoming = _merge_sessions(session_batch_rows(batch))
-    current = read_current(spark, base, SESSION_STATE)
-    rows = incoming if current is None else current.unionByName(incoming)
-    publish_version(_merge_sessions(rows), base)
+    previous = _previous(spark, base, batch_id, SESSION_STATE)
+    rows = incoming if previous is None else previous.unionByName(incoming)
+    publish_version(_merge_sessions(rows), base, batch_id)
 
 
 def event_csv_stream(spark: SparkSession, csv_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -221,7 +227,7 @@ def streaming_session_lookup(
     current table."""
     stream = event_csv_stream(spark, csv_dir, fmt, max_files_per_trigger)
     query = (
-        stream.writeStream.foreachBatch(lambda df, _batch_id: merge_session_batch(spark, df, base))
+        stream.writeStream.foreachBatch(lambda df, batch_id: merge_session_batch(spark, df, base, batch_id))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -7,7 +7,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from starloom.functions.values import file_day
-from starloom.operators import quality
+from starloom.operators import loads, quality
 from starloom.plans import music, sessions
 from starloom.sources import RawTables
 from starloom.streaming import plays, upserts
@@ -60,7 +60,8 @@ def test_streaming_session_lookup_and_batch_replay(spark, scratch, small_dir):
     got = upserts.streaming_session_lookup(spark, landing, table, ckpt, "parquet", 5)
     want = sessions.song_by_session(sessions.extract_rows(raw.event_csv))
     assert quality.bags_equal(want, got)
-    # Replaying a batch that was already merged changes nothing.
-    upserts.merge_session_batch(spark, raw.event_csv.where(file_day("source_file") == 3), table)
-    again = upserts.session_table(upserts.read_current(spark, table, upserts.SESSION_STATE))
+    # Merging rows that were already merged, as a replay would, changes nothing.
+    last = int(loads.current_version(spark, table).rsplit("/v", 1)[1])
+    upserts.merge_session_batch(spark, raw.event_csv.where(file_day("source_file") == 3), table, last + 1)
+    again = upserts.session_table(loads.read_current(spark, table, upserts.SESSION_STATE))
     assert quality.bags_equal(want, again)
