@@ -38,6 +38,7 @@ from starloom.functions.keys import hash_key, serial_key, unique_key
 from starloom.functions.timeparts import calendar_parts, epoch_ms_date, epoch_ms_seconds, epoch_ms_timestamp
 from starloom.functions.values import int_or_null, whole_number
 from starloom.operators.dedup import any_by_key, first_by_key, first_last_by_key
+from starloom.operators.relational import replicated_dim_join
 
 LOG_ORDER = ["source_file", "ts", "sessionId", "itemInSession"]
 USER_COLS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -348,6 +349,30 @@ def song_lookup(catalog: DataFrame, title: str, artist_name: str, duration: floa
     return found.join(named, "artist_id").select("song_id", "artist_id")
 
 
+def songplays_star_view(star: dict[str, DataFrame], max_dim_rows: int = 1_000_000) -> DataFrame:
+    """The keyed fact with its dimensions' attributes, one row per fact row.
+
+    Users, songs and artists are joined as replicated dimensions when a
+    size check shows they are small; time (one row per play timestamp)
+    grows with the fact and is joined by shuffle.
+    """
+    fact = star["songplays"].select(
+        "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id"
+    )
+    time = star["time"].select("start_time", "hour", "weekday")
+    users = star["users"].select("user_id", "first_name", "last_name")
+    songs = star["songs"].select("song_id", "title")
+    artists = star["artists"].select("artist_id", F.col("name").alias("artist_name"))
+    view = fact.join(time, "start_time", "left")
+    view = replicated_dim_join(view, users, ["user_id"], max_dim_rows, "left")
+    view = replicated_dim_join(view, songs, ["song_id"], max_dim_rows, "left")
+    view = replicated_dim_join(view, artists, ["artist_id"], max_dim_rows, "left")
+    return view.select(
+        "songplay_id", "start_time", "hour", "weekday", "user_id", "first_name", "last_name", "level",
+        "song_id", "title", "artist_id", "artist_name", "session_id",
+    )
+
+
 def build_star(log: DataFrame, catalog: DataFrame, rules: str) -> dict[str, DataFrame]:
     """The five star tables (songs, artists, users, time, songplays) under ``rules``."""
     if rules == "keyed":
@@ -513,3 +538,13 @@ FROM p LEFT JOIN q ON q.title = p.song AND q.duration = p.length AND q.name = p.
 """
 
 MATCHED_SONGPLAYS_SQL = f"SELECT * FROM ({SONGPLAYS_UPSERT_SQL}) WHERE song_id IS NOT NULL AND artist_id IS NOT NULL"
+
+SONGPLAYS_STAR_VIEW_SQL = f"""
+SELECT f.songplay_id, f.start_time, t.hour, t.weekday, f.user_id, u.first_name, u.last_name, f.level,
+       f.song_id, s.title, f.artist_id, a.name AS artist_name, f.session_id
+FROM ({SONGPLAYS_UPSERT_SQL}) f
+LEFT JOIN ({TIME_PLAY_MILLIS_SQL}) t ON f.start_time = t.start_time
+LEFT JOIN ({USERS_LATEST_LEVEL_SQL}) u ON f.user_id = u.user_id
+LEFT JOIN ({SONGS_FIRST_RECORD_SQL}) s ON f.song_id = s.song_id
+LEFT JOIN ({ARTISTS_FIRST_RECORD_SQL}) a ON f.artist_id = a.artist_id
+"""

@@ -177,6 +177,10 @@ def songplays_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return music.songplays_upsert(*_log_and_catalog(spark, source_dir))
 
 
+def songplays_star_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music.songplays_star_view(music.build_star(*_log_and_catalog(spark, source_dir), "keyed"))
+
+
 def matched_songplays(spark: SparkSession, source_dir: str) -> DataFrame:
     return music.matched_songplays(music.songplays_upsert(*_log_and_catalog(spark, source_dir)))
 
