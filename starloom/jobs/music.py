@@ -27,7 +27,7 @@ from starloom import catalog, sinks
 from starloom.functions.values import int_or_null, whole_number
 from starloom.operators import loads, quality
 from starloom.plans import keyed, music
-from starloom.session import ensure_utc
+from starloom.session import ensure_checkpoint_dir, ensure_utc
 from starloom.sources import read_log_events, read_song_records
 
 STAR_TABLES = ["songs", "artists", "users", "time", "songplays"]
@@ -124,12 +124,13 @@ def warehouse_star_job(
         qualified = f"{namespace}.{name}"
         path = f"{out}/{name}"
         if name in ("songs", "songplays"):
-            stored = sinks.bucketed_table(tables[name], qualified, path, ["song_id"], ["song_id"], buckets)
+            n = sinks.write_counted(
+                tables[name], lambda d, q=qualified, p=path: sinks.bucketed_table(d, q, p, ["song_id"], ["song_id"], buckets)
+            )
         else:
-            sinks.parquet_overwrite(tables[name], path)
+            n = _write(tables[name], path, [])
             spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
-            stored = spark.table(qualified)
-        counts.append((name, stored.count()))
+        counts.append((name, n))
     return _counts(spark, counts)
 
 
@@ -152,10 +153,9 @@ def keyed_star_job(
     counts = []
     for name in STAR_TABLES:
         path = f"{out}/{name}"
-        sinks.parquet_overwrite(state[name], path)
+        counts.append((name, _write(state[name], path, [])))
         catalog.create_table(spark, namespace, name, keyed.SCHEMAS[name], path)
         stored[name] = spark.table(f"{namespace}.{name}")
-        counts.append((name, stored[name].count()))
     return _counts(spark, counts), stored
 
 
@@ -172,16 +172,16 @@ def reload_noop_check(spark: SparkSession, song_path: str, log_path: str, out: s
     catalog_df = read_song_records(spark, song_path, fmt)
     log = read_log_events(spark, log_path, fmt)
     first = keyed.keyed_load(keyed.empty_state(spark), catalog_df, log)
-    once = {}
+    once, counts_once = {}, {}
     for name in STAR_TABLES:
-        loads.write_new_version(first[name], f"{out}/{name}", 1)
+        counts_once[name] = _write(first[name], f"{out}/{name}/v1", [])
         once[name] = spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/v1")
     second = keyed.keyed_load(once, catalog_df, log)
-    twice = {}
+    rows = []
     for name in STAR_TABLES:
-        loads.write_new_version(second[name], f"{out}/{name}", 2)
-        twice[name] = spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/v2")
-    rows = keyed.reload_report(once, twice)
+        rows_twice = _write(second[name], f"{out}/{name}/v2", [])
+        twice = spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/v2")
+        rows.append((name, counts_once[name], rows_twice, quality.bags_equal(once[name], twice)))
     return spark.createDataFrame(rows, "table_name string, rows_once bigint, rows_twice bigint, unchanged boolean")
 
 
@@ -299,13 +299,15 @@ def publish_star_to_database(
     the comparison hold the same surrogate ids.
     """
     lake_star_job(spark, song_path, log_path, out, fmt)
+    ensure_checkpoint_dir(spark)
     rows = []
     for name in STAR_TABLES:
         stored = spark.read.parquet(f"{out}/{name}")
-        sinks.jdbc_replace(stored, jdbc_url, _db_name(name), properties)
+        written = sinks.write_counted(stored, lambda d, t=_db_name(name): sinks.jdbc_replace(d, jdbc_url, t, properties))
+        # Read the copy once; the checks then use the checkpointed rows.
         back = sinks.jdbc_read(spark, jdbc_url, _db_name(name), properties)
-        back = back.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns])
-        rows.append((name, stored.count(), back.count(), quality.bags_equal(stored, back)))
+        back = back.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns]).checkpoint()
+        rows.append((name, written, back.count(), quality.bags_equal(stored, back)))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
 
