@@ -305,7 +305,12 @@ def publish_star_to_database(
         stored = spark.read.parquet(f"{out}/{name}")
         written = sinks.write_counted(stored, lambda d, t=_db_name(name): sinks.jdbc_replace(d, jdbc_url, t, properties))
         # Read the copy once; the checks then use the checkpointed rows.
-        back = sinks.jdbc_read(spark, jdbc_url, _db_name(name), properties)
+        split = {}
+        if name == "songplays":
+            low, high = stored.agg(F.min("songplay_id"), F.max("songplay_id")).first()
+            if low is not None:
+                split = {"column": "songplay_id", "bounds": (int(low), int(high))}
+        back = sinks.jdbc_read(spark, jdbc_url, _db_name(name), properties, **split)
         back = back.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns]).checkpoint()
         rows.append((name, written, back.count(), quality.bags_equal(stored, back)))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")

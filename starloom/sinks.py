@@ -118,6 +118,20 @@ def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str]
     df.write.jdbc(url, table, mode="overwrite", properties=props)
 
 
-def jdbc_read(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None) -> DataFrame:
-    """Read a relational database table."""
-    return spark.read.jdbc(url, table, properties=dict(properties or {}))
+def jdbc_read(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: dict[str, str] | None = None,
+    column: str | None = None,
+    bounds: tuple[int, int] | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a relational database table; with a numeric ``column`` and its
+    ``bounds`` the read is split into ``num_partitions`` parallel range
+    queries instead of one connection."""
+    props = dict(properties or {})
+    if column is not None and bounds is not None:
+        n = num_partitions or default_buckets(spark)
+        return spark.read.jdbc(url, table, column=column, lowerBound=bounds[0], upperBound=bounds[1], numPartitions=n, properties=props)
+    return spark.read.jdbc(url, table, properties=props)
