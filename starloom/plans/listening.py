@@ -118,6 +118,61 @@ def session_activity(log: DataFrame) -> DataFrame:
     )
 
 
+# A logged length counts as a rounded catalog duration when it is within
+# half a hundredth of a second of it.
+ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
+
+UNMATCHED_REASONS = ["artist_case", "trimmed_title_rounded_length", "title_only", "not_in_catalog"]
+
+
+def unmatched_play_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Why plays find no catalog record under the exact lake match.
+
+    Each unmatched play gets the first reason that holds: the artist differs
+    only in case; the title differs only in trailing spaces and the length is
+    the duration rounded to hundredths; the title exists under another artist
+    or duration; or the title is absent. One row per reason present, with the
+    number of plays. Each test joins the plays to distinct catalog keys, so a
+    play never fans out.
+    """
+    p = plays(log)
+    exact = catalog.select(
+        F.col("artist_name").alias("artist"), F.col("title").alias("song"), F.col("duration").alias("length")
+    ).distinct()
+    unmatched = p.join(exact, ["artist", "song", "length"], "left_anti").select("artist", "song", "length")
+    by_case = catalog.select(
+        F.upper("artist_name").alias("_a"), F.col("title").alias("song"), F.col("duration").alias("length")
+    ).distinct().withColumn("_case", F.lit(True))
+    by_trim = catalog.select(
+        F.col("artist_name").alias("artist"), F.rtrim("title").alias("_t"), F.col("duration").alias("_d")
+    ).distinct()
+    by_title = catalog.select(F.col("title").alias("song")).distinct().withColumn("_title", F.lit(True))
+
+    u = unmatched.withColumn("_a", F.upper("artist")).withColumn("_t", F.rtrim("song"))
+    # The rounded-length test is decided once per distinct (artist, title, length).
+    trimmed = (
+        u.select("artist", "_t", "length")
+        .distinct()
+        .join(by_trim, ["artist", "_t"])
+        .where(F.abs(F.col("_d") - F.col("length")) <= F.lit(ROUNDED_LENGTH_TOLERANCE))
+        .select("artist", "_t", "length")
+        .distinct()
+        .withColumn("_trim", F.lit(True))
+    )
+    u = (
+        u.join(by_case, ["_a", "song", "length"], "left")
+        .join(trimmed, ["artist", "_t", "length"], "left")
+        .join(by_title, "song", "left")
+    )
+    reason = (
+        F.when(F.col("_case"), F.lit("artist_case"))
+        .when(F.col("_trim"), F.lit("trimmed_title_rounded_length"))
+        .when(F.col("_title"), F.lit("title_only"))
+        .otherwise(F.lit("not_in_catalog"))
+    )
+    return u.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("plays"))
+
+
 # Reference SQL (DuckDB dialect) for the exact reports.
 
 LOG_FILE_COUNTS_SQL = "SELECT source_file, count(*) AS row_count FROM listen_log GROUP BY source_file"
@@ -165,3 +220,21 @@ SELECT sessionId AS session_id, count(*) AS events, count(*) FILTER (WHERE page
        epoch_ms(min(ts)) AS started, epoch_ms(max(ts)) AS ended, (max(ts) - min(ts)) / 60000.0 AS minutes
 FROM listen_log GROUP BY sessionId
 """
+
+UNMATCHED_PLAY_REASONS_SQL = """
+WITH u AS (
+  SELECT l.artist, l.song, l.length FROM listen_log l
+  WHERE l.page = 'NextSong' AND NOT EXISTS (
+    SELECT 1 FROM song_catalog c WHERE c.artist_name = l.artist AND c.title = l.song AND c.duration = l.length)
+)
+SELECT CASE
+  WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE upper(c.artist_name) = upper(u.artist) AND c.title = u.song AND c.duration = u.length)
+    THEN 'artist_case'
+  WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE c.artist_name = u.artist AND rtrim(c.title) = rtrim(u.song)
+                 AND abs(c.duration - u.length) <= 0.005 + 1e-9)
+    THEN 'trimmed_title_rounded_length'
+  WHEN EXISTS (SELECT 1 FROM song_catalog c WHERE c.title = u.song) THEN 'title_only'
+  ELSE 'not_in_catalog' END AS reason,
+  count(*) AS plays
+FROM u GROUP BY 1
+"""

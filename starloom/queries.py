@@ -219,6 +219,10 @@ def session_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.session_activity(_raw(spark, source_dir).listen_log)
 
 
+def unmatched_play_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.unmatched_play_reasons(*_log_and_catalog(spark, source_dir))
+
+
 def approx_song_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.approx_song_listeners(_raw(spark, source_dir).listen_log)
 

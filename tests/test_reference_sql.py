@@ -44,6 +44,7 @@ CASES = {
     "plays_by_hour_and_level": (Q.plays_by_hour_and_level, listening.PLAYS_BY_HOUR_AND_LEVEL_SQL),
     "late_log_rows": (Q.late_log_rows, listening.LATE_LOG_ROWS_SQL),
     "songplays_star_view": (Q.songplays_star_view, music.SONGPLAYS_STAR_VIEW_SQL),
+    "unmatched_play_reasons": (Q.unmatched_play_reasons, listening.UNMATCHED_PLAY_REASONS_SQL),
     "session_activity": (Q.session_activity, listening.SESSION_ACTIVITY_SQL),
     "event_extract": (Q.event_extract, sessions.EVENT_EXTRACT_SQL),
     "song_by_session": (Q.song_by_session, sessions.SONG_BY_SESSION_SQL),
