@@ -312,3 +312,25 @@ SELECT d.day, sum(f.stay_duration) AS total_stay_days, count(*) AS visit_turn
 FROM ({FACT_IMMIGRATION_SQL}) f JOIN ({DIM_ARRIVAL_DATE_SQL}) d ON f.arrival_date = d.arrival_date
 GROUP BY d.day ORDER BY total_stay_days DESC NULLS LAST, d.day ASC LIMIT 3
 """
+
+
+def _key_check_sql(table: str, sql: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, c.check_name, c.observed, c.passed FROM (
+  SELECT count(*) AS n, count(DISTINCT row({key})) AS k, count(*) FILTER (WHERE {key} IS NULL) AS z FROM ({sql})
+) s, LATERAL (VALUES ('not_empty', s.n, s.n > 0), ('unique_key', s.n - s.k, s.n = s.k), ('key_not_null', s.z, s.z = 0))
+  AS c(check_name, observed, passed)
+"""
+
+
+TRAVEL_KEY_CHECKS_SQL = "\nUNION ALL\n".join(
+    _key_check_sql(name, sql, key)
+    for name, sql, key in [
+        ("fact_immigration", FACT_IMMIGRATION_SQL, "cic_id"),
+        ("dim_visa", DIM_VISA_SQL, "visa_type"),
+        ("dim_arrival_date", DIM_ARRIVAL_DATE_SQL, "arrival_date"),
+        ("dim_airline", DIM_AIRLINE_SQL, "flight_number"),
+        ("dim_location", DIM_LOCATION_SQL, "city_name"),
+        ("dim_personal", DIM_PERSONAL_SQL, "cic_id"),
+    ]
+)

@@ -8,7 +8,7 @@ from starloom import queries as Q
 from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
-from starloom.plans import batches, listening, music, sessions, travel
+from starloom.plans import batches, keyed, listening, music, sessions, travel
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -22,6 +22,8 @@ CASES = {
     "top_airlines": (Q.top_airlines, travel.TOP_AIRLINES_SQL),
     "top_cities_by_stay": (Q.top_cities_by_stay, travel.TOP_CITIES_BY_STAY_SQL),
     "top_arrival_days": (Q.top_arrival_days, travel.TOP_ARRIVAL_DAYS_SQL),
+    "travel_key_checks": (Q.travel_key_checks, travel.TRAVEL_KEY_CHECKS_SQL),
+    "star_conformance_report": (Q.star_conformance_report, keyed.STAR_CONFORMANCE_REPORT_SQL),
     "users_latest_level": (Q.users_latest_level, music.USERS_LATEST_LEVEL_SQL),
     "users_distinct_events": (Q.users_distinct_events, music.USERS_DISTINCT_EVENTS_SQL),
     "users_distinct_plays": (Q.users_distinct_plays, music.USERS_DISTINCT_PLAYS_SQL),
