@@ -41,8 +41,13 @@ def port_city_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_immigration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The arrivals fact, stored partitioned by city_code and read back."""
     raw = _raw(spark, source_dir)
-    return travel.fact_immigration(raw.arrival_records, travel.port_city_labels(raw.port_label_lines))
+    fact = travel.fact_immigration(raw.arrival_records, travel.port_city_labels(raw.port_label_lines))
+    path = f"{work_dir(spark, 'fact-immigration')}/fact_immigration"
+    sinks.parquet_partitioned(fact, path, ["city_code"])
+    # The built schema keeps partition values as text ('007' stays '007').
+    return spark.read.schema(fact.schema).parquet(path).select(*fact.columns)
 
 
 def dim_arrival_date(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -68,10 +68,16 @@ def test_top_k_uses_a_bounded_sort(spark, small_dir):
 
 
 def test_fact_join_to_labels_is_broadcast(spark, small_dir):
-    plan = plan_text(Q.fact_immigration(spark, small_dir))
+    raw = RawTables(spark, small_dir)
+    plan = plan_text(travel.fact_immigration(raw.arrival_records, travel.port_city_labels(raw.port_label_lines)))
     assert "BroadcastHashJoin" in plan
 
 
+def test_stored_fact_is_partitioned_by_port(spark, small_dir):
+    fact = Q.fact_immigration(spark, small_dir)
+    assert "PartitionFilters: [isnotnull(city_code" in plan_text(fact.where("city_code = 'XJT'"))
+
+
 def test_warehouse_songs_and_plays_join_without_a_shuffle(spark, small_dir, scratch):
     out = tempfile.mkdtemp(prefix="wh-", dir=scratch)
     music_jobs.warehouse_star_job(
