@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from starloom import queries as Q
@@ -9,7 +11,7 @@ from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
 from starloom.plans import batches, keyed, listening, music, sessions, travel
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, duck_for
 
 CASES = {
     "port_city_labels": (Q.port_city_labels, travel.PORT_CITY_LABELS_SQL),
@@ -88,3 +90,27 @@ def test_stage_run_period_is_one_file(spark, small_dir, duck_small):
     got = Q.stage_run_period(spark, small_dir)
     sql = batches.STAGE_RUN_PERIOD_SQL_TEMPLATE.format(path=batches.render_log_path(Q.SAMPLE_RUN_DATE))
     assert_same_rows(got, duck_small, sql)
+
+
+JOBS = {
+    "travel_star_job",
+    "session_tables_job",
+    "warehouse_star_job",
+    "upsert_star_job",
+    "scheduled_star_refresh",
+    "star_conformance_report",
+}
+
+
+@pytest.fixture(scope="module")
+def odd_dir(data_root):
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables beside the scale folders")
+    return path
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - JOBS))
+def test_query_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    run, sql = CASES[name]
+    assert_same_rows(run(spark, odd_dir), duck_for(odd_dir), sql)
