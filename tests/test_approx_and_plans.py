@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starloom import queries as Q
@@ -94,3 +95,25 @@ def test_warehouse_songs_and_plays_join_without_a_shuffle(spark, small_dir, scra
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
         spark.conf.unset("spark.sql.adaptive.enabled")
     assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
+PLAN_CHECKED = [
+    "port_city_labels", "fact_immigration", "dim_arrival_date", "dim_visa", "dim_personal", "dim_airline",
+    "dim_location", "top_airlines", "top_cities_by_stay", "top_arrival_days", "users_latest_level",
+    "users_any_play", "users_distinct_events", "users_distinct_plays", "songs_first_record", "songs_any_record",
+    "songs_distinct_rounded", "artists_first_record", "artists_any_record", "artists_distinct",
+    "artists_distinct_rounded", "time_play_seconds", "time_play_millis", "time_event_dates", "time_fact_rows",
+    "songplays_lake", "songplays_warehouse", "songplays_hashed", "songplays_upsert", "matched_songplays",
+    "fact_key_repeats", "song_lookup", "log_file_counts", "top_played_songs", "approx_song_listeners",
+    "approx_daily_listeners", "plays_by_hour_and_level", "late_log_rows", "session_activity",
+    "songplays_star_view", "unmatched_play_reasons", "song_by_session", "song_user_by_session", "user_by_song",
+    "users_two_batch_upsert", "append_dedup_users", "songplays_serial_two_batches", "source_key_profile",
+    "arrival_column_profile",
+]
+
+
+@pytest.mark.parametrize("name", PLAN_CHECKED)
+def test_plans_have_no_python_rows_or_cross_products(spark, small_dir, name):
+    plan = plan_text(getattr(Q, name)(spark, small_dir))
+    for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert node not in plan
