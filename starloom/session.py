@@ -46,3 +46,29 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext`` checkpointing at the shared folder if it has none."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/starloom/rdd-checkpoints")
+
+
+# Target bytes per task for scans and shuffles: large enough to amortise
+# task overhead, small enough to sort and aggregate without heavy spilling.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def scale_settings(input_bytes: int, total_cores: int) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of input on ``total_cores``.
+
+    Shuffle partitions start at about one per 256 MB of input (at least two
+    waves of the cluster's cores); adaptive execution then merges small
+    partitions and splits skewed ones at run time, so the number only needs
+    to be large enough, not exact.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // TARGET_PARTITION_BYTES))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES // 2),
+        "spark.sql.session.timeZone": "UTC",
+    }

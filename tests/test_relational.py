@@ -10,10 +10,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.__main__ import main
 from starloom.contracts import check_key_declared
 from starloom.jobs import music as music_jobs
 from starloom.operators import loads, relational
 from starloom.plans import batches, keyed
+from starloom.session import scale_settings
 
 
 def test_top_k_breaks_ties_and_puts_null_last(spark):
@@ -120,3 +122,16 @@ def test_hourly_refresh_rerun_replaces_and_append_mode_keeps_keys(spark, small_d
     assert appended["songplays"] == 2 * first["songplays"]
     users = spark.table("music_hourly.users")
     assert users.count() == users.select("user_id").distinct().count()
+
+
+def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
+    out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
+    code = main(["lake", "--songs", f"{small_dir}/song_catalog.parquet", "--logs", f"{small_dir}/listen_log.parquet",
+                 "--out", out, "--format", "parquet"])
+    assert code == 0 and "songplays" in capsys.readouterr().out
+
+
+def test_scale_settings_grow_with_input():
+    small = int(scale_settings(10 * 2**20, 8)["spark.sql.shuffle.partitions"])
+    large = int(scale_settings(100 * 2**40, 8000)["spark.sql.shuffle.partitions"])
+    assert small == 16 and large == 409600
