@@ -92,9 +92,12 @@ def warehouse_star_job(
     out: str,
     fmt: str = "json",
     namespace: str = "music_warehouse",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Stage both sources into typed tables, then fill five warehouse-rule tables.
 
+    songs and songplays are bucketed on song_id into ``buckets`` buckets
+    (the session default when not given), so they join without a shuffle.
     Tables are recreated on every run, so counts do not change on rerun.
     """
     ensure_utc(spark)
@@ -118,7 +121,7 @@ def warehouse_star_job(
             staged_events.withColumn("userId", F.col("userId").cast("string")), staged_catalog
         ),
     }
-    buckets = sinks.default_buckets(spark)
+    buckets = buckets or sinks.default_buckets(spark)
     counts = []
     for name in STAR_TABLES:
         qualified = f"{namespace}.{name}"

@@ -103,9 +103,15 @@ def bucketed_table(
     return df.sparkSession.table(table)
 
 
+# Bucketed tables get one file per bucket per write; past this many buckets a
+# lookup gains nothing and the file count becomes the cost.
+MAX_DEFAULT_BUCKETS = 1024
+
+
 def default_buckets(spark: SparkSession) -> int:
-    """Bucket count that matches the session's shuffle parallelism."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    """Bucket count matching the session's shuffle parallelism, capped at
+    ``MAX_DEFAULT_BUCKETS``; pass an explicit count for very large tables."""
+    return min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MAX_DEFAULT_BUCKETS)
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
