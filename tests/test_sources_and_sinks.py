@@ -8,16 +8,19 @@ import tempfile
 
 from pyspark.sql import types as T
 
-from starloom import sinks
+from starloom import catalog, sinks
 from starloom.jobs.travel import travel_star_job
+from starloom.operators import quality
 from starloom.plans import travel
 from starloom.sources import (
     copy_json_auto,
     copy_json_paths,
+    read_csv_inferred,
     read_demographics,
     read_event_csv,
     read_label_lines,
     read_log_events,
+    read_parquet_partition,
     read_song_records,
 )
 from tests.helpers import plan_text
@@ -153,3 +156,28 @@ def test_bucketed_table_prunes_to_one_bucket(spark, scratch):
         spark.conf.unset("spark.sql.sources.bucketing.autoBucketedScan.enabled")
     assert "SelectedBucketsCount: 1 out of 8" in plan
     assert table.where("k = 5").first().v == 5
+
+
+def test_inferred_csv_and_one_partition_scan(spark, scratch):
+    root = _fresh(scratch)
+    _write(f"{root}/sample.csv", "id,score,name\n1,2.5,a\n2,3.0,b\n")
+    inferred = read_csv_inferred(spark, f"{root}/sample.csv")
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == ["int", "double", "string"]
+    spark.createDataFrame([(1, "x"), (2, "y")], "k int, v string").write.partitionBy("k").parquet(f"{root}/t")
+    one = read_parquet_partition(spark, f"{root}/t", k=2)
+    assert [tuple(r) for r in one.collect()] == [("y", 2)]
+
+
+def test_sql_over_views_inventory_and_drop(spark, scratch):
+    root = _fresh(scratch)
+    tables = {"plays_case": spark.createDataFrame([(1, "a"), (2, "a")], "id int, level string")}
+    got = catalog.sql_over_views(spark, tables, "SELECT level, count(*) AS n FROM plays_case WHERE id > :low GROUP BY level", {"low": 0})
+    assert [tuple(r) for r in got.collect()] == [("a", 2)]
+    catalog.namespace_setup(spark, "inventory_case", f"{root}/ns", reset=True)
+    catalog.create_table(spark, "inventory_case", "songs", spark.range(1).schema, f"{root}/songs")
+    present = {r.table_name: r.present for r in catalog.table_inventory(spark, "inventory_case", ["songs", "users"]).collect()}
+    assert present == {"songs": True, "users": False}
+    catalog.drop_tables(spark, "inventory_case", ["songs"])
+    assert not spark.catalog.tableExists("inventory_case.songs")
+    ok, observed = quality.check_sql_equals(spark, "SELECT count(*) FROM plays_case WHERE level IS NULL", 0)
+    assert ok and observed == 0
