@@ -122,9 +122,6 @@ def session_activity(log: DataFrame) -> DataFrame:
 # half a hundredth of a second of it.
 ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
 
-UNMATCHED_REASONS = ["artist_case", "trimmed_title_rounded_length", "title_only", "not_in_catalog"]
-
-
 def unmatched_play_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Why plays find no catalog record under the exact lake match.
 

@@ -43,8 +43,6 @@ from starloom.operators.relational import replicated_dim_join
 LOG_ORDER = ["source_file", "ts", "sessionId", "itemInSession"]
 USER_COLS = ["user_id", "first_name", "last_name", "gender", "level"]
 SONG_COLS = ["song_id", "title", "artist_id", "year", "duration"]
-ARTIST_COLS = ["artist_id", "name", "location", "latitude", "longitude"]
-TIME_COLS = ["start_time", "hour", "day", "week", "month", "year", "weekday"]
 FACT_COLS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
 
 
