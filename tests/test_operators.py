@@ -8,8 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import keys
-from starloom.functions.timeparts import calendar_parts, epoch_ms_seconds, sas_date, stay_duration
-from starloom.functions.values import int_or_null, text_to_bigint, whole_number
+from starloom.functions.timeparts import (
+    calendar_parts,
+    epoch_ms_seconds,
+    parse_compact_datetime,
+    sas_date,
+    stay_duration,
+)
+from starloom.functions.values import int_or_null, split_token, text_to_bigint, whole_number
 from starloom.operators import loads, quality
 from starloom.operators.dedup import first_by_key, last_by_key
 
@@ -175,3 +181,14 @@ def test_bags_equal_sees_multiplicity(spark):
     a = spark.createDataFrame([(1,), (1,)], "k int")
     b = spark.createDataFrame([(1,)], "k int")
     assert quality.bags_equal(a, a) and not quality.bags_equal(a, b)
+
+
+def test_compact_datetimes_and_tokens(spark):
+    df = spark.createDataFrame([("20181101213546", "20181101", "'AAA' = 'CITY, ST'")], "t string, d string, line string")
+    row = df.select(
+        parse_compact_datetime("t").alias("ts"),
+        parse_compact_datetime("d", "yyyyMMdd").alias("day"),
+        split_token("line", "'", 4).alias("label"),
+    ).first()
+    assert row.ts == dt.datetime(2018, 11, 1, 21, 35, 46) and row.day == dt.date(2018, 11, 1)
+    assert row.label == "CITY, ST"
