@@ -39,9 +39,16 @@ def parquet_overwrite(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+# Rebalanced writes shuffle into at least this many partitions, so adaptive
+# coalescing has room to even out the folders each task writes.
+MIN_REBALANCE_PARTITIONS = 64
+
+
 def parquet_partitioned(df: DataFrame, path: str, by: Sequence[str]) -> None:
     """Replace a Parquet dataset partitioned into folders by ``by``."""
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MIN_REBALANCE_PARTITIONS)
+    df.hint("rebalance", n, *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def csv_quote_all(df: DataFrame, path: str) -> None:
