@@ -40,8 +40,11 @@ def _parser() -> argparse.ArgumentParser:
     music("reload-check", "load twice and compare every table")
     hourly = music("hourly", "hourly hash-keyed refresh with a quality gate")
     hourly.add_argument("--append", action="store_true", help="skip the reset and append-dedupe dimensions")
-    publish = music("publish", "copy the lake star into a database over JDBC")
+    publish = sub.add_parser("publish", help="copy the lake star into a database over JDBC")
+    publish.add_argument("--songs", required=True)
+    publish.add_argument("--logs", required=True)
     publish.add_argument("--jdbc-url", required=True)
+    publish.add_argument("--format", default="json", choices=["json", "parquet"])
 
     s = sub.add_parser("sessions", help="session lookup tables from event CSV files")
     s.add_argument("--events", required=True)
@@ -89,7 +92,7 @@ def main(argv: list[str] | None = None) -> int:
     elif job == "hourly":
         result = music_jobs.scheduled_star_refresh(spark, args.songs, args.logs, args.out, args.format, args.append)
     elif job == "publish":
-        result = music_jobs.publish_star_to_database(spark, args.songs, args.logs, args.out, args.jdbc_url, args.format)
+        result = music_jobs.publish_star_to_database(spark, args.songs, args.logs, args.jdbc_url, args.format)
     elif job == "sessions":
         result = session_jobs.session_tables_job(spark, args.events, args.out, args.format)
     elif job == "travel":

@@ -289,33 +289,33 @@ def publish_star_to_database(
     spark: SparkSession,
     song_path: str,
     log_path: str,
-    out: str,
     jdbc_url: str,
     fmt: str = "json",
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Build and store the lake-rule star (as ``lake_star_job``), copy each
-    stored table into a relational database (replacing it) and read it back.
+    """Build the five lake-rule tables, copy each into a relational database
+    (replacing it) and read it back.
 
     Reports rows written and read and whether the read-back rows equal the
-    stored rows as bags. The copy reads the stored Parquet, so both sides of
-    the comparison hold the same surrogate ids.
+    built rows as bags. Each built table is checkpointed first, which fixes
+    its surrogate ids, so the copy and the comparison see the same rows.
     """
-    lake_star_job(spark, song_path, log_path, out, fmt)
+    ensure_utc(spark)
     ensure_checkpoint_dir(spark)
+    tables = music.build_star(read_log_events(spark, log_path, fmt), read_song_records(spark, song_path, fmt), "lake")
     rows = []
     for name in STAR_TABLES:
-        stored = spark.read.parquet(f"{out}/{name}")
-        written = sinks.write_counted(stored, lambda d, t=_db_name(name): sinks.jdbc_replace(d, jdbc_url, t, properties))
-        # Read the copy once; the checks then use the checkpointed rows.
+        built = tables[name].checkpoint()
+        written = sinks.write_counted(built, lambda d, t=_db_name(name): sinks.jdbc_replace(d, jdbc_url, t, properties))
         split = {}
         if name == "songplays":
-            low, high = stored.agg(F.min("songplay_id"), F.max("songplay_id")).first()
+            low, high = built.agg(F.min("songplay_id"), F.max("songplay_id")).first()
             if low is not None:
                 split = {"column": "songplay_id", "bounds": (int(low), int(high))}
+        # Read the copy once; the checks then use the checkpointed rows.
         back = sinks.jdbc_read(spark, jdbc_url, _db_name(name), properties, **split)
-        back = back.select(*[F.col(c).cast(stored.schema[c].dataType).alias(c) for c in stored.columns]).checkpoint()
-        rows.append((name, written, back.count(), quality.bags_equal(stored, back)))
+        back = back.select(*[F.col(c).cast(built.schema[c].dataType).alias(c) for c in built.columns]).checkpoint()
+        rows.append((name, written, back.count(), quality.bags_equal(built, back)))
     return spark.createDataFrame(rows, "table_name string, rows_written bigint, rows_read bigint, same boolean")
 
 

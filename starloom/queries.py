@@ -430,9 +430,7 @@ def scheduled_star_refresh(spark: SparkSession, source_dir: str, append_mode: bo
 
 def publish_star_to_database(spark: SparkSession, source_dir: str, jdbc_url: str = EMBEDDED_DATABASE_URL) -> DataFrame:
     songs, log = _paths(source_dir)
-    return music_jobs.publish_star_to_database(
-        spark, songs, log, work_dir(spark, "published-star"), jdbc_url, fmt="parquet"
-    )
+    return music_jobs.publish_star_to_database(spark, songs, log, jdbc_url, fmt="parquet")
 
 
 def session_tables_job(spark: SparkSession, source_dir: str) -> DataFrame:
