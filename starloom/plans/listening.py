@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.timeparts import epoch_ms_date
-from starloom.plans.music import SONGPLAYS_HASHED_SQL, plays
+from starloom.operators.sequences import value_changes
+from starloom.plans.music import LOG_ORDER, SONGPLAYS_HASHED_SQL, USER_ID_SQL, plays, user_plays
 
 # Relative standard deviation of the listener sketches. Per-song sketches
 # use 2^12 registers (about 3 KB per song in the aggregation buffer), so
@@ -118,6 +119,33 @@ def session_activity(log: DataFrame) -> DataFrame:
     )
 
 
+def level_change_counts(log: DataFrame) -> DataFrame:
+    """Per listener: plays, how often the subscription level changed between
+    consecutive plays in load order (split into free-to-paid upgrades and
+    paid-to-free downgrades), and the first and latest level.
+
+    Repeated copies of a play count once. The latest level is the one the
+    keyed user table keeps, so this report explains how it got there.
+    """
+    changes = value_changes(
+        user_plays(log),
+        key="user_id",
+        order=LOG_ORDER,
+        value="level",
+        identity=["sessionId", "itemInSession"],
+        pairs={"upgrades": ("free", "paid"), "downgrades": ("paid", "free")},
+    )
+    return changes.select(
+        "user_id",
+        F.col("rows").alias("plays"),
+        F.col("changes").alias("level_changes"),
+        "upgrades",
+        "downgrades",
+        F.col("first_value").alias("first_level"),
+        F.col("last_value").alias("latest_level"),
+    )
+
+
 # A logged length counts as a rounded catalog duration when it is within
 # half a hundredth of a second of it.
 ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
@@ -235,3 +263,23 @@ SELECT CASE
   count(*) AS plays
 FROM u GROUP BY 1
 """
+
+LEVEL_CHANGE_COUNTS_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT {USER_ID_SQL} AS user_id, level, source_file, ts, sessionId, itemInSession
+  FROM listen_log WHERE page = 'NextSong'
+), s AS (
+  SELECT *,
+    lag(level) OVER (PARTITION BY user_id ORDER BY source_file, ts, sessionId, itemInSession) AS prev_level,
+    row_number() OVER (PARTITION BY user_id ORDER BY source_file, ts, sessionId, itemInSession) AS rf,
+    row_number() OVER (PARTITION BY user_id ORDER BY source_file DESC, ts DESC, sessionId DESC, itemInSession DESC) AS rl
+  FROM p WHERE user_id IS NOT NULL
+)
+SELECT user_id, count(*) AS plays,
+  count(*) FILTER (WHERE rf > 1 AND prev_level IS DISTINCT FROM level) AS level_changes,
+  count(*) FILTER (WHERE prev_level = 'free' AND level = 'paid') AS upgrades,
+  count(*) FILTER (WHERE prev_level = 'paid' AND level = 'free') AS downgrades,
+  max(level) FILTER (WHERE rf = 1) AS first_level,
+  max(level) FILTER (WHERE rl = 1) AS latest_level
+FROM s GROUP BY user_id
+"""

@@ -224,6 +224,10 @@ def session_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.session_activity(_raw(spark, source_dir).listen_log)
 
 
+def level_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.level_change_counts(_raw(spark, source_dir).listen_log)
+
+
 def unmatched_play_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.unmatched_play_reasons(*_log_and_catalog(spark, source_dir))
 
