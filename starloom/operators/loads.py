@@ -14,7 +14,7 @@ writes each state to a fresh folder and the caller points readers at it.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,6 +102,37 @@ def append_dedup(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return first_by_key(merged, key, [_STORED]).select(*stored.columns)
 
 
+def merge_touched(
+    stored: DataFrame,
+    batch: DataFrame,
+    key: Sequence[str],
+    merge: Callable[[DataFrame], DataFrame],
+    max_broadcast_keys: int = 2_000_000,
+) -> DataFrame:
+    """The new keyed state after ``batch``: ``merge`` (rows to one row per
+    key) runs over the batch and only those stored rows whose key the batch
+    touches; every other stored row passes through without a shuffle, so
+    ``stored`` must already hold one row per key, as a merged state does.
+
+    A micro-batch usually touches a small share of a large state, so the
+    batch's keys are broadcast to filter the stored rows map-side, but only
+    after counting at most ``max_broadcast_keys + 1`` of them; a larger batch
+    merges the whole state in one grouped aggregation instead. Keys match
+    NULL-safely, as in a grouped merge.
+    """
+    keys = batch.select(*key)
+    if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
+        return merge(stored.unionByName(batch))
+    small = F.broadcast(keys.select(*[F.col(k).alias(f"_k_{k}") for k in key]))
+    cond = None
+    for k in key:
+        term = stored[k].eqNullSafe(small[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    untouched = stored.join(small, cond, "left_anti")
+    touched = stored.join(small, cond, "left_semi")
+    return untouched.unionByName(merge(touched.unionByName(batch)))
+
+
 def constrained_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Tag each row with ``reason``: the name of the first broken rule, or NULL.
 

@@ -1,7 +1,9 @@
 """Streaming upserts into keyed tables, merged once per micro-batch.
 
 Each micro-batch is reduced to one row per key and merged into the stored
-table with a grouped aggregation over (stored state, batch). The stored
+table with a grouped aggregation over the batch and the stored rows of the
+keys it touches (``loads.merge_touched``); stored rows of other keys are
+copied into the new version without a shuffle. The stored
 state keeps, next to each value, the arrival-order position it came from
 (source_file, ts, sessionId, itemInSession), and the merge picks values by
 that position rather than by when a file happened to arrive. So:
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.loads import publish_version, read_current
+from starloom.operators.loads import merge_touched, publish_version, read_current
 from starloom.plans import music, sessions
 from starloom.session import ensure_utc
 from starloom.sources import schemas as S
@@ -100,8 +102,8 @@ def merge_user_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
     """Merge micro-batch ``batch_id`` of log events into the user state under ``base``."""
     incoming = _merge_users(user_batch_rows(batch))
     previous = _previous(spark, base, batch_id, USER_STATE)
-    rows = incoming if previous is None else previous.unionByName(incoming)
-    publish_version(_merge_users(rows), base, batch_id)
+    state = incoming if previous is None else merge_touched(previous, incoming, ["user_id"], _merge_users)
+    publish_version(state, base, batch_id)
 
 
 def streaming_user_levels(
@@ -185,8 +187,12 @@ def merge_session_batch(spark: SparkSession, batch: DataFrame, base: str, batch_
     """Merge micro-batch ``batch_id`` of export rows into the lookup state under ``base``."""
     incoming = _merge_sessions(session_batch_rows(batch))
     previous = _previous(spark, base, batch_id, SESSION_STATE)
-    rows = incoming if previous is None else previous.unionByName(incoming)
-    publish_version(_merge_sessions(rows), base, batch_id)
+    state = (
+        incoming
+        if previous is None
+        else merge_touched(previous, incoming, ["sessionId", "itemInSession"], _merge_sessions)
+    )
+    publish_version(state, base, batch_id)
 
 
 def event_csv_stream(spark: SparkSession, csv_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
