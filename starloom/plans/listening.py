@@ -9,10 +9,10 @@ memory; exact distinct counts are used where a report promises exactness.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.timeparts import epoch_ms_date
+from starloom.functions.timeparts import epoch_ms_date, epoch_ms_timestamp
 from starloom.operators.sequences import value_changes
 from starloom.plans.music import LOG_ORDER, SONGPLAYS_HASHED_SQL, USER_ID_SQL, plays, user_plays
 
@@ -146,6 +146,30 @@ def level_change_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def weekly_listeners(log: DataFrame) -> DataFrame:
+    """Per UTC week (Monday start): listeners with at least one play, and how
+    many of them played for the first time in the whole log that week.
+
+    Plays are first reduced to distinct (listener, week) pairs, partially on
+    the map side, so a listener's first week is a window over at most one row
+    per week however many plays the listener has.
+    """
+    pairs = (
+        user_plays(log)
+        .select("user_id", F.to_date(F.date_trunc("week", epoch_ms_timestamp("ts"))).alias("week_start"))
+        .distinct()
+    )
+    first = F.min("week_start").over(Window.partitionBy("user_id"))
+    return (
+        pairs.withColumn("_first_week", first)
+        .groupBy("week_start")
+        .agg(
+            F.count(F.lit(1)).alias("listeners"),
+            F.count_if(F.col("week_start") == F.col("_first_week")).alias("new_listeners"),
+        )
+    )
+
+
 # A logged length counts as a rounded catalog duration when it is within
 # half a hundredth of a second of it.
 ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
@@ -283,3 +307,14 @@ SELECT user_id, count(*) AS plays,
   max(level) FILTER (WHERE rl = 1) AS latest_level
 FROM s GROUP BY user_id
 """
+
+WEEKLY_LISTENERS_SQL = f"""
+WITH uw AS (
+  SELECT DISTINCT {USER_ID_SQL} AS user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week_start
+  FROM listen_log WHERE page = 'NextSong'
+), f AS (
+  SELECT user_id, min(week_start) AS first_week FROM uw WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT uw.week_start, count(*) AS listeners, count(*) FILTER (WHERE uw.week_start = f.first_week) AS new_listeners
+FROM uw JOIN f ON uw.user_id = f.user_id GROUP BY uw.week_start
+"""

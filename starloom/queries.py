@@ -228,6 +228,10 @@ def level_change_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.level_change_counts(_raw(spark, source_dir).listen_log)
 
 
+def weekly_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.weekly_listeners(_raw(spark, source_dir).listen_log)
+
+
 def unmatched_play_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.unmatched_play_reasons(*_log_and_catalog(spark, source_dir))
 
