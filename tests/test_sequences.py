@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import types as T
 
 from starloom import queries as Q
@@ -93,3 +95,31 @@ def test_plan_shuffles_rows_once_by_range(spark, small_dir):
     assert "MapInPandas" in plan
     assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
     assert "EqualTo(page,NextSong)" in plan
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.tuples(
+            st.integers(1, 3),
+            st.integers(0, 6),
+            st.integers(0, 1),
+            st.sampled_from(["free", "paid", None]),
+        ),
+        min_size=1,
+        max_size=40,
+    )
+)
+def test_random_sequences_match_brute_force(spark, drawn):
+    # Rows sharing (user, ts, item) are copies, as the log promises.
+    level_of = {}
+    rows = []
+    for user, ts, item, level in drawn:
+        rows.append((user, ts, item, level_of.setdefault((user, ts, item), level)))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = run(spark, rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == brute_force(rows)
