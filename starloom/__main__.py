@@ -3,7 +3,11 @@
     spark-submit --py-files starloom.zip -m starloom lake --songs s3a://b/song_data \
         --logs s3a://b/log_data --out s3a://b/star
 
-Each job prints its result table (row counts or check results).
+Each job prints its result table (row counts or check results). The
+``report`` command writes one listening report over the log as Parquet:
+
+    spark-submit -m starloom report level-changes --logs s3a://b/log_data \
+        --out s3a://b/reports/level_changes
 """
 
 from __future__ import annotations
@@ -14,13 +18,27 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from starloom import sinks
 from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
-from starloom.plans import batches
-from starloom.sources import read_song_records
+from starloom.plans import batches, listening
+from starloom.session import ensure_utc
+from starloom.sources import read_log_events, read_song_records
 from starloom.streaming import plays, upserts
 
+# Reports over the activity log alone, by command-line name.
+LOG_REPORTS = {
+    "level-changes": listening.level_change_counts,
+    "weekly-listeners": listening.weekly_listeners,
+    "session-activity": listening.session_activity,
+    "late-log-rows": listening.late_log_rows,
+    "log-file-counts": listening.log_file_counts,
+    "daily-listeners": listening.approx_daily_listeners,
+    "song-listeners": listening.approx_song_listeners,
+    "top-played": listening.top_played_songs,
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="starloom", description="Dimensional ETL jobs on Spark")
@@ -74,9 +92,28 @@ def _parser() -> argparse.ArgumentParser:
     us.add_argument("--out", required=True)
     us.add_argument("--checkpoint", help="defaults to <out>/_checkpoint, so reruns resume")
     us.add_argument("--format", default="json", choices=["json", "parquet"])
+    rep = sub.add_parser("report", help="write one listening report as Parquet")
+    rep.add_argument("name", choices=[*LOG_REPORTS, "unmatched-plays"])
+    rep.add_argument("--logs", required=True)
+    rep.add_argument("--songs", help="song records; needed by unmatched-plays")
+    rep.add_argument("--out", required=True, help="output folder, replaced")
+    rep.add_argument("--format", default="json", choices=["json", "parquet"])
     return p
 
 
+def _report(spark: SparkSession, args: argparse.Namespace):
+    ensure_utc(spark)
+    log = read_log_events(spark, args.logs, args.format)
+    if args.name == "unmatched-plays":
+        if not args.songs:
+            raise SystemExit("unmatched-plays needs --songs")
+        report = listening.unmatched_play_reasons(log, read_song_records(spark, args.songs, args.format))
+    else:
+        report = LOG_REPORTS[args.name](log)
+    sinks.parquet_overwrite(report, args.out)
+    return spark.read.parquet(args.out)
+
+
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     spark = SparkSession.builder.appName(f"starloom-{args.job}").getOrCreate()
@@ -104,6 +141,8 @@ def main(argv: list[str] | None = None) -> int:
         catalog = read_song_records(spark, args.songs, args.format)
         plays.incremental_play_load(spark, args.logs, catalog, args.out, ckpt, args.format)
         result = spark.read.parquet(args.out).groupBy().count()
+    elif job == "report":
+        result = _report(spark, args)
     else:
         ckpt = args.checkpoint or f"{args.out}/_checkpoint"
         result = upserts.streaming_user_levels(spark, args.logs, args.out, ckpt, args.format)

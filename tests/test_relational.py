@@ -131,6 +131,13 @@ def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
     assert code == 0 and "songplays" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("name", ["level-changes", "weekly-listeners"])
+def test_command_line_writes_a_report(spark, small_dir, scratch, name):
+    out = tempfile.mkdtemp(prefix="report-", dir=scratch) + "/report"
+    code = main(["report", name, "--logs", f"{small_dir}/listen_log.parquet", "--out", out, "--format", "parquet"])
+    assert code == 0 and spark.read.parquet(out).count() > 0
+
+
 def test_scale_settings_grow_with_input():
     small = int(scale_settings(10 * 2**20, 8)["spark.sql.shuffle.partitions"])
     large = int(scale_settings(100 * 2**40, 8000)["spark.sql.shuffle.partitions"])
