@@ -108,6 +108,7 @@ def merge_touched(
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     max_broadcast_keys: int = 2_000_000,
+    min_stored_rows: int = 1_000_000,
 ) -> DataFrame:
     """The new keyed state after ``batch``: ``merge`` (rows to one row per
     key) runs over the batch and only those stored rows whose key the batch
@@ -117,9 +118,13 @@ def merge_touched(
     A micro-batch usually touches a small share of a large state, so the
     batch's keys are broadcast to filter the stored rows map-side, but only
     after counting at most ``max_broadcast_keys + 1`` of them; a larger batch
-    merges the whole state in one grouped aggregation instead. Keys match
-    NULL-safely, as in a grouped merge.
+    merges the whole state in one grouped aggregation instead. A stored state
+    under ``min_stored_rows`` (counted up to that bound) is merged whole too:
+    shuffling it costs less than the extra passes. Keys match NULL-safely, as
+    in a grouped merge.
     """
+    if stored.limit(min_stored_rows).count() < min_stored_rows:
+        return merge(stored.unionByName(batch))
     keys = batch.select(*key)
     if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
         return merge(stored.unionByName(batch))

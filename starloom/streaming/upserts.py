@@ -20,6 +20,7 @@ that position rather than by when a file happened to arrive. So:
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,8 +103,16 @@ def merge_user_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id:
     """Merge micro-batch ``batch_id`` of log events into the user state under ``base``."""
     incoming = _merge_users(user_batch_rows(batch))
     previous = _previous(spark, base, batch_id, USER_STATE)
-    state = incoming if previous is None else merge_touched(previous, incoming, ["user_id"], _merge_users)
-    publish_version(state, base, batch_id)
+    if previous is None:
+        publish_version(incoming, base, batch_id)
+        return
+    # The reduced batch is used three times (key count, broadcast keys,
+    # merge); keep it rather than rescanning the batch's files.
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_version(merge_touched(previous, incoming, ["user_id"], _merge_users), base, batch_id)
+    finally:
+        incoming.unpersist()
 
 
 def streaming_user_levels(
@@ -187,12 +196,16 @@ def merge_session_batch(spark: SparkSession, batch: DataFrame, base: str, batch_
     """Merge micro-batch ``batch_id`` of export rows into the lookup state under ``base``."""
     incoming = _merge_sessions(session_batch_rows(batch))
     previous = _previous(spark, base, batch_id, SESSION_STATE)
-    state = (
-        incoming
-        if previous is None
-        else merge_touched(previous, incoming, ["sessionId", "itemInSession"], _merge_sessions)
-    )
-    publish_version(state, base, batch_id)
+    if previous is None:
+        publish_version(incoming, base, batch_id)
+        return
+    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        publish_version(
+            merge_touched(previous, incoming, ["sessionId", "itemInSession"], _merge_sessions), base, batch_id
+        )
+    finally:
+        incoming.unpersist()
 
 
 def event_csv_stream(spark: SparkSession, csv_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:

@@ -198,8 +198,8 @@ def _latest(rows):
     return rows.groupBy("k1", "k2").agg(F.max_by("v", "at").alias("v"), F.max("at").alias("at"))
 
 
-@pytest.mark.parametrize("max_keys", [0, 100])
-def test_merge_touched_equals_a_full_merge(spark, max_keys):
+@pytest.mark.parametrize("max_keys, min_rows", [(0, 0), (100, 0), (100, 1000)])
+def test_merge_touched_equals_a_full_merge(spark, max_keys, min_rows):
     schema = "k1 int, k2 string, v string, at int"
     stored = spark.createDataFrame(
         [(1, "a", "s1", 1), (2, "a", "s2", 1), (None, "a", "s3", 1), (3, None, "s4", 1), (4, "b", "s5", 1)], schema
@@ -207,7 +207,9 @@ def test_merge_touched_equals_a_full_merge(spark, max_keys):
     batch = spark.createDataFrame(
         [(1, "a", "b1", 2), (None, "a", "b2", 2), (3, None, "b3", 2), (9, "z", "b4", 2)], schema
     )
-    got = loads.merge_touched(stored, batch, ["k1", "k2"], _latest, max_broadcast_keys=max_keys)
+    got = loads.merge_touched(
+        stored, batch, ["k1", "k2"], _latest, max_broadcast_keys=max_keys, min_stored_rows=min_rows
+    )
     want = _latest(stored.unionByName(batch))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() == 6
