@@ -31,6 +31,7 @@ from starloom.streaming import plays, upserts
 LOG_REPORTS = {
     "level-changes": listening.level_change_counts,
     "weekly-listeners": listening.weekly_listeners,
+    "cohort-retention": listening.listener_cohort_retention,
     "session-activity": listening.session_activity,
     "late-log-rows": listening.late_log_rows,
     "log-file-counts": listening.log_file_counts,

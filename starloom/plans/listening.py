@@ -146,6 +146,17 @@ def level_change_counts(log: DataFrame) -> DataFrame:
     )
 
 
+def _listener_weeks(log: DataFrame) -> DataFrame:
+    """Distinct (user_id, week_start) pairs of plays, with the user's first
+    week as ``_first_week``."""
+    pairs = (
+        user_plays(log)
+        .select("user_id", F.to_date(F.date_trunc("week", epoch_ms_timestamp("ts"))).alias("week_start"))
+        .distinct()
+    )
+    return pairs.withColumn("_first_week", F.min("week_start").over(Window.partitionBy("user_id")))
+
+
 def weekly_listeners(log: DataFrame) -> DataFrame:
     """Per UTC week (Monday start): listeners with at least one play, and how
     many of them played for the first time in the whole log that week.
@@ -154,14 +165,8 @@ def weekly_listeners(log: DataFrame) -> DataFrame:
     the map side, so a listener's first week is a window over at most one row
     per week however many plays the listener has.
     """
-    pairs = (
-        user_plays(log)
-        .select("user_id", F.to_date(F.date_trunc("week", epoch_ms_timestamp("ts"))).alias("week_start"))
-        .distinct()
-    )
-    first = F.min("week_start").over(Window.partitionBy("user_id"))
     return (
-        pairs.withColumn("_first_week", first)
+        _listener_weeks(log)
         .groupBy("week_start")
         .agg(
             F.count(F.lit(1)).alias("listeners"),
@@ -170,6 +175,27 @@ def weekly_listeners(log: DataFrame) -> DataFrame:
     )
 
 
+def listener_cohort_retention(log: DataFrame) -> DataFrame:
+    """Per cohort (listeners whose first play fell in ``cohort_week``) and
+    each week from then on with any of them playing: how many of the cohort
+    played that week, the weeks since the cohort week, and the cohort size.
+
+    Built on the same distinct (listener, week) pairs as ``weekly_listeners``;
+    the cohort-size window runs over one row per (cohort, week).
+    """
+    per_week = _listener_weeks(log).groupBy(F.col("_first_week").alias("cohort_week"), "week_start").agg(
+        F.count(F.lit(1)).alias("listeners")
+    )
+    size = F.max(F.when(F.col("week_start") == F.col("cohort_week"), F.col("listeners")))
+    return per_week.select(
+        "cohort_week",
+        "week_start",
+        (F.datediff("week_start", "cohort_week") / F.lit(7)).cast("int").alias("weeks_since"),
+        "listeners",
+        size.over(Window.partitionBy("cohort_week")).alias("cohort_size"),
+    )
+
+
 # A logged length counts as a rounded catalog duration when it is within
 # half a hundredth of a second of it.
 ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
@@ -318,3 +344,18 @@ WITH uw AS (
 SELECT uw.week_start, count(*) AS listeners, count(*) FILTER (WHERE uw.week_start = f.first_week) AS new_listeners
 FROM uw JOIN f ON uw.user_id = f.user_id GROUP BY uw.week_start
 """
+
+LISTENER_COHORT_RETENTION_SQL = f"""
+WITH uw AS (
+  SELECT DISTINCT {USER_ID_SQL} AS user_id, CAST(date_trunc('week', epoch_ms(ts)) AS DATE) AS week_start
+  FROM listen_log WHERE page = 'NextSong'
+), f AS (
+  SELECT user_id, min(week_start) AS first_week FROM uw WHERE user_id IS NOT NULL GROUP BY user_id
+), c AS (
+  SELECT f.first_week AS cohort_week, uw.week_start, count(*) AS listeners
+  FROM uw JOIN f ON uw.user_id = f.user_id GROUP BY 1, 2
+)
+SELECT cohort_week, week_start, CAST(date_diff('day', cohort_week, week_start) // 7 AS INTEGER) AS weeks_since,
+       listeners, max(CASE WHEN week_start = cohort_week THEN listeners END) OVER (PARTITION BY cohort_week) AS cohort_size
+FROM c
+"""

@@ -232,6 +232,10 @@ def weekly_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.weekly_listeners(_raw(spark, source_dir).listen_log)
 
 
+def listener_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return listening.listener_cohort_retention(_raw(spark, source_dir).listen_log)
+
+
 def unmatched_play_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.unmatched_play_reasons(*_log_and_catalog(spark, source_dir))
 

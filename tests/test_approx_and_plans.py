@@ -106,6 +106,7 @@ PLAN_CHECKED = [
     "songplays_lake", "songplays_warehouse", "songplays_hashed", "songplays_upsert", "matched_songplays",
     "fact_key_repeats", "song_lookup", "log_file_counts", "top_played_songs", "approx_song_listeners",
     "approx_daily_listeners", "plays_by_hour_and_level", "late_log_rows", "session_activity", "weekly_listeners",
+    "listener_cohort_retention",
     "songplays_star_view", "unmatched_play_reasons", "song_by_session", "song_user_by_session", "user_by_song",
     "users_two_batch_upsert", "append_dedup_users", "songplays_serial_two_batches", "source_key_profile",
     "arrival_column_profile",

@@ -52,6 +52,7 @@ CASES = {
     "session_activity": (Q.session_activity, listening.SESSION_ACTIVITY_SQL),
     "level_change_counts": (Q.level_change_counts, listening.LEVEL_CHANGE_COUNTS_SQL),
     "weekly_listeners": (Q.weekly_listeners, listening.WEEKLY_LISTENERS_SQL),
+    "listener_cohort_retention": (Q.listener_cohort_retention, listening.LISTENER_COHORT_RETENTION_SQL),
     "event_extract": (Q.event_extract, sessions.EVENT_EXTRACT_SQL),
     "song_by_session": (Q.song_by_session, sessions.SONG_BY_SESSION_SQL),
     "song_user_by_session": (Q.song_user_by_session, sessions.SONG_USER_BY_SESSION_SQL),
