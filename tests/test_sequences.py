@@ -123,3 +123,14 @@ def test_random_sequences_match_brute_force(spark, drawn):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
     assert got == brute_force(rows)
+
+
+def test_null_keys_and_null_identity_values(spark):
+    rows = [(1, 1, None, "free"), (1, 2, 3, "paid"), (1, 3, None, "paid"), (None, 1, 1, "free"), (None, 2, 2, "paid")]
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2")
+    try:
+        got = run(spark, rows)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == {1: (3, 1, 1, 0, "free", "paid"), None: (2, 1, 1, 0, "free", "paid")}
