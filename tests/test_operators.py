@@ -18,6 +18,7 @@ from starloom.functions.timeparts import (
 from starloom.functions.values import int_or_null, split_token, text_to_bigint, whole_number
 from starloom.operators import loads, quality
 from starloom.operators.dedup import first_by_key, last_by_key
+from tests.helpers import plan_text
 
 
 def test_sas_dates_drop_the_fraction_toward_zero(spark):
@@ -213,3 +214,12 @@ def test_merge_touched_equals_a_full_merge(spark, max_keys, min_rows):
     want = _latest(stored.unionByName(batch))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert got.count() == 6
+
+
+def test_merge_touched_filters_untouched_rows_map_side(spark):
+    stored = spark.range(5000).selectExpr("cast(id as int) as k1", "'a' as k2", "'s' as v", "1 as at")
+    batch = spark.createDataFrame([(7, "a", "b", 2)], "k1 int, k2 string, v string, at int")
+    got = loads.merge_touched(stored, batch, ["k1", "k2"], _latest, min_stored_rows=0)
+    plan = plan_text(got)
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
+    assert got.count() == 5000 and got.where("k1 = 7").first().v == "b"
