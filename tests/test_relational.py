@@ -138,6 +138,16 @@ def test_command_line_writes_a_report(spark, small_dir, scratch, name):
     assert code == 0 and spark.read.parquet(out).count() > 0
 
 
+def test_command_line_report_over_log_and_songs(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="report-", dir=scratch) + "/report"
+    log = f"{small_dir}/listen_log.parquet"
+    with pytest.raises(SystemExit):
+        main(["report", "unmatched-plays", "--logs", log, "--out", out, "--format", "parquet"])
+    code = main(["report", "unmatched-plays", "--logs", log, "--songs", f"{small_dir}/song_catalog.parquet",
+                 "--out", out, "--format", "parquet"])
+    assert code == 0 and set(spark.read.parquet(out).columns) == {"reason", "plays"}
+
+
 def test_scale_settings_grow_with_input():
     small = int(scale_settings(10 * 2**20, 8)["spark.sql.shuffle.partitions"])
     large = int(scale_settings(100 * 2**40, 8000)["spark.sql.shuffle.partitions"])
