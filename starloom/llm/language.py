@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 
 #: What texts without letters get instead of a language.
 UNDETERMINED = "und"
-# Multiplier of the running hash that names n-grams over three characters or less by one integer.
+# Multiplier of the running hash that names an n-gram by one integer.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+# N-grams of a language that a task holds before it counts them, 8 bytes each.
+COUNTED_AT_ONCE = 3_000_000
 
 
 @functools.cache
@@ -66,17 +68,24 @@ def language_profiles(labelled: DataFrame, size: int = 300, longest: int = 3) ->
     lang are left out. Ties are ranked by n-gram, so reruns agree.
     """
 
+    def summed(lang: str, found: list[np.ndarray]) -> pa.RecordBatch:
+        grams, counts = _counted(np.concatenate(found))
+        langs = pa.array([lang] * len(grams), pa.string())
+        return pa.RecordBatch.from_arrays([langs, pa.array(grams.view(np.int64)), pa.array(counts)], ["lang", "gram", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: dict[str, list[np.ndarray]] = {}
+        held: dict[str, int] = {}
         for batch in batches:
-            by_lang: dict[str, list[np.ndarray]] = {}
             for text, lang in zip(batch.column(0), batch.column(1).to_pylist()):
-                by_lang.setdefault(lang, []).append(text_ngrams(text.as_py(), longest))
-            for lang, found in by_lang.items():
-                grams, counts = _counted(np.concatenate(found))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(grams), pa.string()), pa.array(grams.view(np.int64)), pa.array(counts)],
-                    ["lang", "gram", "n"],
-                )
+                grams = text_ngrams(text.as_py(), longest)
+                waiting.setdefault(lang, []).append(grams)
+                held[lang] = held.get(lang, 0) + len(grams)
+                if held[lang] > COUNTED_AT_ONCE:
+                    yield summed(lang, waiting.pop(lang))
+                    held[lang] = 0
+        for lang, found in waiting.items():
+            yield summed(lang, found)
 
     counts = (
         labelled.where(F.col("text").isNotNull() & F.col("lang").isNotNull())

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, mixing, packing
+from starloom.llm import language, mixing, packing, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,8 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents").select("doc_id", "source", "text")
     mixed = mixing.mix_sources(docs, turn_weight(), share=1.5, max_epochs=2.0)
     return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's fingerprint and the group of near copies it belongs to."""
+    return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle=4, radius=4)
