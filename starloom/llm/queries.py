@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, mixing, packing, simhash
+from starloom.llm import language, mixing, neighbours, packing, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -54,3 +54,15 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's fingerprint and the group of near copies it belongs to."""
     return simhash.near_duplicates(_table(spark, source_dir, "documents"), shingle=4, radius=4)
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's measures and whether the quality rules keep it."""
+    judged = quality.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text"))
+    return judged.drop("text")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
