@@ -6,12 +6,14 @@ the same pass as the scan, without user functions or a shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.expressions import let
+
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -41,11 +43,6 @@ RULES = (
 )
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     """Words inside windows of ``WINDOW`` words that occur at least twice in the text."""
     hashes = F.transform(words, lambda w: F.xxhash64(w))
@@ -73,9 +70,9 @@ def _repeated_words(words: Column) -> Column:
 
     def count(w: Column) -> Column:
         alone = F.size(F.array_distinct(F.transform(w, lambda x: x["h"]))) == F.size(w)
-        return F.when(alone, F.lit(0)).otherwise(covered(_let(F.sort_array(w), twice)))
+        return F.when(alone, F.lit(0)).otherwise(covered(let(F.sort_array(w), twice)))
 
-    return _let(_let(hashes, windows), count)
+    return let(let(hashes, windows), count)
 
 
 def text_measures(text: Column) -> Column:
@@ -94,9 +91,9 @@ def text_measures(text: Column) -> Column:
         stop = F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))
         return [F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"), F.size(stop).alias("n_stop_words")]
 
-    by_word = _let(words, lambda w: F.struct(*counts(w)))
-    by_line = _let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
-    return _let(
+    by_word = let(words, lambda w: F.struct(*counts(w)))
+    by_line = let(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct")))
+    return let(
         F.struct(by_word.alias("w"), by_line.alias("x")),
         lambda m: F.struct(
             m["w"]["n_words"].cast("long").alias("n_words"),

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import language, mixing, neighbours, packing, quality, simhash
+from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -66,3 +67,33 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest vectors of every fiftieth one."""
     vectors = _table(spark, source_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where secrets stand in every document, and how many of them look live.
+
+    The checksum covers the assignments, access keys and hexadecimal strings.
+    """
+    found = credentials.scan_secrets(_table(spark, source_dir, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(keep: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("spans", keep)).cast("long")
+
+    return found.select(
+        "doc_id",
+        number(lambda s: s["kind"] == "assign").alias("n_assign"),
+        number(lambda s: s["kind"] == "access").alias("n_access"),
+        number(lambda s: s["kind"] == "hex").alias("n_hex"),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+        number(lambda s: s["live"]).alias("n_live"),
+    )
+
+
+def private_documents(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
+    """All documents with personal identifiers replaced by pseudonyms."""
+    return privacy.pseudonymize(_table(spark, source_dir, "documents"), key)
