@@ -15,6 +15,7 @@ are powers of two, which need no padding either.
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Distinct words whose ids a Python worker remembers (about 200 bytes each).
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 # Tokens per record batch handed back to Spark.
 BATCH_TOKENS = 2_000_000
 
@@ -34,32 +35,44 @@ class WordIds(dict):
     """Token ids of a white-space delimited word, as little-endian 32-bit bytes.
 
     Byte-pair tokenizers that drop white space encode each word on its own,
-    so a text's ids are those of its words in a row. Case and closing
-    punctuation are split off first, which makes most words repeats.
+    so a text's ids are those of its words in a row. Closing punctuation is
+    split off first, which makes most words repeats. If the vocabulary keeps
+    runs of lower-case letters whole, such a word goes to its merge rules
+    directly, without the tokenizer's normalization and splitting.
     """
 
     CLOSING = b".,;:!?#*$%&|"
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.merges = self.tokenizer.model
+        self.byte_letters = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        probes = ("the", "words", "Élan", "straße", "año", "Слово", "internationalisation")
+        self.whole_letters = all(self.letter_ids(w.lower()) == self.full_ids(w) for w in probes)
 
-    def encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.asarray(ids, dtype="<u4").tobytes()
+    def full_ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def letter_ids(self, letters: str) -> list[int]:
+        if not letters.isascii():
+            letters = self.byte_letters.pre_tokenize_str(letters)[0][0]
+        return [t.id for t in self.merges.tokenize(letters)]
 
     def __missing__(self, word: bytes) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        core = word.rstrip(self.CLOSING)
-        if core and core != word and core[-1:].isalnum():
+        text, core = word.decode(), word.rstrip(self.CLOSING)
+        if core and core != word and core.decode()[-1].isalnum():
             ids = self[core] + self[word[len(core) :]]
-        elif word.isalpha() and not word.islower():
-            ids = self[word.lower()]
         else:
-            ids = self.encode(word.decode())
+            letters = text.lower()
+            # A capital sigma has two lower-case forms, between which tokenizers differ.
+            plain = letters.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)
+            found = self.letter_ids(letters) if plain and self.whole_letters else self.full_ids(text)
+            ids = np.asarray(found, dtype="<u4").tobytes()
         self[word] = ids
         return ids
 
