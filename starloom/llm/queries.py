@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, simhash
+from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, scoring, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -97,3 +97,8 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
 def private_documents(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
     """All documents with personal identifiers replaced by pseudonyms."""
     return privacy.pseudonymize(_table(spark, source_dir, "documents"), key)
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How well a network trained on all documents predicts each of them."""
+    return scoring.score_documents(_table(spark, source_dir, "documents"))
