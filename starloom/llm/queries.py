@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, scoring, simhash
+from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, repeats, scoring, simhash
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -102,3 +102,9 @@ def private_documents(spark: SparkSession, source_dir: str, key: str = "document
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
     """How well a network trained on all documents predicts each of them."""
     return scoring.score_documents(_table(spark, source_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a checksum of the rest."""
+    cut = repeats.remove_repeats(_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
