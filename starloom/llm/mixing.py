@@ -148,9 +148,8 @@ def repeat_documents(mixed: DataFrame) -> DataFrame:
     is taken go; the columns that ``mix_sources`` added go too.
     """
     columns = [c for c in mixed.columns if c not in _ADDED]
-    first_words = F.regexp_substr(
-        "text", F.concat(F.lit(r"\A(?:[\x20\x09-\x0D]*+" + WORD + "){"), F.col("_words"), F.lit("}"))
-    )
+    words = F.regexp_extract_all("text", F.lit(r"[\x20\x09-\x0D]*+" + WORD), F.lit(0))
+    first_words = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
     rows = (
         mixed.where("taken > 0")
         .withColumn("_copy", F.explode(F.sequence(F.lit(0), F.floor((F.col("taken") - 1) / F.col("size")))))
