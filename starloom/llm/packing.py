@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 # Distinct words whose ids a Python worker remembers (about 200 bytes each).
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 700_000
 # Tokens per record batch handed back to Spark.
 BATCH_TOKENS = 2_000_000
 

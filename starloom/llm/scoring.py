@@ -168,15 +168,16 @@ def fit_network(docs: DataFrame, characters: list[int], rounds: int = 3, share:
     return weights
 
 
-def score_documents(docs: DataFrame, seed: int = 0) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 3, share: int = 64, seed: int = 0) -> DataFrame:
     """doc_id, n_chars, log_likelihood (the sum) and mean_log_likelihood of every document.
 
-    The network is trained on ``docs`` itself. Null and empty texts have 0
+    The network is trained on ``docs`` itself, in ``rounds`` over one in
+    ``share`` characters. Null and empty texts have 0
     characters, sum 0 and a null mean; repeated rows score alike; other
     columns are ignored; an empty table gives no rows.
     """
     characters = common_characters(docs)
-    weights = fit_network(docs, characters, seed=seed)
+    weights = fit_network(docs, characters, rounds, share, seed=seed)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
