@@ -269,11 +269,13 @@ def scheduled_star_refresh(
     values = [("songplays", stored_fact.count())]
     for name, df in dims.items():
         base = f"{out}/{name}"
-        previous = loads.read_current(spark, base, df.schema) if append_mode else None
-        if previous is not None:
+        if append_mode:
+            previous = loads.read_current(spark, base, df.schema)
+            if previous is None:  # the first run appends to an empty table
+                previous = spark.createDataFrame([], df.schema)
             state = loads.append_dedup(previous, df, HASHED_KEYS[name])
         else:
-            state = loads.truncate_insert(previous, df)
+            state = loads.truncate_insert(None, df)
         path = loads.publish_version(state, base)
         spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
         spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")

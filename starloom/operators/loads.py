@@ -176,10 +176,16 @@ def publish_version(df: DataFrame, base: str, version: int | str | None = None)
 
 
 def current_version(spark: SparkSession, base: str) -> str | None:
-    """The folder of the current state under ``base``, or None if there is none."""
+    """The folder of the current state under ``base``, or None if there is none.
+
+    Any other failure to read it is raised, so that an unreadable state is
+    never taken for an empty one.
+    """
     try:
         row = spark.read.text(f"{base}/{POINTER}").first()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return row[0] if row else None
 

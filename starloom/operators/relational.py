@@ -76,13 +76,3 @@ def code_label_lookup(
         if missing:
             raise UnknownCodes(f"no label for code {missing[0][0]!r}")
     return df.join(small, code_col, "left")
-
-
-def replicated_dim_join(
-    fact: DataFrame, dim: DataFrame, key: Sequence[str], max_rows: int = 1_000_000, how: str = "inner"
-) -> DataFrame:
-    """Join a fact to a dimension without moving the fact when the dimension
-    is small: the dimension is broadcast only after counting at most
-    ``max_rows + 1`` of its rows; a larger one is joined by shuffle."""
-    bounded = dim.limit(max_rows + 1).count() <= max_rows
-    return fact.join(F.broadcast(dim) if bounded else dim, list(key), how)

@@ -106,7 +106,9 @@ def stage_log_file(spark: SparkSession, log_root: str, run_date: _dt.date, stagi
     try:
         staged = read_log_events(spark, f"{log_root.rstrip('/')}/{render_log_path(run_date)}", fmt)
         staged.write.mode("overwrite").parquet(staging_path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         spark.createDataFrame([], with_source_file(LOG_EVENT)).write.mode("overwrite").parquet(staging_path)
     return spark.read.schema(with_source_file(LOG_EVENT)).parquet(staging_path)
 

@@ -38,7 +38,6 @@ from starloom.functions.keys import hash_key, serial_key, unique_key
 from starloom.functions.timeparts import calendar_parts, epoch_ms_date, epoch_ms_seconds, epoch_ms_timestamp
 from starloom.functions.values import int_or_null, whole_number
 from starloom.operators.dedup import any_by_key, first_by_key, first_last_by_key
-from starloom.operators.relational import replicated_dim_join
 
 LOG_ORDER = ["source_file", "ts", "sessionId", "itemInSession"]
 USER_COLS = ["user_id", "first_name", "last_name", "gender", "level"]
@@ -347,12 +346,11 @@ def song_lookup(catalog: DataFrame, title: str, artist_name: str, duration: floa
     return found.join(named, "artist_id").select("song_id", "artist_id")
 
 
-def songplays_star_view(star: dict[str, DataFrame], max_dim_rows: int = 1_000_000) -> DataFrame:
+def songplays_star_view(star: dict[str, DataFrame]) -> DataFrame:
     """The keyed fact with its dimensions' attributes, one row per fact row.
 
-    Users, songs and artists are joined as replicated dimensions when a
-    size check shows they are small; time (one row per play timestamp)
-    grows with the fact and is joined by shuffle.
+    Plain joins: adaptive execution broadcasts a dimension only below its
+    measured size in bytes and splits skewed partitions otherwise.
     """
     fact = star["songplays"].select(
         "songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id"
@@ -362,9 +360,9 @@ def songplays_star_view(star: dict[str, DataFrame], max_dim_rows: int = 1_000_00
     songs = star["songs"].select("song_id", "title")
     artists = star["artists"].select("artist_id", F.col("name").alias("artist_name"))
     view = fact.join(time, "start_time", "left")
-    view = replicated_dim_join(view, users, ["user_id"], max_dim_rows, "left")
-    view = replicated_dim_join(view, songs, ["song_id"], max_dim_rows, "left")
-    view = replicated_dim_join(view, artists, ["artist_id"], max_dim_rows, "left")
+    view = view.join(users, "user_id", "left")
+    view = view.join(songs, "song_id", "left")
+    view = view.join(artists, "artist_id", "left")
     return view.select(
         "songplay_id", "start_time", "hour", "weekday", "user_id", "first_name", "last_name", "level",
         "song_id", "title", "artist_id", "artist_name", "session_id",

@@ -29,6 +29,7 @@ PORT_SECTION_FIRST_LINE = 304
 PORT_SECTION_LAST_LINE = 962
 
 FACT_KEY_ORDER = ["depdate", "fltno"]
+FACT_TIE_BREAK = ["i94cit", "i94res", "i94port", "arrdate", "i94addr", "biryear", "gender", "visatype"]
 
 
 def port_city_labels(lines: DataFrame) -> DataFrame:
@@ -51,11 +52,11 @@ def port_city_labels(lines: DataFrame) -> DataFrame:
 
 def kept_arrivals(arrivals: DataFrame) -> DataFrame:
     """One record per cicid (NULL cicid dropped): smallest depdate, then
-    smallest fltno, NULLs last; the remaining columns break any further tie
-    so that every table built from this choice sees the same record."""
-    recs = arrivals.where(F.col("cicid").isNotNull())
-    order = [F.col(c).asc_nulls_last() for c in FACT_KEY_ORDER]
-    order += [F.col(c).asc_nulls_last() for c in recs.columns if c not in FACT_KEY_ORDER + ["cicid"]]
+    smallest fltno, NULLs last; the other columns that the fact and
+    ``dim_personal`` use break any further tie, so both see the same record
+    and only these columns are read."""
+    recs = arrivals.where(F.col("cicid").isNotNull()).select("cicid", *FACT_KEY_ORDER, *FACT_TIE_BREAK)
+    order = [F.col(c).asc_nulls_last() for c in FACT_KEY_ORDER + FACT_TIE_BREAK]
     return first_by_key(recs, ["cicid"], order)
 
 
@@ -243,8 +244,7 @@ SELECT city_code, arg_max(city_name, line_no) AS city_name FROM named GROUP BY c
 KEPT_ARRIVALS_SQL = """
 SELECT * EXCLUDE (_rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY cicid ORDER BY depdate ASC NULLS LAST, fltno ASC NULLS LAST,
-    i94yr, i94mon, i94cit, i94res, i94port, arrdate, i94mode, i94addr, i94bir, i94visa, count, dtadfile,
-    visapost, occup, entdepa, entdepd, entdepu, matflag, biryear, dtaddto, gender, insnum, airline, admnum, visatype) AS _rn
+    i94cit, i94res, i94port, arrdate, i94addr, biryear, gender, visatype) AS _rn
   FROM arrival_records WHERE cicid IS NOT NULL
 ) WHERE _rn = 1
 """

@@ -293,15 +293,18 @@ def user_by_song(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def song_at_session_item(spark: SparkSession, source_dir: str, session_id: int = 338, item: int = 4) -> DataFrame:
-    return sessions.song_at_session_item(song_by_session(spark, source_dir), session_id, item)
+    # The key filter moves below the deduplication, so only its rows are shuffled and nothing is stored.
+    return sessions.song_at_session_item(sessions.song_by_session(_extract(spark, source_dir)), session_id, item)
 
 
 def session_playlist(spark: SparkSession, source_dir: str, user_id: int = 10, session_id: int = 182) -> DataFrame:
-    return sessions.session_playlist(song_user_by_session(spark, source_dir), user_id, session_id)
+    return sessions.session_playlist(sessions.song_user_by_session(_extract(spark, source_dir)), user_id, session_id)
 
 
 def song_listeners(spark: SparkSession, source_dir: str, song: str | None = None) -> DataFrame:
-    return sessions.song_listeners(user_by_song(spark, source_dir), song)
+    # Without a song, the table is read twice: for the most heard song, then for its listeners.
+    table = user_by_song(spark, source_dir) if song is None else sessions.user_by_song(_extract(spark, source_dir))
+    return sessions.song_listeners(table, song)
 
 
 # Loads into stored tables

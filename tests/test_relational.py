@@ -10,12 +10,14 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from starloom import queries
 from starloom.__main__ import main
 from starloom.contracts import check_key_declared
 from starloom.jobs import music as music_jobs
 from starloom.operators import loads, relational
 from starloom.plans import batches, keyed
 from starloom.session import scale_settings
+from tests.helpers import plan_text
 
 
 def test_top_k_breaks_ties_and_puts_null_last(spark):
@@ -58,13 +60,6 @@ def test_code_lookup_lenient_and_strict(spark):
         relational.code_label_lookup(df, labels, "port", "city", strict=True)
 
 
-def test_replicated_join_checks_the_dimension_size(spark):
-    fact = spark.range(0, 100).select((F.col("id") % 3).alias("k"))
-    dim = spark.createDataFrame([(0, "a"), (1, "b"), (2, "c")], "k long, v string")
-    assert relational.replicated_dim_join(fact, dim, ["k"], max_rows=5).count() == 100
-    assert relational.replicated_dim_join(fact, dim, ["k"], max_rows=2).count() == 100
-
-
 def test_songs_contract_rules_in_order(spark):
     df = spark.createDataFrame(
         [(None, None, None, None), ("s", None, None, None), ("s", "t", None, None), ("s", "t" * 256, "é" * 257, 1.0), ("s", "t" * 256, "é" * 256, 1.0)],
@@ -124,6 +119,35 @@ def test_hourly_refresh_rerun_replaces_and_append_mode_keeps_keys(spark, small_d
     assert users.count() == users.select("user_id").distinct().count()
 
 
+def test_first_append_run_keeps_one_row_per_key(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
+    songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
+    music_jobs.scheduled_star_refresh(spark, songs, log, out, fmt="parquet", append_mode=True, namespace="music_first")
+    for name, key in music_jobs.HASHED_KEYS.items():
+        table = spark.table(f"music_first.{name}")
+        assert table.count() == table.select(*key).distinct().count() > 0
+
+
+def test_session_lookups_find_rows_and_filter_before_dedup(spark, mid_dir):
+    table = queries.song_user_by_session(spark, mid_dir)
+    some = table.orderBy("userId", "sessionId", "itemInSession").first()
+    found = queries.session_playlist(spark, mid_dir, some.userId, some.sessionId)
+    want = table.where((table.userId == some.userId) & (table.sessionId == some.sessionId))
+    assert found.count() == want.count() > 0
+    assert found.first().song == some.song
+    item = queries.song_by_session(spark, mid_dir).orderBy("sessionId", "itemInSession").first()
+    lookup = queries.song_at_session_item(spark, mid_dir, item.sessionId, item.itemInSession)
+    assert [r.song for r in lookup.collect()] == [item.song]
+    plan = plan_text(lookup)
+    assert plan.index("Filter") < plan.index("Window")  # children are listed first
+
+
+def test_arrival_tables_read_only_their_columns(spark, mid_dir):
+    plan = plan_text(queries.dim_personal(spark, mid_dir))
+    schema = next(line for line in plan.splitlines() if line.startswith("ReadSchema") and "cicid" in line)
+    assert schema.count(":") - 1 == 11
+
+
 def test_command_line_runs_a_job(spark, small_dir, scratch, capsys):
     out = tempfile.mkdtemp(prefix="cli-", dir=scratch)
     code = main(["lake", "--songs", f"{small_dir}/song_catalog.parquet", "--logs", f"{small_dir}/listen_log.parquet",
