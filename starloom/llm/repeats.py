@@ -4,10 +4,14 @@ A passage is a window of so many words. Comparing every window with every
 other is avoided in two steps. Each window is named by the least hash of the
 word runs inside it; neighbouring windows mostly share that run, so they form
 spans, and equal windows always lie in spans of the same run. Equal spans are
-settled as a whole, by the smallest document that holds them. Only where one
-run stands in different spans are windows compared one by one, again by the
-smallest document of each, so a passage that very many documents share is
-counted and never paired.
+settled as a whole, by the smallest document that holds them.
+
+Different spans of one run may still share windows. They go to the same shard,
+which builds an FM-index over its spans and streams each of them through it:
+a backward search tells which stretches an earlier document holds. A run with
+more different spans than a shard takes has its windows grouped by their hash
+instead, so a passage that very many documents share is counted and never
+paired, and no shard outgrows its task.
 """
 
 from __future__ import annotations
@@ -16,13 +20,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.passage_index import PassageIndex
 from starloom.session import work_dir
 
 WINDOW = 50
+# Spans in one index: some 70 words each, about 200 bytes a word while it is built.
+SHARD_SPANS = 16_384
 # Words a Python worker remembers the hash of.
 CACHED_WORDS = 500_000
 _BASE = 0x9E3779B97F4A7C15
@@ -53,6 +61,7 @@ class Runs:
         self.words = text.encode().split()
         n = len(self.words)
         hashes = np.fromiter(map(_HASHES.__getitem__, self.words), np.uint64, n)
+        self.hashes = hashes.astype(np.uint32)
         powers, self.back = _powers(_BASE, n), _powers(_INVERSE, n)
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers[:n], dtype=np.uint64)])
 
@@ -72,7 +81,20 @@ class Runs:
         return start, windows, runs[least[start]], self.hashed(start, windows + window - 1)
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def _repeated_in(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The stretches of a shard's spans that documents with a smaller doc_id hold."""
+    lengths = shard.column("length").to_numpy()
+    words = np.frombuffer(b"".join(shard.column("words").to_pylist()), np.uint32)
+    owners = pc.rank(shard.column("doc_id"), tiebreaker="dense").to_numpy().astype(np.int64)
+    span, start, length = PassageIndex(words, lengths, owners, window).repeated()
+    rows = shard.take(pa.array(span))
+    start = start + rows.column("start").to_numpy()
+    return pa.RecordBatch.from_arrays(
+        [rows.column("doc_id"), rows.column("text_id"), pa.array(start), pa.array(length)], ["doc_id", "text_id", "start", "length"]
+    )
+
+
+def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_spans: int = SHARD_SPANS) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text of every document.
 
     A word goes if it lies in a run of ``window`` words that also starts in a
@@ -83,8 +105,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     Null texts have no words; repeated rows count as one document, and come
     back as often; a document without a doc_id is neither earlier nor later
     than others and keeps everything; other columns are ignored; an empty
-    table gives no rows. Equality is by 64-bit hashes of runs, within equal
-    64-bit hashes of a part of them.
+    table gives no rows. Words are compared by 32-bit hashes, whole runs of
+    them by 64-bit hashes, each within equal 64-bit hashes of a part of the run.
     """
     spark = docs.sparkSession
     id_type = docs.schema["doc_id"].dataType.simpleString()
@@ -119,40 +141,72 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     mixed = first.groupBy("run").agg(F.count("*").alias("contents")).where("contents > 1")
     first = first.join(mixed, "run", "left").where("n > 1 or contents > 1")
     marked = spans.join(first, ["run", "content"]).select(
-        *row, "start", "windows", "run", (F.col("doc_id") > F.col("first_id")).alias("later"), F.col("contents").isNotNull().alias("open")
+        *row, "start", "windows", "run", (F.col("doc_id") > F.col("first_id")).alias("later"),
+        F.col("contents").isNotNull().alias("open"), F.coalesce(F.col("contents") > shard_spans, F.lit(False)).alias("wide"),
     )
     at = work_dir(spark, "marked-spans")
     marked.where("later or open").write.parquet(at)
     marked = spark.read.parquet(at)
 
-    # Windows of the first document of each content, where contents differ.
-    opened = marked.where("open and not later").groupBy(*row).agg(F.collect_list(F.struct("start", "windows", "run")).alias("spans"))
+    # The first document of each content, where contents differ: its words, or each window of a wide run.
+    opened = marked.where("open and not later").groupBy(*row).agg(F.collect_list(F.struct("start", "windows", "run", "wide")).alias("spans"))
+
+    def unfold(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+        return np.repeat(start - np.cumsum(size) + size, size) + np.arange(size.sum())
 
-    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 runs = Runs(batch.column(2)[i].as_py())
                 spans_of = batch.column(3)[i].values
-                start, windows, run = (spans_of.field(k).to_numpy() for k in range(3))
-                each = np.repeat(start - np.cumsum(windows) + windows, windows) + np.arange(windows.sum())
-                same = pa.array(np.full(len(each), i))
+                start, windows, run, wide = (spans_of.field(k).to_numpy(zero_copy_only=False) for k in range(4))
+                each = unfold(start[wide], windows[wide])
+                length = windows[~wide] + window - 1
+                stretch = runs.hashes[unfold(start[~wide], length)]
+                ends = np.concatenate([np.zeros(len(each) + 1, np.int64), np.cumsum(length)]) * 4
+                same = pa.array(np.full(len(each) + len(length), i))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(same), batch.column(1).take(same), pa.array(each), pa.array(np.repeat(run, windows)),
-                     pa.array(runs.hashed(each, window).view(np.int64))],
-                    [*row, "start", "run", "content"],
+                    [
+                        batch.column(0).take(same), batch.column(1).take(same),
+                        pa.array(np.concatenate([each, start[~wide]])),
+                        pa.array(np.concatenate([np.full(len(each), window), length])),
+                        pa.array(np.concatenate([np.repeat(run[wide], windows[wide]), run[~wide]])),
+                        pa.array(np.concatenate([runs.hashed(each, window).view(np.int64), np.zeros(len(length), np.int64)])),
+                        pa.Array.from_buffers(pa.binary(), len(same), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(stretch)]),
+                        pa.array(np.arange(len(same)) < len(each)),
+                    ],
+                    [*row, "start", "length", "run", "content", "words", "wide"],
                 )
 
-    at = work_dir(spark, "windows")
+    at = work_dir(spark, "open-spans")
     texts.join(opened, row).dropDuplicates(row).select(*row, "text", "spans").mapInArrow(
-        single, f"doc_id {id_type}, text_id long, start long, run long, content long"
+        read, f"doc_id {id_type}, text_id long, start long, length long, run long, content long, words binary, wide boolean"
     ).write.parquet(at)
-    windows = spark.read.parquet(at)
+    opened = spark.read.parquet(at)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = None
+        for batch in batches:
+            held = pa.concat_batches([held, batch]) if held else batch
+            run = held.column("run").to_numpy()
+            whole = int(np.searchsorted(run, run[-1])) if len(run) else 0
+            if len(run) >= shard_spans and whole:
+                yield _repeated_in(held.slice(0, whole), window)
+                held = held.slice(whole)
+        if held:
+            yield _repeated_in(held, window)
+
+    indexed = (
+        opened.where("not wide").select(*row, "start", "length", "run", "words").repartition("run").sortWithinPartitions("run")
+        .mapInArrow(search, f"doc_id {id_type}, text_id long, start long, length long")
+    )
+    windows = opened.where("wide")
     earliest = windows.groupBy("run", "content").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     repeated = windows.join(earliest.where("first_id < last_id"), ["run", "content"]).where("doc_id > first_id")
 
     covered = marked.where("later").select(*row, "start", (F.col("windows") + window - 1).alias("length")).unionByName(
-        repeated.select(*row, "start", F.lit(window).cast("long").alias("length"))
-    )
+        indexed
+    ).unionByName(repeated.select(*row, "start", "length"))
     removed = covered.groupBy(*row).agg(F.collect_set(F.struct("start", "length")).alias("removed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
