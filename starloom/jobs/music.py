@@ -20,6 +20,8 @@ on rerun, never appended.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,6 +87,11 @@ def stage_log_events(log: DataFrame) -> DataFrame:
     return log.withColumn("userId", int_or_null("userId"))
 
 
+# Tables bucketed on song_id, with the columns their files are sorted by, so
+# that filters on time or year skip row groups.
+WAREHOUSE_SORT = {"songs": ["year"], "songplays": ["start_time"]}
+
+
 def warehouse_star_job(
     spark: SparkSession,
     song_path: str,
@@ -126,9 +133,9 @@ def warehouse_star_job(
     for name in STAR_TABLES:
         qualified = f"{namespace}.{name}"
         path = f"{out}/{name}"
-        if name in ("songs", "songplays"):
+        if name in WAREHOUSE_SORT:
             n = sinks.write_counted(
-                tables[name], lambda d, q=qualified, p=path: sinks.bucketed_table(d, q, p, ["song_id"], ["song_id"], buckets)
+                tables[name], lambda d, q=qualified, p=path: sinks.bucketed_table(d, q, p, ["song_id"], WAREHOUSE_SORT[name], buckets)
             )
         else:
             n = _write(tables[name], path, [])
@@ -213,6 +220,12 @@ def stage_hashed_sources(catalog_df: DataFrame, log: DataFrame) -> tuple[DataFra
     return songs, events
 
 
+def _register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
+    """Point table ``name`` at the Parquet files under ``path``."""
+    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
+
+
 HASHED_KEYS = {"songs": ["song_id"], "artists": ["artist_id"], "users": ["user_id"], "time": ["start_time"]}
 SONGS_NULL_ID_CHECK = "SELECT count(*) FROM {songs} WHERE song_id IS NULL"
 
@@ -225,13 +238,15 @@ def scheduled_star_refresh(
     fmt: str = "json",
     append_mode: bool = False,
     namespace: str = "music_hourly",
+    checks: Sequence[tuple[str, object]] = (),
 ) -> DataFrame:
     """Reset (unless ``append_mode``), stage both sources, append the fact,
     replace (or append-and-dedupe) the four dimensions, then gate on the
-    songs table holding no NULL song_id.
+    songs table holding no NULL song_id and on the caller's ``checks``: pairs
+    of a query over the tables in ``namespace`` and the value it must return.
 
     Returns (name, value): each table's row count and ``songs_null_song_id``.
-    Raises ``QualityCheckFailed`` after loading when that value is not 0.
+    Raises ``QualityCheckFailed`` after loading when a value is not the expected one.
     """
     ensure_utc(spark)
     catalog.namespace_setup(spark, namespace, f"{out}/_namespace", reset=not append_mode)
@@ -253,6 +268,8 @@ def scheduled_star_refresh(
     fact = music.songplays_hashed(staged_events, staged_songs)
     fact.write.mode("append" if append_mode else "overwrite").parquet(f"{out}/songplays")
     stored_fact = spark.read.parquet(f"{out}/songplays")
+    for name in ("staging_songs", "staging_events", "songplays"):
+        _register(spark, namespace, name, f"{out}/{name}")
     dims = {
         "songs": music.songs_distinct_rounded(staged_songs),
         "artists": music.artists_distinct_rounded(
@@ -264,7 +281,7 @@ def scheduled_star_refresh(
             )
         ),
         "users": music.users_distinct_plays(staged_events),
-        "time": music.time_fact_rows(fact),
+        "time": music.time_fact_rows(stored_fact),
     }
     values = [("songplays", stored_fact.count())]
     for name, df in dims.items():
@@ -277,13 +294,16 @@ def scheduled_star_refresh(
         else:
             state = loads.truncate_insert(None, df)
         path = loads.publish_version(state, base)
-        spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
-        spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
+        _register(spark, namespace, name, path)
         values.append((name, spark.table(f"{namespace}.{name}").count()))
     ok, observed = quality.check_sql_equals(spark, SONGS_NULL_ID_CHECK.format(songs=f"{namespace}.songs"), 0)
     values.append(("songs_null_song_id", int(observed)))
     if not ok:
         raise quality.QualityCheckFailed("songs", "songs_null_song_id", observed, 0)
+    for query, expected in checks:
+        ok, observed = quality.check_sql_equals(spark, query, expected)
+        if not ok:
+            raise quality.QualityCheckFailed(namespace, query, observed, expected)
     return spark.createDataFrame(values, "name string, value bigint")
 
 

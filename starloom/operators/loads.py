@@ -7,14 +7,13 @@ take an explicit ``order``; stored rows always count as earlier than
 incoming rows.
 
 Writing the new state over the folder it was read from is not possible in
-one step (Spark would delete its own input), so ``write_new_version``
-writes each state to a fresh folder and the caller points readers at it.
+one step (Spark would delete its own input), so ``publish_version`` writes
+each state to a fresh folder before readers turn to it.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -102,42 +101,6 @@ def append_dedup(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Dat
     return first_by_key(merged, key, [_STORED]).select(*stored.columns)
 
 
-def merge_touched(
-    stored: DataFrame,
-    batch: DataFrame,
-    key: Sequence[str],
-    merge: Callable[[DataFrame], DataFrame],
-    max_broadcast_keys: int = 2_000_000,
-    min_stored_rows: int = 1_000_000,
-) -> DataFrame:
-    """The new keyed state after ``batch``: ``merge`` (rows to one row per
-    key) runs over the batch and only those stored rows whose key the batch
-    touches; every other stored row passes through without a shuffle, so
-    ``stored`` must already hold one row per key, as a merged state does.
-
-    A micro-batch usually touches a small share of a large state, so the
-    batch's keys are broadcast to filter the stored rows map-side, but only
-    after counting at most ``max_broadcast_keys + 1`` of them; a larger batch
-    merges the whole state in one grouped aggregation instead. A stored state
-    under ``min_stored_rows`` (counted up to that bound) is merged whole too:
-    shuffling it costs less than the extra passes. Keys match NULL-safely, as
-    in a grouped merge.
-    """
-    if stored.limit(min_stored_rows).count() < min_stored_rows:
-        return merge(stored.unionByName(batch))
-    keys = batch.select(*key)
-    if keys.limit(max_broadcast_keys + 1).count() > max_broadcast_keys:
-        return merge(stored.unionByName(batch))
-    small = F.broadcast(keys.select(*[F.col(k).alias(f"_k_{k}") for k in key]))
-    cond = None
-    for k in key:
-        term = stored[k].eqNullSafe(small[f"_k_{k}"])
-        cond = term if cond is None else cond & term
-    untouched = stored.join(small, cond, "left_anti")
-    touched = stored.join(small, cond, "left_semi")
-    return untouched.unionByName(merge(touched.unionByName(batch)))
-
-
 def constrained_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
     """Tag each row with ``reason``: the name of the first broken rule, or NULL.
 
@@ -149,51 +112,50 @@ def constrained_rows(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> Data
     return df.withColumn("reason", reason)
 
 
-def write_new_version(df: DataFrame, base: str, version: int | str, partition_by: Sequence[str] = ()) -> str:
-    """Write a table state to ``{base}/v{version}`` and return that folder."""
-    path = f"{base}/v{version}"
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return path
+def read_if_stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """The Parquet rows under ``path``, or None if nothing was ever stored there.
+
+    Any other failure to read them is raised, so that unreadable rows are
+    never taken for missing ones.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
-POINTER = "_current"
+PUBLISHED = T.StructType([T.StructField("id", T.LongType())])
 
 
-def publish_version(df: DataFrame, base: str, version: int | str | None = None) -> str:
-    """Write a new state of the table kept under ``base`` and make it current.
+def publish_version(df: DataFrame, base: str, version: int | None = None) -> str:
+    """Store a new state of the table kept under ``base`` and make it current.
 
-    The state goes to a fresh ``v<version>`` folder (a random one when not
-    given); only after it is complete is the one-line ``_current`` pointer
-    replaced, so readers never see a half-written state.
+    The state goes to its own ``v<version>`` folder (the next number when not
+    given). Once complete, its number is added to the list of published
+    versions, which only ever grows: whenever a run stops, readers find the
+    last complete state.
     """
-    path = write_new_version(df, base, version if version is not None else uuid.uuid4().hex[:16])
     spark = df.sparkSession
-    spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(f"{base}/{POINTER}")
-    return path
-
+    if version is None:
+        latest = current_version(spark, base)
+        version = 0 if latest is None else latest + 1
+    df.write.mode("overwrite").parquet(f"{base}/v{version}")
+    spark.range(version, version + 1, 1, 1).write.mode("append").parquet(f"{base}/published")
+    return f"{base}/v{version}"
 
-def current_version(spark: SparkSession, base: str) -> str | None:
-    """The folder of the current state under ``base``, or None if there is none.
 
-    Any other failure to read it is raised, so that an unreadable state is
-    never taken for an empty one.
-    """
-    try:
-        row = spark.read.text(f"{base}/{POINTER}").first()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return row[0] if row else None
+def current_version(spark: SparkSession, base: str) -> int | None:
+    """The number of the current state under ``base``, or None if there is none."""
+    published = read_if_stored(spark, f"{base}/published", PUBLISHED)
+    return None if published is None else published.agg(F.max("id")).first()[0]
 
 
 def read_current(spark: SparkSession, base: str, schema: T.StructType) -> DataFrame | None:
     """The current state under ``base`` read with ``schema``, or None."""
-    path = current_version(spark, base)
-    return spark.read.schema(schema).parquet(path) if path else None
+    version = current_version(spark, base)
+    return None if version is None else spark.read.schema(schema).parquet(f"{base}/v{version}")
 
 
 def period_refresh(df: DataFrame, path: str, period_cols: Sequence[str]) -> None:

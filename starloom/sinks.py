@@ -4,23 +4,23 @@ Partitioned writes use a ``rebalance`` hint on the partition columns, so
 each output folder gets few, well-sized files and adaptive execution can
 split a folder that holds a large share of the rows across several tasks.
 
-Bucketed tables are pre-partitioned on the bucket columns with the same
-hash Spark's bucketing uses, so each task writes one file per bucket it
-owns instead of one file per bucket per task.
+Bucketed tables are rebalanced on the bucket columns with the same hash
+Spark's bucketing uses, so each task writes one file per bucket it owns
+instead of one file per bucket per task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Marker for NULL in written CSV, distinct from the empty string.
 CSV_NULL = "\\N"
+# Rows per CSV file: one task reads a whole file.
+CSV_FILE_ROWS = 1_000_000
 
 
 def write_counted(df: DataFrame, write: Callable[[DataFrame], None]) -> int:
@@ -56,10 +56,12 @@ def csv_quote_all(df: DataFrame, path: str) -> None:
 
     Quotes inside fields are doubled and leading or trailing spaces kept, so
     ``read_quoted_csv`` with the same schema gives the same rows back. NULL
-    is written as ``\\N`` so that it stays distinct from the empty string.
+    is written as ``\\N`` so that it stays distinct from the empty string; text
+    that starts with a backslash gets a second one. Fields may hold line
+    breaks, so files are read whole and kept to ``CSV_FILE_ROWS`` rows.
     """
     (
-        df.write.mode("overwrite")
+        df.select(*[_escaped(f) for f in df.schema]).write.mode("overwrite")
         .option("header", True)
         .option("quoteAll", True)
         .option("quote", '"')
@@ -67,15 +69,31 @@ def csv_quote_all(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("nullValue", CSV_NULL)
+        .option("maxRecordsPerFile", CSV_FILE_ROWS)
         .csv(path)
     )
 
 
+def _escaped(field: T.StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.StringType):
+        return text
+    return F.when(text.startswith("\\"), F.concat(F.lit("\\"), text)).otherwise(text).alias(field.name)
+
+
+def _restored(field: T.StructField) -> Column:
+    text = F.col(f"`{field.name}`")
+    if not isinstance(field.dataType, T.StringType):
+        return text
+    return F.when(text.startswith("\\"), F.substring(text, 2, 2**31 - 1)).otherwise(text).alias(field.name)
+
+
 def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read back a dataset written by ``csv_quote_all``."""
-    return (
+    rows = (
         spark.read.schema(schema)
         .option("header", True)
+        .option("multiLine", True)
         .option("quote", '"')
         .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
@@ -83,6 +101,7 @@ def read_quoted_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
         .option("nullValue", CSV_NULL)
         .csv(path)
     )
+    return rows.select(*[_restored(f) for f in schema])
 
 
 def bucketed_table(
@@ -97,10 +116,11 @@ def bucketed_table(
     buckets on ``bucket_cols`` and sorted by ``sort_cols`` within each file.
 
     A lookup on the bucket columns reads one bucket; a join on them with
-    another table bucketed the same way needs no shuffle.
+    another table bucketed the same way needs no shuffle. A bucket that a
+    frequent key makes large is written by several tasks, as several files.
     """
     (
-        df.repartition(buckets, *bucket_cols)
+        df.hint("rebalance", buckets, *bucket_cols)
         .write.mode("overwrite")
         .bucketBy(buckets, *bucket_cols)
         .sortBy(*sort_cols)
@@ -110,15 +130,10 @@ def bucketed_table(
     return df.sparkSession.table(table)
 
 
-# Bucketed tables get one file per bucket per write; past this many buckets a
-# lookup gains nothing and the file count becomes the cost.
-MAX_DEFAULT_BUCKETS = 1024
-
-
 def default_buckets(spark: SparkSession) -> int:
-    """Bucket count matching the session's shuffle parallelism, capped at
-    ``MAX_DEFAULT_BUCKETS``; pass an explicit count for very large tables."""
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), MAX_DEFAULT_BUCKETS)
+    """Bucket count matching the session's shuffle parallelism, which
+    ``session.scale_settings`` derives from the input's size."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
 def jdbc_replace(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:

@@ -1,31 +1,28 @@
-"""Streaming upserts into keyed tables, merged once per micro-batch.
+"""Streaming upserts into keyed tables.
 
-Each micro-batch is reduced to one row per key and merged into the stored
-table with a grouped aggregation over the batch and the stored rows of the
-keys it touches (``loads.merge_touched``); stored rows of other keys are
-copied into the new version without a shuffle. The stored
-state keeps, next to each value, the arrival-order position it came from
-(source_file, ts, sessionId, itemInSession), and the merge picks values by
-that position rather than by when a file happened to arrive. So:
+Each micro-batch is reduced to one row per key and stored in a folder of its
+own, so it costs as much as the batch, however large the table. Next to each
+value its row keeps the arrival-order position it came from (source_file, ts,
+sessionId, itemInSession), and rows of one key are merged by that position
+rather than by when a file happened to arrive. So:
 
 - files may arrive in any order, or several per batch, and the table
   still equals a batch load of all of them;
-- replaying a batch after a failure merges the same rows again and
-  changes nothing;
-- batch N reads state version N-1 and writes version N (batch ids run on
-  consecutively across restarts of one checkpoint), so a replayed batch
-  rewrites its own version from the same input and never reads what it
-  writes; a one-line pointer names the newest complete version for readers.
+- a batch replayed after a failure overwrites its own folder;
+- readers see a micro-batch as soon as it is stored: ``current_state`` merges
+  the last compacted state with the batches after it;
+- each run ends by compacting the two into a new state with one row per key.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starloom.operators.loads import merge_touched, publish_version, read_current
+from starloom.operators.loads import current_version, publish_version, read_current, read_if_stored
 from starloom.plans import music, sessions
 from starloom.session import ensure_utc
 from starloom.sources import schemas as S
@@ -65,7 +62,7 @@ def _order(cols: list[str]):
     return F.struct(*[F.col(c) for c in cols]).alias("_order")
 
 
-def _merge_users(rows: DataFrame) -> DataFrame:
+def merge_users(rows: DataFrame) -> DataFrame:
     """Rows of (user_id, _first, _last) to one row per user: the earliest
     _first and the latest _last by their order positions."""
     return rows.groupBy("user_id").agg(
@@ -95,24 +92,57 @@ def users_table(state: DataFrame) -> DataFrame:
     )
 
 
-def _previous(spark: SparkSession, base: str, batch_id: int, schema: T.StructType) -> DataFrame | None:
-    return None if batch_id == 0 else spark.read.schema(schema).parquet(f"{base}/v{batch_id - 1}")
+def store_user_batch(batch: DataFrame, base: str, batch_id: int) -> None:
+    """Store micro-batch ``batch_id`` of log events in the user table under ``base``."""
+    _store_batch(merge_users(user_batch_rows(batch)), base, batch_id)
+
+
+def _store_batch(rows: DataFrame, base: str, batch_id: int) -> None:
+    rows.write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}")
+
+
+def _batches_after(spark: SparkSession, base: str, schema: T.StructType, version: int | None) -> DataFrame | None:
+    """Rows of the micro-batches that the compacted state ``version`` doesn't hold."""
+    batches = read_if_stored(spark, f"{base}/batches", T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())]))
+    return batches if batches is None or version is None else batches.where(F.col("batch_id") > version)
 
 
-def merge_user_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> None:
-    """Merge micro-batch ``batch_id`` of log events into the user state under ``base``."""
-    incoming = _merge_users(user_batch_rows(batch))
-    previous = _previous(spark, base, batch_id, USER_STATE)
-    if previous is None:
-        publish_version(incoming, base, batch_id)
-        return
-    # The reduced batch is used three times (key count, broadcast keys,
-    # merge); keep it rather than rescanning the batch's files.
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish_version(merge_touched(previous, incoming, ["user_id"], _merge_users), base, batch_id)
-    finally:
-        incoming.unpersist()
+def current_state(
+    spark: SparkSession, base: str, schema: T.StructType, merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per key from everything stored under ``base`` so far."""
+    version = current_version(spark, base)
+    state = read_current(spark, base, schema) if version is not None else spark.createDataFrame([], schema)
+    later = _batches_after(spark, base, schema, version)
+    return state if later is None else merge(state.unionByName(later.drop("batch_id")))
+
+
+def _run_upserts(
+    stream: DataFrame,
+    store: Callable[[DataFrame, str, int], None],
+    base: str,
+    checkpoint: str,
+    schema: T.StructType,
+    merge: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Store every waiting micro-batch, then compact; returns the new state."""
+    spark = stream.sparkSession
+    query = (
+        stream.writeStream.foreachBatch(lambda df, batch_id: store(df, base, batch_id))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    later = _batches_after(spark, base, schema, current_version(spark, base))
+    last = None if later is None else later.agg(F.max("batch_id")).first()[0]
+    if last is not None:
+        # Named after its last batch, which tells readers what it holds.
+        publish_version(current_state(spark, base, schema, merge), base, last)
+    state = read_current(spark, base, schema)
+    return spark.createDataFrame([], schema) if state is None else state
 
 
 def streaming_user_levels(
@@ -129,17 +159,7 @@ def streaming_user_levels(
     stream = log_stream(spark, log_dir, fmt, max_files_per_trigger)
     if fmt != "parquet":
         stream = stream.withColumn("source_file", F.col("_metadata.file_path"))
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_user_batch(spark, df, base, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    state = read_current(spark, base, USER_STATE)
-    return users_table(state) if state is not None else users_table(spark.createDataFrame([], USER_STATE))
+    return users_table(_run_upserts(stream, store_user_batch, base, checkpoint, USER_STATE, merge_users))
 
 
 SESSION_ORDER = ["source_file", "_ts", "sessionId", "itemInSession"]
@@ -172,7 +192,8 @@ SESSION_STATE = T.StructType(
 )
 
 
-def _merge_sessions(rows: DataFrame) -> DataFrame:
+def merge_sessions(rows: DataFrame) -> DataFrame:
+    """Rows of (sessionId, itemInSession, _row) to the latest row per key."""
     return rows.groupBy("sessionId", "itemInSession").agg(F.max_by("_row", F.col("_row._order")).alias("_row"))
 
 
@@ -192,20 +213,9 @@ def session_table(state: DataFrame) -> DataFrame:
     )
 
 
-def merge_session_batch(spark: SparkSession, batch: DataFrame, base: str, batch_id: int) -> None:
-    """Merge micro-batch ``batch_id`` of export rows into the lookup state under ``base``."""
-    incoming = _merge_sessions(session_batch_rows(batch))
-    previous = _previous(spark, base, batch_id, SESSION_STATE)
-    if previous is None:
-        publish_version(incoming, base, batch_id)
-        return
-    incoming = incoming.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        publish_version(
-            merge_touched(previous, incoming, ["sessionId", "itemInSession"], _merge_sessions), base, batch_id
-        )
-    finally:
-        incoming.unpersist()
+def store_session_batch(batch: DataFrame, base: str, batch_id: int) -> None:
+    """Store micro-batch ``batch_id`` of export rows in the lookup table under ``base``."""
+    _store_batch(merge_sessions(session_batch_rows(batch)), base, batch_id)
 
 
 def event_csv_stream(spark: SparkSession, csv_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -245,14 +255,4 @@ def streaming_session_lookup(
     (last write wins per (sessionId, itemInSession)), then stop; returns the
     current table."""
     stream = event_csv_stream(spark, csv_dir, fmt, max_files_per_trigger)
-    query = (
-        stream.writeStream.foreachBatch(lambda df, batch_id: merge_session_batch(spark, df, base, batch_id))
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    state = read_current(spark, base, SESSION_STATE)
-    return session_table(state) if state is not None else session_table(spark.createDataFrame([], SESSION_STATE))
+    return session_table(_run_upserts(stream, store_session_batch, base, checkpoint, SESSION_STATE, merge_sessions))

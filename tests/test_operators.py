@@ -18,7 +18,6 @@ from starloom.functions.timeparts import (
 from starloom.functions.values import int_or_null, split_token, text_to_bigint, whole_number
 from starloom.operators import loads, quality
 from starloom.operators.dedup import first_by_key, last_by_key
-from tests.helpers import plan_text
 
 
 def test_sas_dates_drop_the_fraction_toward_zero(spark):
@@ -193,33 +192,3 @@ def test_compact_datetimes_and_tokens(spark):
     ).first()
     assert row.ts == dt.datetime(2018, 11, 1, 21, 35, 46) and row.day == dt.date(2018, 11, 1)
     assert row.label == "CITY, ST"
-
-
-def _latest(rows):
-    return rows.groupBy("k1", "k2").agg(F.max_by("v", "at").alias("v"), F.max("at").alias("at"))
-
-
-@pytest.mark.parametrize("max_keys, min_rows", [(0, 0), (100, 0), (100, 1000)])
-def test_merge_touched_equals_a_full_merge(spark, max_keys, min_rows):
-    schema = "k1 int, k2 string, v string, at int"
-    stored = spark.createDataFrame(
-        [(1, "a", "s1", 1), (2, "a", "s2", 1), (None, "a", "s3", 1), (3, None, "s4", 1), (4, "b", "s5", 1)], schema
-    )
-    batch = spark.createDataFrame(
-        [(1, "a", "b1", 2), (None, "a", "b2", 2), (3, None, "b3", 2), (9, "z", "b4", 2)], schema
-    )
-    got = loads.merge_touched(
-        stored, batch, ["k1", "k2"], _latest, max_broadcast_keys=max_keys, min_stored_rows=min_rows
-    )
-    want = _latest(stored.unionByName(batch))
-    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert got.count() == 6
-
-
-def test_merge_touched_filters_untouched_rows_map_side(spark):
-    stored = spark.range(5000).selectExpr("cast(id as int) as k1", "'a' as k2", "'s' as v", "1 as at")
-    batch = spark.createDataFrame([(7, "a", "b", 2)], "k1 int, k2 string, v string, at int")
-    got = loads.merge_touched(stored, batch, ["k1", "k2"], _latest, min_stored_rows=0)
-    plan = plan_text(got)
-    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan and "LeftSemi" in plan
-    assert got.count() == 5000 and got.where("k1 = 7").first().v == "b"

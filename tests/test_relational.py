@@ -14,7 +14,7 @@ from starloom import queries
 from starloom.__main__ import main
 from starloom.contracts import check_key_declared
 from starloom.jobs import music as music_jobs
-from starloom.operators import loads, relational
+from starloom.operators import loads, quality, relational
 from starloom.plans import batches, keyed
 from starloom.session import scale_settings
 from tests.helpers import plan_text
@@ -95,12 +95,15 @@ def test_period_refresh_replaces_only_batch_periods(spark, scratch):
     assert sorted(tuple(r) for r in spark.read.parquet(path).select("p", "v").collect()) == [("d1", 9), ("d2", 3)]
 
 
-def test_versioned_state_publishes_by_pointer(spark, scratch):
+def test_versioned_state_reads_the_last_published(spark, scratch):
     base = tempfile.mkdtemp(prefix="state-", dir=scratch) + "/t"
     assert loads.read_current(spark, base, keyed.SCHEMAS["users"]) is None
     loads.publish_version(spark.createDataFrame([(1, "a", "b", "F", "free")], keyed.SCHEMAS["users"]), base)
-    second = loads.publish_version(spark.createDataFrame([(2, "c", "d", "M", "paid")], keyed.SCHEMAS["users"]), base)
-    assert loads.current_version(spark, base) == second
+    second = spark.createDataFrame([(2, "c", "d", "M", "paid")], keyed.SCHEMAS["users"])
+    assert loads.publish_version(second, base) == f"{base}/v1"
+    # A state that was written but never published, as a stopped run leaves it.
+    second.limit(0).write.parquet(f"{base}/v2")
+    assert loads.current_version(spark, base) == 1
     assert [r.user_id for r in loads.read_current(spark, base, keyed.SCHEMAS["users"]).collect()] == [2]
 
 
@@ -119,6 +122,20 @@ def test_hourly_refresh_rerun_replaces_and_append_mode_keeps_keys(spark, small_d
     assert users.count() == users.select("user_id").distinct().count()
 
 
+def test_refresh_stops_at_a_failing_check_after_loading(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
+    songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
+    checks = [
+        ("SELECT count(*) FROM music_checked.songplays WHERE start_time IS NULL", 0),
+        ("SELECT count(*) * 0 + 5 FROM music_checked.users", 6),
+    ]
+    with pytest.raises(quality.QualityCheckFailed, match="5.*6|6.*5"):
+        music_jobs.scheduled_star_refresh(
+            spark, songs, log, out, fmt="parquet", namespace="music_checked", checks=checks
+        )
+    assert spark.table("music_checked.time").count() == spark.table("music_checked.songplays").count() > 0
+
+
 def test_first_append_run_keeps_one_row_per_key(spark, small_dir, scratch):
     out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
     songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"

@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import catalog, sinks
@@ -102,6 +103,15 @@ def test_quoted_csv_round_trip(spark, scratch):
     assert back == sorted([('  say "x", y  ', ""), ("plain", None)])
 
 
+def test_quoted_csv_keeps_line_breaks_and_the_null_marker(spark, scratch):
+    root = _fresh(scratch)
+    rows = [("two\nlines", 1), ("\\N", 2), ("\\\\N", 3), ("", 4), (None, 5), ("\\", 6), ('\n"\\"', None)]
+    df = spark.createDataFrame(rows, "a string, b int")
+    sinks.csv_quote_all(df, f"{root}/out")
+    back = [tuple(r) for r in sinks.read_quoted_csv(spark, f"{root}/out", df.schema).collect()]
+    assert sorted(back, key=str) == sorted(rows, key=str)
+
+
 # Made-up label-file lines: a header, a repeated code, a padded label with no comma.
 LABELS = "\n".join(
     ["/* header */"] * 303
@@ -158,6 +168,19 @@ def test_bucketed_table_prunes_to_one_bucket(spark, scratch):
     assert table.where("k = 5").first().v == 5
 
 
+def test_bucketed_table_splits_a_frequent_key(spark, scratch):
+    root = _fresh(scratch)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS hot_case LOCATION '{root}/ns'")
+    df = spark.range(0, 400_000, 1, 8).selectExpr("if(id % 2 = 0, 1, id) AS k", "uuid() AS v")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1m")
+    try:
+        table = sinks.bucketed_table(df, "hot_case.t", f"{root}/t", ["k"], ["v"], 8)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert table.where("k = 1").select(F.input_file_name()).distinct().count() > 1
+    assert table.count() == 400_000
+
+
 def test_inferred_csv_and_one_partition_scan(spark, scratch):
     root = _fresh(scratch)
     _write(f"{root}/sample.csv", "id,score,name\n1,2.5,a\n2,3.0,b\n")

@@ -62,11 +62,17 @@ def test_streaming_session_lookup_and_batch_replay(spark, scratch, small_dir):
     got = upserts.streaming_session_lookup(spark, landing, table, ckpt, "parquet", 5)
     want = sessions.song_by_session(sessions.extract_rows(raw.event_csv))
     assert quality.bags_equal(want, got)
-    # Merging rows that were already merged, as a replay would, changes nothing.
-    last = int(loads.current_version(spark, table).rsplit("/v", 1)[1])
-    upserts.merge_session_batch(spark, raw.event_csv.where(file_day("source_file") == 3), table, last + 1)
-    again = upserts.session_table(loads.read_current(spark, table, upserts.SESSION_STATE))
-    assert quality.bags_equal(want, again)
+    # A batch stored after the compaction is seen at once, holds only its own keys,
+    # and changes nothing here, as its rows were merged before; nor does its replay.
+    day = raw.event_csv.where(file_day("source_file") == 3)
+    after = loads.current_version(spark, table) + 1
+    for _ in range(2):
+        upserts.store_session_batch(day, table, after)
+        stored = spark.read.parquet(f"{table}/batches/batch_id={after}")
+        keys = sessions.song_by_session(sessions.extract_rows(day)).select("sessionId", "itemInSession")
+        assert quality.bags_equal(keys, stored.select("sessionId", "itemInSession"))
+        again = upserts.current_state(spark, table, upserts.SESSION_STATE, upserts.merge_sessions)
+        assert quality.bags_equal(want, upserts.session_table(again))
 
 
 def test_streaming_users_from_raw_json_files(spark, scratch):
