@@ -158,14 +158,15 @@ def keyed_star_job(
     catalog.namespace_setup(spark, namespace, f"{out}/_namespace", reset=True)
     catalog_df = read_song_records(spark, song_path, fmt)
     log = read_log_events(spark, log_path, fmt)
-    state = keyed.keyed_load(keyed.empty_state(spark), catalog_df, log)
-    stored = {}
     counts = []
-    for name in STAR_TABLES:
+
+    def store(name: str, df: DataFrame) -> DataFrame:
         path = f"{out}/{name}"
-        counts.append((name, _write(state[name], path, [])))
+        counts.append((name, _write(df, path, [])))
         catalog.create_table(spark, namespace, name, keyed.SCHEMAS[name], path)
-        stored[name] = spark.table(f"{namespace}.{name}")
+        return spark.table(f"{namespace}.{name}")
+
+    stored = keyed.keyed_load(keyed.empty_state(spark), catalog_df, log, store)
     return _counts(spark, counts), stored
 
 
@@ -181,17 +182,19 @@ def reload_noop_check(spark: SparkSession, song_path: str, log_path: str, out: s
     ensure_utc(spark)
     catalog_df = read_song_records(spark, song_path, fmt)
     log = read_log_events(spark, log_path, fmt)
-    first = keyed.keyed_load(keyed.empty_state(spark), catalog_df, log)
-    once, counts_once = {}, {}
-    for name in STAR_TABLES:
-        counts_once[name] = _write(first[name], f"{out}/{name}/v1", [])
-        once[name] = spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/v1")
-    second = keyed.keyed_load(once, catalog_df, log)
-    rows = []
-    for name in STAR_TABLES:
-        rows_twice = _write(second[name], f"{out}/{name}/v2", [])
-        twice = spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/v2")
-        rows.append((name, counts_once[name], rows_twice, quality.bags_equal(once[name], twice)))
+    counts = {}
+
+    def store_as(version: str):
+        def store(name: str, df: DataFrame) -> DataFrame:
+            path = f"{out}/{name}/{version}"
+            counts[name, version] = _write(df, path, [])
+            return spark.read.schema(keyed.SCHEMAS[name]).parquet(path)
+
+        return store
+
+    once = keyed.keyed_load(keyed.empty_state(spark), catalog_df, log, store_as("v1"))
+    twice = keyed.keyed_load(once, catalog_df, log, store_as("v2"))
+    rows = [(n, counts[n, "v1"], counts[n, "v2"], quality.bags_equal(once[n], twice[n])) for n in STAR_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_once bigint, rows_twice bigint, unchanged boolean")
 
 

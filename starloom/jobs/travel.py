@@ -31,6 +31,7 @@ def travel_star_job(
         read_arrivals(spark, arrivals_path),
         read_label_lines(spark, labels_path, label_fmt),
         read_demographics(spark, demographics_path, demographics_fmt),
+        f"{out}/kept_arrivals",
     )
     written = {}
     counts = []

@@ -13,17 +13,18 @@ state (or to empty tables) with the conflict rules of keyed tables:
   tables as they stand after this load's songs.
 
 Loading the same input twice leaves every keyed table unchanged and appends
-every play again; ``reload_report`` shows that.
+every play again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom.contracts import TableContract
-from starloom.functions.values import file_day
 from starloom.operators import loads, quality
 from starloom.plans import music
 
@@ -123,12 +124,18 @@ def max_id(fact: DataFrame) -> int:
     return int(value or 0)
 
 
-def keyed_load(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame) -> dict[str, DataFrame]:
-    """Load song records, then log events, into ``stored`` under keyed rules."""
+def keyed_load(
+    stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame, store: Callable[[str, DataFrame], DataFrame]
+) -> dict[str, DataFrame]:
+    """Load song records, then log events, into ``stored`` under keyed rules.
+
+    ``store`` writes a table's new state and returns it as stored, so the play
+    lookup reads the stored songs and artists instead of building them again.
+    """
     song_rows = catalog.where(
         F.col("song_id").isNotNull() & F.col("title").isNotNull() & F.col("duration").isNotNull()
     ).select(*music.SONG_COLS, "source_file")
-    songs = loads.insert_ignore(stored["songs"], song_rows, ["song_id"], ["source_file"])
+    songs = store("songs", loads.insert_ignore(stored["songs"], song_rows, ["song_id"], ["source_file"]))
 
     artist_rows = catalog.where(F.col("artist_id").isNotNull() & F.col("artist_name").isNotNull()).select(
         "artist_id",
@@ -138,7 +145,7 @@ def keyed_load(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame)
         F.col("artist_longitude").alias("longitude"),
         "source_file",
     )
-    artists = loads.insert_ignore(stored["artists"], artist_rows, ["artist_id"], ["source_file"])
+    artists = store("artists", loads.insert_ignore(stored["artists"], artist_rows, ["artist_id"], ["source_file"]))
 
     users = loads.upsert_first_last(
         stored["users"],
@@ -155,7 +162,13 @@ def keyed_load(stored: dict[str, DataFrame], catalog: DataFrame, log: DataFrame)
     lookup = music.song_match_lookup(songs, artists)
     fresh = music.keyed_fact(music.keyed_play_rows(log), lookup, start=max_id(stored["songplays"]) + 1)
     songplays = loads.fact_append(stored["songplays"], fresh)
-    return {"songs": songs, "artists": artists, "users": users, "time": time, "songplays": songplays}
+    return {
+        "songs": songs,
+        "artists": artists,
+        "users": store("users", users),
+        "time": store("time", time),
+        "songplays": store("songplays", songplays),
+    }
 
 
 def conformance_report(spark: SparkSession, tables: dict[str, DataFrame], present: DataFrame) -> DataFrame:
@@ -174,20 +187,6 @@ def conformance_report(spark: SparkSession, tables: dict[str, DataFrame], presen
     return out
 
 
-def reload_report(once: dict[str, DataFrame], twice: dict[str, DataFrame]) -> list[tuple[str, int, int, bool]]:
-    """(table_name, rows_once, rows_twice, unchanged) for each table."""
-    rows = []
-    for name in TABLES:
-        a, b = once[name], twice[name]
-        rows.append((name, a.count(), b.count(), quality.bags_equal(a, b)))
-    return rows
-
-
-def play_rows_between(log: DataFrame, first_day: int, last_day: int) -> DataFrame:
-    """Log rows from the files of days ``first_day`` .. ``last_day`` of the month."""
-    return log.where(file_day("source_file").between(first_day, last_day))
-
-
 def _conformance_sql() -> str:
     sources = {
         "songs": music.SONGS_FIRST_RECORD_SQL,

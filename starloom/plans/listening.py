@@ -200,6 +200,7 @@ def listener_cohort_retention(log: DataFrame) -> DataFrame:
 # half a hundredth of a second of it.
 ROUNDED_LENGTH_TOLERANCE = 0.005 + 1e-9
 
+
 def unmatched_play_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Why plays find no catalog record under the exact lake match.
 
@@ -207,14 +208,14 @@ def unmatched_play_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
     only in case; the title differs only in trailing spaces and the length is
     the duration rounded to hundredths; the title exists under another artist
     or duration; or the title is absent. One row per reason present, with the
-    number of plays. Each test joins the plays to distinct catalog keys, so a
-    play never fans out.
+    number of plays. Plays are counted per (artist, title, length) first, and
+    each test joins these counts to distinct catalog keys, so none fans out.
     """
-    p = plays(log)
+    p = plays(log).groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("plays"))
     exact = catalog.select(
         F.col("artist_name").alias("artist"), F.col("title").alias("song"), F.col("duration").alias("length")
     ).distinct()
-    unmatched = p.join(exact, ["artist", "song", "length"], "left_anti").select("artist", "song", "length")
+    unmatched = p.join(exact, ["artist", "song", "length"], "left_anti").select("artist", "song", "length", "plays")
     by_case = catalog.select(
         F.upper("artist_name").alias("_a"), F.col("title").alias("song"), F.col("duration").alias("length")
     ).distinct().withColumn("_case", F.lit(True))
@@ -245,7 +246,7 @@ def unmatched_play_reasons(log: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(F.col("_title"), F.lit("title_only"))
         .otherwise(F.lit("not_in_catalog"))
     )
-    return u.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).alias("plays"))
+    return u.groupBy(reason.alias("reason")).agg(F.sum("plays").alias("plays"))
 
 
 # Reference SQL (DuckDB dialect) for the exact reports.

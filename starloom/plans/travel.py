@@ -66,7 +66,10 @@ def fact_immigration(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` is ``port_city_labels`` output: bounded by the port section's
     line range, so it is broadcast.
     """
-    kept = kept_arrivals(arrivals)
+    return _fact_of(kept_arrivals(arrivals), labels)
+
+
+def _fact_of(kept: DataFrame, labels: DataFrame) -> DataFrame:
     fact = kept.select(
         F.col("cicid").alias("cic_id"),
         F.col("i94port").alias("city_code"),
@@ -109,7 +112,11 @@ def dim_visa(arrivals: DataFrame) -> DataFrame:
 def dim_personal(arrivals: DataFrame) -> DataFrame:
     """Birth country, residence country, birth year and gender per record id,
     from the same record the fact keeps."""
-    return kept_arrivals(arrivals).select(
+    return _personal_of(kept_arrivals(arrivals))
+
+
+def _personal_of(kept: DataFrame) -> DataFrame:
+    return kept.select(
         F.col("cicid").alias("cic_id"),
         F.col("i94cit").alias("country_of_birth"),
         F.col("i94res").alias("country_of_residence"),
@@ -205,16 +212,24 @@ TRAVEL_KEYS = {
 }
 
 
-def build_travel_star(arrivals: DataFrame, label_lines: DataFrame, demographics: DataFrame) -> dict[str, DataFrame]:
-    """The six travel tables, by name."""
+def build_travel_star(
+    arrivals: DataFrame, label_lines: DataFrame, demographics: DataFrame, kept_path: str
+) -> dict[str, DataFrame]:
+    """The six travel tables, by name.
+
+    The one record kept per arrival is stored under ``kept_path`` first, as
+    two of the tables are made from it.
+    """
     labels = port_city_labels(label_lines)
+    kept_arrivals(arrivals).write.mode("overwrite").parquet(kept_path)
+    kept = arrivals.sparkSession.read.parquet(kept_path)
     return {
-        "fact_immigration": fact_immigration(arrivals, labels),
+        "fact_immigration": _fact_of(kept, labels),
         "dim_visa": dim_visa(arrivals),
         "dim_arrival_date": dim_arrival_date(arrivals),
         "dim_airline": dim_airline(arrivals),
         "dim_location": dim_location(demographics),
-        "dim_personal": dim_personal(arrivals),
+        "dim_personal": _personal_of(kept),
     }
 
 

@@ -93,7 +93,9 @@ def top_arrival_days(spark: SparkSession, source_dir: str, k: int = 3) -> DataFr
 def travel_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key checks on the six travel tables; raises at the first failed check."""
     raw = _raw(spark, source_dir)
-    tables = travel.build_travel_star(raw.arrival_records, raw.port_label_lines, raw.city_demographics)
+    tables = travel.build_travel_star(
+        raw.arrival_records, raw.port_label_lines, raw.city_demographics, work_dir(spark, "kept-arrivals")
+    )
     report = quality.enforce(travel.travel_key_checks(tables))
     return report.select("table_name", "check_name", "observed", "passed")
 

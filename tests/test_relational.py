@@ -15,7 +15,7 @@ from starloom.__main__ import main
 from starloom.contracts import check_key_declared
 from starloom.jobs import music as music_jobs
 from starloom.operators import loads, quality, relational
-from starloom.plans import batches, keyed
+from starloom.plans import batches, keyed, music
 from starloom.session import scale_settings
 from tests.helpers import plan_text
 
@@ -136,6 +136,31 @@ def test_refresh_stops_at_a_failing_check_after_loading(spark, small_dir, scratc
     assert spark.table("music_checked.time").count() == spark.table("music_checked.songplays").count() > 0
 
 
+def test_lake_job_stores_the_built_rows_and_replaces_them(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="lake-", dir=scratch)
+    songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
+    for _ in range(2):
+        counts = {r.table_name: r.row_count for r in music_jobs.lake_star_job(spark, songs, log, out, "parquet").collect()}
+    built = music.build_star(spark.read.parquet(log), spark.read.parquet(songs), "lake")
+    for name, table in built.items():
+        stored = spark.read.schema(table.schema).parquet(f"{out}/{name}")
+        assert stored.count() == counts[name] > 0
+        # Ids of the fact are given anew by each run.
+        columns = [c for c in table.columns if c != "songplay_id"]
+        if name in ("songs", "time", "songplays"):
+            assert quality.bags_equal(table.select(*columns), stored.select(*columns))
+
+
+def test_reload_keeps_keyed_tables_and_appends_plays(spark, small_dir, scratch):
+    out = tempfile.mkdtemp(prefix="reload-", dir=scratch)
+    songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
+    music_jobs.reload_noop_check(spark, songs, log, out, "parquet")
+    for name, key in keyed.KEYS.items():
+        once, twice = (spark.read.schema(keyed.SCHEMAS[name]).parquet(f"{out}/{name}/{v}") for v in ("v1", "v2"))
+        assert twice.count() == twice.select(key).distinct().count() == once.count() * (2 if name == "songplays" else 1) > 0
+        assert once.exceptAll(twice).count() == 0
+
+
 def test_first_append_run_keeps_one_row_per_key(spark, small_dir, scratch):
     out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
     songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
