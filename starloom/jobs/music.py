@@ -20,6 +20,7 @@ on rerun, never appended.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from starloom import catalog, sinks
 from starloom.functions.values import int_or_null, whole_number
 from starloom.operators import loads, quality
-from starloom.plans import keyed, music
+from starloom.plans import batches, keyed, music
 from starloom.session import ensure_checkpoint_dir, ensure_utc
 from starloom.sources import read_log_events, read_song_records
 
@@ -242,16 +243,20 @@ def scheduled_star_refresh(
     append_mode: bool = False,
     namespace: str = "music_hourly",
     checks: Sequence[tuple[str, object]] = (),
+    run_date: dt.date | None = None,
 ) -> DataFrame:
     """Reset (unless ``append_mode``), stage both sources, append the fact,
     replace (or append-and-dedupe) the four dimensions, then gate on the
     songs table holding no NULL song_id and on the caller's ``checks``: pairs
     of a query over the tables in ``namespace`` and the value it must return.
+    With a ``run_date``, only that day's log file under ``log_path`` is staged.
 
     Returns (name, value): each table's row count and ``songs_null_song_id``.
     Raises ``QualityCheckFailed`` after loading when a value is not the expected one.
     """
     ensure_utc(spark)
+    if run_date is not None:
+        log_path = f"{log_path.rstrip('/')}/{batches.render_log_path(run_date)}"
     catalog.namespace_setup(spark, namespace, f"{out}/_namespace", reset=not append_mode)
     songs_stage, events_stage = stage_hashed_sources(
         read_song_records(spark, song_path, fmt), read_log_events(spark, log_path, fmt)

@@ -161,6 +161,23 @@ def test_reload_keeps_keyed_tables_and_appends_plays(spark, small_dir, scratch):
         assert once.exceptAll(twice).count() == 0
 
 
+def test_refresh_of_a_run_date_stages_one_log_file(spark, scratch):
+    root = tempfile.mkdtemp(prefix="dated-", dir=scratch)
+    # Made-up song and log records for the test.
+    files = {"songs/a.json": {"song_id": "S1", "title": "One", "artist_id": "A1", "artist_name": "Ann", "duration": 9.5, "year": 1}}
+    for day, user in ((14, "7"), (15, "8")):
+        path = batches.render_log_path(dt.date(2018, 11, day))
+        files[f"logs/{path}"] = {"page": "NextSong", "userId": user, "ts": 1542153600000 + day, "song": "One", "sessionId": 1}
+    for path, record in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{path}"), exist_ok=True)
+        with open(f"{root}/{path}", "w") as fh:
+            fh.write(json.dumps(record))
+    music_jobs.scheduled_star_refresh(
+        spark, f"{root}/songs", f"{root}/logs", f"{root}/out", namespace="music_dated", run_date=dt.date(2018, 11, 15)
+    )
+    assert [r.user_id for r in spark.table("music_dated.users").collect()] == [8]
+
+
 def test_first_append_run_keeps_one_row_per_key(spark, small_dir, scratch):
     out = tempfile.mkdtemp(prefix="hourly-", dir=scratch)
     songs, log = f"{small_dir}/song_catalog.parquet", f"{small_dir}/listen_log.parquet"
