@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from starloom import catalog, sinks
 from starloom.functions.values import int_or_null, whole_number
 from starloom.operators import loads, quality
-from starloom.plans import batches, keyed, music
+from starloom.plans import batches, keyed, music, trends
 from starloom.session import ensure_checkpoint_dir, ensure_utc
 from starloom.sources import read_log_events, read_song_records
 
@@ -145,6 +145,27 @@ def warehouse_star_job(
     return _counts(spark, counts)
 
 
+def weekly_song_chart(
+    log: DataFrame, catalog_df: DataFrame, out: str, namespace: str = "music_charts", buckets: int | None = None
+) -> DataFrame:
+    """Store the keyed songplays and songs for lookups by song and time, and chart them by week.
+
+    Both are bucketed on song_id, so counting and naming the plays of a song needs no shuffle.
+    """
+    spark = log.sparkSession
+    ensure_utc(spark)
+    catalog.namespace_setup(spark, namespace, f"{out}/_namespace")
+    tables = {"songplays": music.songplays_upsert(log, catalog_df), "songs": music.songs_first_record(catalog_df)}
+    stored = {
+        name: sinks.bucketed_table(
+            df, f"{namespace}.{name}", f"{out}/{name}", ["song_id"], WAREHOUSE_SORT[name], buckets or sinks.default_buckets(spark)
+        )
+        for name, df in tables.items()
+    }
+    artists = music.artists_first_record(catalog_df)
+    return trends.weekly_song_chart(music.matched_songplays(stored["songplays"]), stored["songs"], artists)
+
+
 def keyed_star_job(
     spark: SparkSession,
     song_path: str,

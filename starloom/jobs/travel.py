@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom import sinks
 from starloom.operators import quality
-from starloom.plans import travel
+from starloom.operators.relational import UnknownCodes
+from starloom.plans import stays, travel
 from starloom.session import ensure_utc
 from starloom.sources import read_arrivals, read_demographics, read_label_lines
 
@@ -48,7 +50,41 @@ def travel_star_job(
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
-# Reference SQL (DuckDB dialect) for the counts the job reports.
+def strict_arrivals_load(
+    arrivals: DataFrame, label_lines: DataFrame, fact_path: str, unknown_path: str, raise_error: bool = False
+) -> DataFrame:
+    """Replace the arrivals fact at ``fact_path`` if the label file knows every port code.
+
+    Otherwise the stored fact stays, and each unknown code is returned with
+    its number of records (or raised as ``UnknownCodes``). Codes are compared
+    exactly, on all records. The codes found are stored at ``unknown_path``.
+    """
+    labels = travel.port_city_labels(label_lines)
+    codes = arrivals.groupBy(F.col("i94port").alias("city_code")).agg(F.count(F.lit(1)).alias("records"))
+    codes.join(labels, "city_code", "left_anti").write.mode("overwrite").parquet(unknown_path)
+    unknown = arrivals.sparkSession.read.parquet(unknown_path)
+    examples = [r["city_code"] for r in unknown.orderBy(F.desc("records"), "city_code").limit(20).collect()]
+    if examples and raise_error:
+        raise UnknownCodes(f"{unknown.count()} port codes without a label, most frequent first: {examples}")
+    if not examples:
+        sinks.parquet_partitioned(travel.fact_immigration(arrivals, labels), fact_path, PARTITIONING["fact_immigration"])
+    return unknown
+
+
+def stay_factor_job(arrivals: DataFrame, groups_path: str) -> DataFrame:
+    """Store travellers and mean stay per factor and value, then report on the factors."""
+    stays.stays_by_factor(arrivals).write.mode("overwrite").parquet(groups_path)
+    return stays.stay_factor_report(arrivals.sparkSession.read.parquet(groups_path))
+
+
+# Reference SQL (DuckDB dialect).
+
+STRICT_ARRIVALS_LOAD_SQL = f"""
+SELECT i94port AS city_code, count(*) AS records FROM arrival_records a
+WHERE NOT EXISTS (SELECT 1 FROM ({travel.PORT_CITY_LABELS_SQL}) l WHERE l.city_code = a.i94port) GROUP BY i94port
+"""
+
+# Counts that the travel-star job reports.
 
 TRAVEL_STAR_JOB_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS table_name, count(*) AS row_count FROM ({sql})"

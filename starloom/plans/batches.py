@@ -9,6 +9,7 @@ file's path, which is how a scheduled load receives it.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,8 @@ from starloom.functions.values import file_day
 from starloom.operators import loads
 from starloom.plans import keyed, music
 from starloom.sources import read_log_events
-from starloom.sources.schemas import LOG_EVENT, with_source_file
+from starloom.sources.readers import copy_json_paths
+from starloom.sources.schemas import LOG_EVENT, STAGED_EVENT, with_source_file
 
 # The activity log's path for one day's file, relative to the log root.
 LOG_PATH_TEMPLATE = "log_data/{year:04d}/{month:02d}/{year:04d}-{month:02d}-{day:02d}-events.json"
@@ -124,6 +126,17 @@ def stage_run_period(log: DataFrame, run_date: _dt.date, staging_path: str) -> D
     return log.sparkSession.read.schema(log.schema).parquet(staging_path)
 
 
+def stage_events_by_paths(spark: SparkSession, log_dir: str, staging_path: str, paths: Sequence[str] | None = None) -> DataFrame:
+    """Replace the staging table with the JSON log lines under ``log_dir``.
+
+    The n-th of ``paths`` fills the n-th column of ``STAGED_EVENT``; by
+    default each column has the key of its own name.
+    """
+    paths = [f"$.{c}" for c in STAGED_EVENT.names] if paths is None else paths
+    copy_json_paths(spark, log_dir, paths, STAGED_EVENT).write.mode("overwrite").parquet(staging_path)
+    return spark.read.schema(STAGED_EVENT).parquet(staging_path)
+
+
 # Reference SQL (DuckDB dialect).
 
 CONSTRAINED_SONGS_LOAD_SQL = """

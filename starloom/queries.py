@@ -11,16 +11,18 @@ fresh folder in the cluster's shared checkpoint folder.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from starloom import catalog, sinks
+from starloom.jobs import backfill, erasure
 from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
 from starloom.operators import quality
-from starloom.plans import batches, listening, music, sessions, travel
+from starloom.plans import batches, listening, music, sessions, stays, travel, trends
 from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
 from starloom.sources.schemas import ARRIVAL_RECORD
@@ -90,6 +92,21 @@ def top_arrival_days(spark: SparkSession, source_dir: str, k: int = 3) -> DataFr
     return travel.top_arrival_days(fact, travel.dim_arrival_date(arrivals), k)
 
 
+def visitors_present_by_port(spark: SparkSession, source_dir: str) -> DataFrame:
+    return stays.visitors_present_by_port(_raw(spark, source_dir).arrival_records)
+
+
+def stay_factor_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return travel_jobs.stay_factor_job(_raw(spark, source_dir).arrival_records, f"{work_dir(spark, 'stay-factors')}/groups")
+
+
+def strict_arrivals_load(spark: SparkSession, source_dir: str, raise_error: bool = False) -> DataFrame:
+    raw, base = _raw(spark, source_dir), work_dir(spark, "strict-arrivals")
+    return travel_jobs.strict_arrivals_load(
+        raw.arrival_records, raw.port_label_lines, f"{base}/fact_immigration", f"{base}/unknown_codes", raise_error
+    )
+
+
 def travel_key_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key checks on the six travel tables; raises at the first failed check."""
     raw = _raw(spark, source_dir)
@@ -238,6 +255,18 @@ def listener_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame
     return listening.listener_cohort_retention(_raw(spark, source_dir).listen_log)
 
 
+def songs_heard_together(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return trends.songs_heard_together(_raw(spark, source_dir).listen_log, f"{work_dir(spark, 'song-pairs')}/names", k)
+
+
+def user_history_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return trends.user_history_dimension(_raw(spark, source_dir).listen_log)
+
+
+def weekly_song_chart(spark: SparkSession, source_dir: str) -> DataFrame:
+    return music_jobs.weekly_song_chart(*_log_and_catalog(spark, source_dir), work_dir(spark, "song-chart"))
+
+
 def unmatched_play_reasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return listening.unmatched_play_reasons(*_log_and_catalog(spark, source_dir))
 
@@ -358,6 +387,22 @@ def stage_run_period(spark: SparkSession, source_dir: str, run_date: datetime.da
     return batches.stage_run_period(_raw(spark, source_dir).listen_log, run_date, path)
 
 
+def dated_backfill_job(
+    spark: SparkSession, source_dir: str, checks: Sequence[tuple[str, object]] = (backfill.NO_NULL_SONG_ID,)
+) -> DataFrame:
+    return backfill.dated_backfill_job(*_log_and_catalog(spark, source_dir), work_dir(spark, "backfill"), checks)
+
+
+def listener_erasure_job(spark: SparkSession, source_dir: str, user_ids: Sequence[int] = (77,)) -> DataFrame:
+    """Erase listeners from stored copies of the log and the lake-rule tables."""
+    log, catalog_df = _log_and_catalog(spark, source_dir)
+    base = work_dir(spark, "erasure")
+    tables = {"listen_log": log, "users": music.users_any_play(log), "songplays": music.songplays_lake(log, catalog_df)}
+    for name, df in tables.items():
+        df.write.parquet(f"{base}/{name}")
+    return erasure.erase_listeners(spark, {name: f"{base}/{name}" for name in tables}, user_ids, f"{base}/remaining")
+
+
 # Profiles and checks
 
 

@@ -47,6 +47,10 @@ LOG_EVENT = T.StructType(
     ]
 )
 
+# The typed staging table of app events: whole numbers only, userId as a number.
+_STAGED_TYPES = {"length": T.DecimalType(18, 0), "registration": T.DecimalType(18, 0), "userId": T.IntegerType()}
+STAGED_EVENT = T.StructType([T.StructField(f.name, _STAGED_TYPES.get(f.name, f.dataType)) for f in LOG_EVENT])
+
 # The per-day event CSV export: seventeen text fields in this order.
 EVENT_CSV_FIELDS = [
     "artist",

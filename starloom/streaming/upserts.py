@@ -94,10 +94,11 @@ def users_table(state: DataFrame) -> DataFrame:
 
 def store_user_batch(batch: DataFrame, base: str, batch_id: int) -> None:
     """Store micro-batch ``batch_id`` of log events in the user table under ``base``."""
-    _store_batch(merge_users(user_batch_rows(batch)), base, batch_id)
+    store_batch(merge_users(user_batch_rows(batch)), base, batch_id)
 
 
-def _store_batch(rows: DataFrame, base: str, batch_id: int) -> None:
+def store_batch(rows: DataFrame, base: str, batch_id: int) -> None:
+    """Store the reduced rows of one micro-batch; a replay overwrites them."""
     rows.write.mode("overwrite").parquet(f"{base}/batches/batch_id={batch_id}")
 
 
@@ -117,7 +118,7 @@ def current_state(
     return state if later is None else merge(state.unionByName(later.drop("batch_id")))
 
 
-def _run_upserts(
+def run_upserts(
     stream: DataFrame,
     store: Callable[[DataFrame, str, int], None],
     base: str,
@@ -159,7 +160,7 @@ def streaming_user_levels(
     stream = log_stream(spark, log_dir, fmt, max_files_per_trigger)
     if fmt != "parquet":
         stream = stream.withColumn("source_file", F.col("_metadata.file_path"))
-    return users_table(_run_upserts(stream, store_user_batch, base, checkpoint, USER_STATE, merge_users))
+    return users_table(run_upserts(stream, store_user_batch, base, checkpoint, USER_STATE, merge_users))
 
 
 SESSION_ORDER = ["source_file", "_ts", "sessionId", "itemInSession"]
@@ -215,7 +216,7 @@ def session_table(state: DataFrame) -> DataFrame:
 
 def store_session_batch(batch: DataFrame, base: str, batch_id: int) -> None:
     """Store micro-batch ``batch_id`` of export rows in the lookup table under ``base``."""
-    _store_batch(merge_sessions(session_batch_rows(batch)), base, batch_id)
+    store_batch(merge_sessions(session_batch_rows(batch)), base, batch_id)
 
 
 def event_csv_stream(spark: SparkSession, csv_dir: str, fmt: str = "csv", max_files_per_trigger: int | None = None) -> DataFrame:
@@ -255,4 +256,4 @@ def streaming_session_lookup(
     (last write wins per (sessionId, itemInSession)), then stop; returns the
     current table."""
     stream = event_csv_stream(spark, csv_dir, fmt, max_files_per_trigger)
-    return session_table(_run_upserts(stream, store_session_batch, base, checkpoint, SESSION_STATE, merge_sessions))
+    return session_table(run_upserts(stream, store_session_batch, base, checkpoint, SESSION_STATE, merge_sessions))

@@ -7,10 +7,11 @@ import os
 import pytest
 
 from starloom import queries as Q
+from starloom.jobs import backfill, erasure
 from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
-from starloom.plans import batches, keyed, listening, music, sessions, travel
+from starloom.plans import batches, keyed, listening, music, sessions, stays, travel, trends
 from tests.helpers import assert_same_rows, duck_for
 
 CASES = {
@@ -65,6 +66,14 @@ CASES = {
     "period_refresh_load": (Q.period_refresh_load, batches.PERIOD_REFRESH_LOAD_SQL),
     "source_key_profile": (Q.source_key_profile, Q.SOURCE_KEY_PROFILE_SQL),
     "arrival_column_profile": (Q.arrival_column_profile, Q.ARRIVAL_COLUMN_PROFILE_SQL),
+    "songs_heard_together": (Q.songs_heard_together, trends.SONGS_HEARD_TOGETHER_SQL),
+    "weekly_song_chart": (Q.weekly_song_chart, trends.WEEKLY_SONG_CHART_SQL),
+    "user_history_dimension": (Q.user_history_dimension, trends.USER_HISTORY_DIMENSION_SQL),
+    "visitors_present_by_port": (Q.visitors_present_by_port, stays.VISITORS_PRESENT_BY_PORT_SQL),
+    "stay_factor_report": (Q.stay_factor_report, stays.STAY_FACTOR_REPORT_SQL),
+    "strict_arrivals_load": (Q.strict_arrivals_load, travel_jobs.STRICT_ARRIVALS_LOAD_SQL),
+    "dated_backfill_job": (Q.dated_backfill_job, backfill.DATED_BACKFILL_JOB_SQL),
+    "listener_erasure_job": (Q.listener_erasure_job, erasure.LISTENER_ERASURE_JOB_SQL),
     "travel_star_job": (Q.travel_star_job, travel_jobs.TRAVEL_STAR_JOB_SQL),
     "session_tables_job": (Q.session_tables_job, session_jobs.SESSION_TABLES_JOB_SQL),
     "warehouse_star_job": (Q.warehouse_star_job, music_jobs.WAREHOUSE_STAR_JOB_SQL),
