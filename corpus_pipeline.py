@@ -25,12 +25,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Of each group of near copies the document with the smallest doc_id stays, once.
 
-    Documents without a doc_id can't be told apart by it and stay.
+    Rows that share a doc_id are told apart by their text; those without one come last.
     """
-    groups = simhash.near_duplicates(docs)
-    first = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where(F.col("doc_id").isNull()))
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_id"))
+    named = docs.withColumn("_row", name)
+    groups = simhash.near_duplicates(named.select(F.col("_row").alias("doc_id"), "text"))
+    first = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias("_row")).distinct()
+    return named.join(first, "_row", "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def hide_identifiers(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
