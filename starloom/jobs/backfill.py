@@ -57,22 +57,22 @@ def dated_backfill_job(
     """
     spark = log.sparkSession
     ensure_utc(spark)
-    report = []
+    report, schemas = [], {}
     for day in run_dates(log):
         staged = batches.stage_run_period(log, day, f"{out}/staging_events")
         fact_path = f"{out}/songplays/run_date={day}"
-        fact_rows = sinks.write_counted(
-            music.songplays_hashed(staged, song_catalog), lambda d, p=fact_path: sinks.parquet_overwrite(d, p)
-        )
+        fact = music.songplays_hashed(staged, song_catalog)
+        fact_rows = sinks.write_counted(fact, lambda d, p=fact_path: sinks.parquet_overwrite(d, p))
         incoming = {
             "users": music.users_distinct_plays(staged),
-            "time": music.time_fact_rows(spark.read.parquet(fact_path)),
+            "time": music.time_fact_rows(spark.read.schema(fact.schema).parquet(fact_path)),
         }
         if not report:
             incoming["songs"] = music.songs_distinct_rounded(song_catalog)
             incoming["artists"] = music.artists_distinct_rounded(song_catalog)
         added = {name: _append_new_keys(f"{out}/{name}", rows, KEYS[name]) for name, rows in incoming.items()}
-        stored = {name: spark.read.parquet(f"{out}/{name}") for name in ("songplays", *KEYS)}
+        schemas |= {"songplays": fact.schema} | {name: rows.schema for name, rows in incoming.items()}
+        stored = {name: spark.read.schema(schema).parquet(f"{out}/{name}") for name, schema in schemas.items()}
         for query, expected in checks:
             observed = catalog.sql_over_views(spark, stored, query).first()
             if observed is None or observed[0] != expected:
