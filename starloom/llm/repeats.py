@@ -9,9 +9,9 @@ settled as a whole, by the smallest document that holds them.
 Different spans of one run may still share windows. They go to the same shard,
 which builds an FM-index over its spans and streams each of them through it:
 a backward search tells which stretches an earlier document holds. A run with
-more different spans than a shard takes has its windows grouped by their hash
-instead, so a passage that very many documents share is counted and never
-paired, and no shard outgrows its task.
+more spans than a shard takes has its windows grouped by their hash instead, so
+a passage that very many documents share, or one document repeats very often,
+is counted and never paired, and no shard outgrows its task.
 """
 
 from __future__ import annotations
@@ -94,6 +94,22 @@ def _repeated_in(shard: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
+def mark_spans(spans: DataFrame, shard_spans: int) -> DataFrame:
+    """Spans that share a run or content with others, and how they are settled.
+
+    ``later``: a smaller doc_id holds the same content. ``open``: the run has
+    other contents too. ``wide``: such a run has more than ``shard_spans``
+    spans. Equal ones count each, as one document can hold a content often.
+    """
+    first = spans.groupBy("run", "content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    mixed = first.groupBy("run").agg(F.count("*").alias("contents"), F.sum("n").alias("held")).where("contents > 1")
+    first = first.join(mixed, "run", "left").where("n > 1 or contents > 1")
+    return spans.join(first, ["run", "content"]).select(
+        "doc_id", "text_id", "start", "windows", "run", (F.col("doc_id") > F.col("first_id")).alias("later"),
+        F.col("contents").isNotNull().alias("open"), F.coalesce(F.col("held") > shard_spans, F.lit(False)).alias("wide"),
+    )
+
+
 def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_spans: int = SHARD_SPANS) -> DataFrame:
     """doc_id, n_words, n_removed and kept_text of every document.
 
@@ -136,16 +152,8 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, shard_spans: int = SHA
     texts.where("doc_id is not null and text is not null").mapInArrow(find, kinds).write.parquet(at)
     spans = spark.read.parquet(at)
 
-    # Contents by their first document, and whether their run has other contents too.
-    first = spans.groupBy("run", "content").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    mixed = first.groupBy("run").agg(F.count("*").alias("contents")).where("contents > 1")
-    first = first.join(mixed, "run", "left").where("n > 1 or contents > 1")
-    marked = spans.join(first, ["run", "content"]).select(
-        *row, "start", "windows", "run", (F.col("doc_id") > F.col("first_id")).alias("later"),
-        F.col("contents").isNotNull().alias("open"), F.coalesce(F.col("contents") > shard_spans, F.lit(False)).alias("wide"),
-    )
     at = work_dir(spark, "marked-spans")
-    marked.where("later or open").write.parquet(at)
+    mark_spans(spans, shard_spans).where("later or open").write.parquet(at)
     marked = spark.read.parquet(at)
 
     # The first document of each content, where contents differ: its words, or each window of a wide run.
