@@ -9,9 +9,14 @@ Probabilities are proportional to 1 + z + z^2 / 2 of the network's outputs z,
 the start of the exponential's series. Their sum over all characters follows
 from the hidden layer alone, so scoring never computes the other outputs.
 
+Frequent characters are one symbol each, all others a sequence of symbols, so
+that no two characters of the corpus look alike. A character's log-probability
+is the sum over its symbols.
+
 The network is trained on the whole corpus. In each round every task starts
-from the common weights, trains on a seeded share of the positions of all its
-documents, and the tasks' weights are averaged by the positions they saw.
+from the common weights and trains on a share of its documents' positions, and
+the tasks' weights are averaged by the positions they saw. The shares of the
+rounds together hold every position.
 """
 
 from __future__ import annotations
@@ -24,11 +29,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SIDE = 4  # characters seen on each side
-SYMBOLS = 48  # 0 is padding, 1 any rare character, the rest are the most frequent ones
+SIDE = 4  # symbols seen on each side
+# 0 is padding. The next few each start the code of a rarer character and are followed
+# by so many other symbols; the rest are the most frequent characters.
+SYMBOLS = 48
+FOLLOWED_BY = (1, 1, 2, 4)
 HIDDEN = 16
 SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
-BATCH = 1024
+STRETCH, STRETCHES = 128, 16  # neighbouring positions trained on together, and how many such at once
 POSITIONS = 1 << 13  # positions scored at once
 # Weights are summed as whole numbers, so their mean doesn't depend on the order.
 SCALE = 1 << 24
@@ -40,8 +48,8 @@ def _points(text: str) -> np.ndarray:
     return np.where((points >= 48) & (points <= 57), 48, points)
 
 
-def common_characters(docs: DataFrame) -> list[int]:
-    """The most frequent code points of all texts."""
+def ranked_characters(docs: DataFrame) -> np.ndarray:
+    """All code points of all texts, the most frequent first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,22 +58,40 @@ def common_characters(docs: DataFrame) -> list[int]:
                 yield pa.RecordBatch.from_arrays([n.field(0).cast(pa.int64()), n.field(1)], ["point", "n"])
 
     counts = docs.where("text is not null").select("text").mapInArrow(count, "point long, n long")
-    rows = counts.groupBy("point").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "point").limit(SYMBOLS - 2).collect()
-    return [r["point"] for r in rows]
+    rows = counts.groupBy("point").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "point").collect()
+    return np.array([r["point"] for r in rows], dtype=np.int64)
+
+
+def symbol_codes(count: int) -> np.ndarray:
+    """The symbols of the ``count`` most frequent characters, a row each, filled up with 0."""
+    codes = np.zeros((count, 1 + max(FOLLOWED_BY)), dtype=np.uint8)
+    done = min(count, SYMBOLS - 1 - len(FOLLOWED_BY))
+    codes[:done, 0] = np.arange(done) + 1 + len(FOLLOWED_BY)
+    for first, more in enumerate(FOLLOWED_BY, 1):
+        number = np.arange(min(count - done, (SYMBOLS - 1) ** more))
+        part = codes[done : done + len(number)]
+        part[:, 0] = first
+        for i in range(more):
+            part[:, i + 1] = number // (SYMBOLS - 1) ** i % (SYMBOLS - 1) + 1
+        done += len(number)
+    return codes
 
 
 class Encoder:
     """Texts as symbols, with padding before, between and after them."""
 
-    def __init__(self, characters: list[int]):
-        self.table = np.ones(0x110000, dtype=np.uint8)
-        self.table[characters] = np.arange(2, len(characters) + 2)
+    def __init__(self, characters: np.ndarray):
+        codes = symbol_codes(len(characters))
+        self.table = np.zeros((0x110000, codes.shape[1]), dtype=np.uint8)
+        self.table[characters] = codes
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All symbols in a row, and each text's number of symbols."""
+    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All symbols in a row, and each text's number of symbols and of characters."""
         gap = np.zeros(SIDE, dtype=np.uint8)
-        coded = [self.table[_points(t)] for t in texts]
-        return np.concatenate([gap, *(x for c in coded for x in (c, gap))]), np.array([len(c) for c in coded])
+        points = [_points(t) for t in texts]
+        coded = [c[c > 0] for c in (self.table.take(p, axis=0) for p in points)]
+        sizes, characters = (np.array([len(x) for x in of], dtype=np.int64) for of in (coded, points))
+        return np.concatenate([gap, *(x for c in coded for x in (c, gap))]), sizes, characters
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -78,28 +104,50 @@ def first_weights(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
 
 
-def _around(at: np.ndarray) -> np.ndarray:
-    """Positions on both sides of each of ``at``."""
-    return at[:, None] + np.r_[-SIDE:0, 1 : SIDE + 1]
-
-
-def train(weights: np.ndarray, symbols: np.ndarray, targets: np.ndarray, state: dict, rate: float) -> np.ndarray:
-    """One pass of Adam over ``targets``, positions in ``symbols`` to predict."""
-    eye = np.eye(SYMBOLS, dtype=np.float32)
-    for low in range(0, len(targets), BATCH):
-        at = targets[low : low + BATCH]
-        seen, truth = symbols[_around(at)], symbols[at]
-        embed, bias, out, out_bias = unpack(weights)
-        hidden = np.tanh(bias + sum(embed[j][seen[:, j]] for j in range(2 * SIDE)))
-        z = hidden @ out + out_bias
-        size = z * (z / 2 + 1) + 1
-        error = (1 + z) / size.sum(axis=1, keepdims=True)
-        row = np.arange(len(at))
-        error[row, truth] -= (1 + z[row, truth]) / size[row, truth]
-        error /= len(at)
-        inner = error @ out.T * (1 - hidden * hidden)
-        slopes = [eye[seen[:, j]].T @ inner for j in range(2 * SIDE)]
-        slope = np.concatenate([np.ravel(x) for x in (np.stack(slopes), inner.sum(axis=0), hidden.T @ error, error.sum(axis=0))])
+def slopes(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Of the mean negative log-probability of all symbols but padding.
+
+    ``symbols`` has a stretch in each row; its outer ``SIDE`` ones are only seen.
+    As in scoring, the hidden layer stands for the outputs of all characters.
+    """
+    embed, bias, out, out_bias = unpack(weights)
+    count, length = symbols.shape[0], symbols.shape[1] - 2 * SIDE
+    truth = symbols[:, SIDE:-SIDE].ravel()
+    hidden = np.tile(bias, (count * length, 1))
+    for table, j in zip(embed, (*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1))):
+        hidden += table.take(symbols[:, j : j + length].ravel(), axis=0)
+    np.tanh(hidden, out=hidden)
+    form, linear = out @ out.T, out @ (1 + out_bias)
+    constant = SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2
+    spread = hidden @ form
+    total = np.einsum("ij,ij->i", hidden, spread / 2 + linear) + constant
+    column = np.ascontiguousarray(out.T).take(truth, axis=0)
+    z = np.einsum("ij,ij->i", hidden, column) + out_bias[truth]
+    used = (truth > 0) / np.float32(max(1, np.count_nonzero(truth)))
+    all_, own = used / total, used * (1 + z) / (z * (z / 2 + 1) + 1)
+    inner = (all_[:, None] * (spread + linear) - own[:, None] * column) * (1 - hidden * hidden)
+
+    # Sums by symbol, of each position with those around it that see it.
+    around = np.zeros((count, length + 4 * SIDE, HIDDEN), dtype=np.float32)
+    around[:, 2 * SIDE : -2 * SIDE] = inner.reshape(count, length, HIDDEN)
+    shape = (count, length + 2 * SIDE, (2 * SIDE + 1) * HIDDEN)
+    seen_by = np.lib.stride_tricks.as_strided(around, shape, around.strides, writeable=False).reshape(-1, shape[2])
+    one = np.eye(SYMBOLS, dtype=np.float32).take(symbols, axis=0)
+    by_symbol = (one.reshape(-1, SYMBOLS).T @ seen_by).reshape(SYMBOLS, 2 * SIDE + 1, HIDDEN)
+    embed_slope = np.delete(by_symbol[:, ::-1], SIDE, axis=1).transpose(1, 0, 2)
+
+    one = one[:, SIDE:-SIDE].reshape(-1, SYMBOLS)
+    weighted = hidden * all_[:, None]
+    out_slope = np.outer(weighted.sum(axis=0), 1 + out_bias) + weighted.T @ hidden @ out - (hidden * own[:, None]).T @ one
+    bias_slope = all_.sum() * (1 + out_bias) + weighted.sum(axis=0) @ out - own @ one
+    return np.concatenate([np.ravel(x) for x in (embed_slope, inner.sum(axis=0), out_slope, bias_slope)])
+
+
+def train(weights: np.ndarray, symbols: np.ndarray, starts: np.ndarray, state: dict, rate: float) -> np.ndarray:
+    """One pass of Adam over the stretches of ``symbols`` whose first positions are ``starts``."""
+    for low in range(0, len(starts), STRETCHES):
+        at = starts[low : low + STRETCHES, None] + np.arange(-SIDE, STRETCH + SIDE)
+        slope = slopes(weights, symbols[at])
         state["n"] = n = state.get("n", 0) + 1
         state["m"] = 0.9 * state.get("m", 0) + 0.1 * slope
         state["v"] = 0.99 * state.get("v", 0) + 0.01 * slope * slope
@@ -136,8 +184,13 @@ def log_probabilities(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return result
 
 
-def fit_network(docs: DataFrame, characters: list[int], rounds: int = 3, share: int = 64, rate: float = 0.03, seed: int = 0) -> np.ndarray:
-    """Weights after ``rounds`` over the corpus, each on one in ``share`` positions."""
+def training_starts(count: int, turn: int, share: int) -> np.ndarray:
+    """Where the stretches of a round start among ``count`` symbols; ``share`` rounds in a row take all."""
+    return np.arange(SIDE, count, STRETCH)[turn % share :: share]
+
+
+def fit_network(docs: DataFrame, characters: np.ndarray, rounds: int = 3, share: int = 64, rate: float = 0.03, seed: int = 0) -> np.ndarray:
+    """Weights after ``rounds`` over the corpus, each on the next one in ``share`` stretches."""
     weights = first_weights(seed)
     texts = docs.where("text is not null").select("text")
 
@@ -148,12 +201,12 @@ def fit_network(docs: DataFrame, characters: list[int], rounds: int = 3, share:
             encode, state, own, seen = Encoder(characters), {}, start, 0
             for batch in batches:
                 for low in range(0, batch.num_rows, 256):
-                    symbols, _ = encode(batch.column(0).slice(low, 256).to_pylist())
-                    inside = np.flatnonzero(symbols)
+                    symbols, _, _ = encode(batch.column(0).slice(low, 256).to_pylist())
+                    starts = training_starts(len(symbols), turn, share)
+                    symbols = np.append(symbols, np.zeros(STRETCH + SIDE, dtype=np.uint8))
                     random = np.random.default_rng([seed, turn, len(symbols)])
-                    chosen = random.permutation(inside[random.integers(share) :: share])
-                    own = train(own, symbols, chosen, state, rate / (1 + turn))
-                    seen += len(chosen)
+                    own = train(own, symbols, random.permutation(starts), state, rate / (1 + turn))
+                    seen += np.count_nonzero(symbols[starts[:, None] + np.arange(STRETCH)])
             if seen:
                 summed = np.round(own.astype(np.float64) * SCALE).astype(np.int64) * seen
                 columns = [np.arange(len(own) + 1), np.append(summed, seen)]
@@ -172,11 +225,12 @@ def score_documents(docs: DataFrame, rounds: int = 3, share: int = 64, seed: int
     """doc_id, n_chars, log_likelihood (the sum) and mean_log_likelihood of every document.
 
     The network is trained on ``docs`` itself, in ``rounds`` over one in
-    ``share`` characters. Null and empty texts have 0
+    ``share`` stretches of text, other ones each time: with at least as many
+    rounds as shares, on every character. Null and empty texts have 0
     characters, sum 0 and a null mean; repeated rows score alike; other
     columns are ignored; an empty table gives no rows.
     """
-    characters = common_characters(docs)
+    characters = ranked_characters(docs)
     weights = fit_network(docs, characters, rounds, share, seed=seed)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
@@ -185,10 +239,10 @@ def score_documents(docs: DataFrame, rounds: int = 3, share: int = 64, seed: int
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                symbols, sizes = encode([t or "" for t in part.column(1).to_pylist()])
+                symbols, sizes, lengths = encode([t or "" for t in part.column(1).to_pylist()])
                 sums = np.concatenate([[0.0], np.cumsum(log_probabilities(weights, symbols), dtype=np.float64)])
                 starts = np.cumsum(sizes + SIDE) - sizes - SIDE
-                columns = [part.column(0), pa.array(sizes), pa.array(sums[starts + sizes] - sums[starts])]
+                columns = [part.column(0), pa.array(lengths), pa.array(sums[starts + sizes] - sums[starts])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_chars", "log_likelihood"])
 
     scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, n_chars long, log_likelihood double")
