@@ -189,7 +189,7 @@ def training_starts(count: int, turn: int, share: int) -> np.ndarray:
     return np.arange(SIDE, count, STRETCH)[turn % share :: share]
 
 
-def fit_network(docs: DataFrame, characters: np.ndarray, rounds: int = 3, share: int = 64, rate: float = 0.03, seed: int = 0) -> np.ndarray:
+def fit_network(docs: DataFrame, characters: np.ndarray, rounds: int = 3, share: int = 3, rate: float = 0.03, seed: int = 0) -> np.ndarray:
     """Weights after ``rounds`` over the corpus, each on the next one in ``share`` stretches."""
     weights = first_weights(seed)
     texts = docs.where("text is not null").select("text")
@@ -221,7 +221,7 @@ def fit_network(docs: DataFrame, characters: np.ndarray, rounds: int = 3, share:
     return weights
 
 
-def score_documents(docs: DataFrame, rounds: int = 3, share: int = 64, seed: int = 0) -> DataFrame:
+def score_documents(docs: DataFrame, rounds: int = 3, share: int = 3, seed: int = 0) -> DataFrame:
     """doc_id, n_chars, log_likelihood (the sum) and mean_log_likelihood of every document.
 
     The network is trained on ``docs`` itself, in ``rounds`` over one in

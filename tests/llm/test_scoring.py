@@ -22,6 +22,17 @@ def test_gibberish_in_a_rare_script_scores_below_text(spark):
     shuffled = "".join(np.random.default_rng(0).permutation(list(greek)))
     rows = [(i, latin) for i in range(80)] + [(i, rare) for i in range(80, 120)] + [(i, greek) for i in range(120, 130)] + [(130, shuffled)]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
-    found = {r.doc_id: r for r in scoring.score_documents(table, rounds=3, share=3).collect()}
+    found = {r.doc_id: r for r in scoring.score_documents(table).collect()}
     assert found[120].n_chars == len(greek)
     assert found[120].mean_log_likelihood > found[130].mean_log_likelihood + 0.1
+
+
+def test_the_default_rounds_train_on_every_position():
+    import inspect
+
+    given = {k: p.default for k, p in inspect.signature(scoring.score_documents).parameters.items()}
+    seen = np.zeros(10_000 + scoring.STRETCH, dtype=int)
+    for turn in range(given["rounds"]):
+        for start in scoring.training_starts(10_000, turn, given["share"]):
+            seen[start : start + scoring.STRETCH] += 1
+    assert (seen[scoring.SIDE : 10_000] == 1).all()
