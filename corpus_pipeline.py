@@ -17,9 +17,12 @@ from starloom.session import work_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents go whose text is in no language: null texts and those without letters."""
+    """Documents go whose text is in no language: null texts and those without letters.
+
+    Where no document is labelled, there is no language to find, and all texts with letters stay.
+    """
     found = language.identify_language(docs, language.language_profiles(docs))
-    return found.where(F.col("lang_pred") != language.UNDETERMINED).select(*docs.columns)
+    return found.where((F.col("lang_pred") != language.UNDETERMINED) | F.col("text").rlike(r"\p{L}")).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
