@@ -23,10 +23,12 @@ PATTERNS = {
     "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d\.\d\d\.\d{4}(?![\w/])|(?<![\w./])\d\d/\d\d/\d{4}(?![\w/])",
     "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
-DATE_FORMATS = {r"^\d{4}-": "yyyy-MM-dd", r"^\d\d\.": "dd.MM.yyyy", r"^\d\d/": "MM/dd/yyyy"}
+#: Of two that a date fits, the later one counts.
+DATE_FORMATS = {"yyyy-MM-dd": r"^\d{4}-", "dd.MM.yyyy": r"^\d\d\.", "dd/MM/yyyy": r"^\d\d/", "MM/dd/yyyy": r"^\d\d/"}
 ROUNDS = 8
-#: Dates are permuted within the 36,525 days from here, 75 times 487.
-FIRST_DAY, DAYS = "1925-01-01", (75, 487)
+#: Dates are permuted within 100 years, such as 1925 to 2024, or what the years 1 to 9999 leave
+#: of them. For each number of days that these can have, one of its divisors.
+DAYS = {36525: 487, 36524: 397, 27393: 397, 8766: 487}
 
 
 def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: str, domain: Column) -> Column:
@@ -116,13 +118,26 @@ def _social(match: Column, key: str) -> Column:
 
 
 def _date(match: Column, key: str) -> Column:
-    """Valid dates of the permuted range; others stay."""
+    """Valid dates move within their 100 years; others stay."""
+
+    def moved(day: Column) -> Column:
+        century = (F.floor((F.year(day) - 25) / 100) * 100 + 25).cast("int")
+        first = F.make_date(F.greatest(century, F.lit(1)), F.lit(1), F.lit(1))
+        days = F.datediff(F.make_date(F.least(century + 99, F.lit(9999)), F.lit(12), F.lit(31)), first) + 1
+
+        def within(x: Column) -> Column:
+            size = F.element_at(F.create_map(*(F.lit(n) for pair in DAYS.items() for n in pair)), x["days"]).cast("long")
+            at = F.datediff(day, x["first"]).cast("long")
+            pair = feistel(F.floor(at / size), at % size, (F.floor(x["days"] / size), size), key, F.concat(F.lit("date"), century))
+            return let(pair, lambda p: F.date_add(x["first"], (p["a"] * size + p["b"]).cast("int")))
+
+        return let(F.struct(first.alias("first"), days.alias("days")), within)
+
     result = match
-    for start, form in DATE_FORMATS.items():
-        day = F.datediff(F.try_to_timestamp(match, F.lit(form)).cast("date"), F.lit(FIRST_DAY).cast("date")).cast("long")
-        pair = feistel(F.floor(day / DAYS[1]), day % DAYS[1], tuple(F.lit(n).cast("long") for n in DAYS), key, F.lit("date"))
-        moved = let(pair, lambda p: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (p["a"] * DAYS[1] + p["b"]).cast("int")), form))
-        result = F.when(match.rlike(start) & day.between(0, DAYS[0] * DAYS[1] - 1), moved).otherwise(result)
+    for form, start in DATE_FORMATS.items():
+        day = F.try_to_timestamp(match, F.lit(form)).cast("date")
+        valid = match.rlike(start) & F.coalesce(F.year(day).between(1, 9999), F.lit(False))
+        result = F.when(valid, F.date_format(let(day, moved), form)).otherwise(result)
     return result
 
 
@@ -156,8 +171,8 @@ def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the identifiers in ``text`` replaced under ``key``.
 
     E-mail and IPv4 addresses, phone numbers, US social security numbers,
-    valid card numbers and valid dates from 1925 to 2024 are replaced. All
-    other text, all other columns and the order of columns stay; null texts
+    valid card numbers and valid dates are replaced. All other
+    text, all other columns and the order of columns stay; null texts
     stay null; equal rows stay equal; an empty table stays empty. Whoever
     holds the key can compute the pseudonym of a known value.
     """
