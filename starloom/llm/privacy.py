@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from starloom.llm.expressions import let
 
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+#: Card numbers as they are usually grouped. Groups of four can belong to several cards or to numbers beside one.
+_FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3}(?![ -]?\d))?"
+_CARD = rf"(?:{_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{13,19}})(?![\w-])"
 #: Where identifiers may stand, by kind. Cards and dates are then validated.
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}",
@@ -21,7 +24,7 @@ PATTERNS = {
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\w+])\+\d{8,15}(?!\w)",
     "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d\.\d\d\.\d{4}(?![\w/])|(?<![\w./])\d\d/\d\d/\d{4}(?![\w/])",
-    "card": r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w-])",
+    "card": rf"(?<![\w.+-])(?:{_CARD}|(?!(?:\d++[ -])+{_CARD})\d(?:[ -]?\d){{12,18}}(?![\w-]))",
 }
 #: Of two that a date fits, the later one counts.
 DATE_FORMATS = {"yyyy-MM-dd": r"^\d{4}-", "dd.MM.yyyy": r"^\d\d\.", "dd/MM/yyyy": r"^\d\d/", "MM/dd/yyyy": r"^\d\d/"}
@@ -90,12 +93,31 @@ def luhn_sum(digits: Column) -> Column:
 
 
 def _card(match: Column, key: str) -> Column:
-    def of(d: Column) -> Column:
+    def of(card: Column, d: Column) -> Column:
         body = permute_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, "card")
         check = let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(d) % 10 == 0, with_digits(match, check)).otherwise(match)
+        return F.when(luhn_sum(d) % 10 == 0, with_digits(card, check)).otherwise(card)
+
+    def replaced(card: Column) -> Column:
+        return let(_digits(card), lambda d: of(card, d))
+
+    def turn(done: Column, _: Column) -> Column:
+        """The next four groups if they are a card, else the next group."""
 
-    return let(_digits(match), of)
+        def take(card: Column) -> Column:
+            found = (F.length(card) == 19) & (luhn_sum(_digits(card)) % 10 == 0)
+            size = F.when(found, 20).otherwise(5)
+            text = F.when(found, F.concat(replaced(card), F.substring(match, done["next"] + 19, F.lit(1))))
+            return F.struct(
+                F.concat(done["text"], text.otherwise(F.substring(match, done["next"], F.lit(5)))).alias("text"),
+                (done["next"] + size).alias("next"),
+            )
+
+        return let(F.substring(match, done["next"], F.lit(19)), take)
+
+    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
+    fours = F.aggregate(F.sequence(F.lit(0), F.floor(F.length(match) / 5).cast("int")), start, turn, lambda d: d["text"])
+    return F.when(match.rlike(f"^{_FOURS}$"), let(fours, lambda f: F.when(f != match, f).otherwise(replaced(match)))).otherwise(replaced(match))
 
 
 def _phone(match: Column, key: str) -> Column:

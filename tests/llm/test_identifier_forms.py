@@ -20,3 +20,14 @@ def test_dates_of_all_years(spark):
     years = [f"{y:04}-{m:02}-01" for y in (1, 24, 25, 1924, 1925, 2024, 2025, 9925, 9999) for m in range(1, 13)]
     moved = hidden(spark, years)
     assert len(set(moved)) == len(years) and all(re.fullmatch(r"\d{4}-\d\d-\d\d", x) for x in moved)
+
+
+def test_cards_beside_other_numbers(spark):
+    card = "4111 1111 1111 1111"
+    texts = [card, f"{card} 12/27", f"qty 2 {card}", f"2024 {card}", f"{card} 123", f"{card} {card}", "4111111111111111 123", "3782 822463 10005 7"]
+    found = hidden(spark, texts)
+    new = found[0]
+    assert new != card and found[1:6] == [t.replace(card, new) for t in texts[1:6]]
+    assert found[6] == new.replace(" ", "") + " 123"
+    assert re.fullmatch(r"\d{4} \d{6} \d{5} 7", found[7]) and found[7] != texts[7]
+    assert hidden(spark, ["4111 1111 1111 1112"]) == ["4111 1111 1111 1112"]
