@@ -14,6 +14,15 @@ from pyspark.sql import functions as F
 from starloom.llm.expressions import let
 
 _BYTE = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
+_PHONES = (
+    r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}",
+    r"\+\d(?:[ .-]?\d){7,14}",  # any country
+    r"\+\d{1,3} ?\(\d{1,4}\) ?\d(?:[ .-]?\d){4,10}",
+    r"\d{3} \d{3} \d{4}",
+    r"0\d(?:[ .-]\d\d){4}",  # as in France
+    r"0\d{2,4} (?:\d{3,4} \d{3,4}|\d{5,8})",  # as in Britain and Germany
+    r"[6-9]\d\d (?:\d{3} (?!000)\d{3}|\d\d \d\d \d\d)(?! \d)",  # as in Spain, but no round number
+)
 #: Card numbers as they are usually grouped. Groups of four can belong to several cards or to numbers beside one.
 _FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3}(?![ -]?\d))?"
 _CARD = rf"(?:{_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{13,19}})(?![\w-])"
@@ -21,7 +30,7 @@ _CARD = rf"(?:{_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{13,19}})(?![\w-])"
 PATTERNS = {
     "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@(?:[A-Za-z0-9-]++\.)++[A-Za-z]{2,}",
     "ip": rf"(?<![\d.])(?:{_BYTE}\.){{3}}{_BYTE}(?!\.?\d)",
-    "phone": r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\w)|(?<![\w+])\+\d{8,15}(?!\w)",
+    "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\w)",
     "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d\.\d\d\.\d{4}(?![\w/])|(?<![\w./])\d\d/\d\d/\d{4}(?![\w/])",
     "card": rf"(?<![\w.+-])(?:{_CARD}|(?!(?:\d++[ -])+{_CARD})\d(?:[ -]?\d){{12,18}}(?![\w-]))",

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from starloom.llm import privacy
 
 
@@ -31,3 +33,13 @@ def test_cards_beside_other_numbers(spark):
     assert found[6] == new.replace(" ", "") + " 123"
     assert re.fullmatch(r"\d{4} \d{6} \d{5} 7", found[7]) and found[7] != texts[7]
     assert hidden(spark, ["4111 1111 1111 1112"]) == ["4111 1111 1111 1112"]
+
+
+@pytest.mark.parametrize(
+    "phone",
+    ["+44 20 7946 0958", "+49 30 901820", "+33 1 23 45 67 89", "+34 612 345 678", "555 123 4567", "01 23 45 67 89", "030 901820", "612 345 678", "+49 (30) 901820"],
+)
+def test_phones_of_several_countries(spark, phone):
+    found = hidden(spark, [f"call {phone}, or not", "it cost 700 000 000 in 2024"])
+    assert phone not in found[0] and re.sub(r"\d", "0", found[0]) == re.sub(r"\d", "0", f"call {phone}, or not")
+    assert found[1] == "it cost 700 000 000 in 2024"
