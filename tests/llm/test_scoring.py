@@ -20,11 +20,11 @@ def test_gibberish_in_a_rare_script_scores_below_text(spark):
     rare = "".join(chr(c) for c in range(0xE0, 0xFF) if c != 0xF7) * 60
     greek = "καιτοπαιδιειδετηθαλασσακαιτοβουνο" * 25
     shuffled = "".join(np.random.default_rng(0).permutation(list(greek)))
-    rows = [(i, latin) for i in range(80)] + [(i, rare) for i in range(80, 120)] + [(i, greek) for i in range(120, 130)] + [(130, shuffled)]
+    rows = [(i, latin) for i in range(80)] + [(i, rare) for i in range(80, 120)] + [(i, greek) for i in range(120, 125)] + [(130, shuffled)]
     table = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
     found = {r.doc_id: r for r in scoring.score_documents(table).collect()}
     assert found[120].n_chars == len(greek)
-    assert found[120].mean_log_likelihood > found[130].mean_log_likelihood + 0.1
+    assert found[120].mean_log_likelihood > found[130].mean_log_likelihood + 1
 
 
 def test_the_default_rounds_train_on_every_position():
