@@ -3,8 +3,9 @@
 Patterns find where secrets may stand. What they can't tell is whether a
 string is a credential or an example that everybody pastes; how many
 repositories and owners share it can. Candidates are therefore counted over
-the whole corpus by a hash of their value: one that a single owner holds
-looks live, one that many owners hold is an example.
+the whole corpus by a hash of their value: one that many owners hold in many
+repositories is an example, all others look live. A leaked credential that was
+copied once or twice is still one.
 """
 
 from __future__ import annotations
@@ -62,14 +63,14 @@ def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
 
 
 def scan_secrets(
-    docs: DataFrame, repository: Column | None = None, owner: Column | None = None, max_owners: int = 1
+    docs: DataFrame, repository: Column | None = None, owner: Column | None = None, max_owners: int = 3, max_repositories: int = 9
 ) -> DataFrame:
     """doc_id and spans of every document.
 
     ``spans`` is an array of (kind, start, end, owners, repositories, live) by
     start, then kind. ``owners`` and ``repositories`` count who holds the same
     value anywhere in ``docs``; ``live`` tells values of at most
-    ``max_owners`` owners. Strings of kind "mixed" are only suspicious if
+    ``max_owners`` owners or ``max_repositories`` repositories. Strings of kind "mixed" are only suspicious if
     live, so the others of that kind are left out. ``repository`` and
     ``owner`` default to doc_id and source.
 
@@ -106,7 +107,7 @@ def scan_secrets(
     holders = each.select(F.col("s.value").alias("value"), "owner", "repository").distinct()
     by_owner = holders.groupBy("value", "owner").agg(F.count("*").alias("n"))
     shared = by_owner.groupBy("value").agg(F.count("*").alias("owners"), F.sum("n").alias("repositories"))
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) | (F.col("repositories") <= max_repositories)
     order = F.array_position(F.array(*map(F.lit, KINDS)), F.col("s.kind"))
     known = (
         each.withColumn("value", F.col("s.value")).join(shared, "value")
