@@ -8,7 +8,21 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import credentials, language, mixing, neighbours, packing, privacy, quality, repeats, scoring, simhash
+from starloom.llm import (
+    addresses,
+    credentials,
+    language,
+    mixing,
+    neighbours,
+    packing,
+    privacy,
+    quality,
+    ranking,
+    repeats,
+    scoring,
+    simhash,
+)
+from starloom.llm.addresses import Rule
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -108,3 +122,17 @@ def documents_without_repeats(spark: SparkSession, source_dir: str) -> DataFrame
     """How much of every document an earlier one already holds, and a checksum of the rest."""
     cut = repeats.remove_repeats(_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+#: Parts of the web that are always or never taken.
+PAGE_RULES = (Rule("block", "net"), Rule("allow", "example.net", "/en/"), Rule("block", "example.com", "/de/"), Rule("allow", "org", "/fr/"))
+
+
+def address_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's address is allowed, by rule or by vocabulary."""
+    return addresses.judge_addresses(_table(spark, source_dir, "pages"), PAGE_RULES)
+
+
+def best_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to see what of it the corpus holds."""
+    return ranking.rank_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"), k=20)
