@@ -42,6 +42,19 @@ def _is_mixed(value: str) -> bool:
     return bool(kinds) and len(set(value)) >= 12
 
 
+def _apart(spans: list[tuple[str, int, int, str]], known: list[tuple[str, int, int, str]]) -> list[tuple[str, int, int, str]]:
+    """Those of ``spans``, which are in order, that overlap none of ``known``; both are gone through once."""
+    others, kept, reach = sorted((s, e) for _, s, e, _ in known), [], 0
+    at = 0
+    for span in spans:
+        while at < len(others) and others[at][0] < span[2]:
+            reach = max(reach, others[at][1])
+            at += 1
+        if reach <= span[1]:
+            kept.append(span)
+    return kept
+
+
 def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
     """(kind, start, end, value) by start, then kind; positions count code points."""
     found = []
@@ -51,14 +64,8 @@ def find_candidates(text: str) -> list[tuple[str, int, int, str]]:
     if "AKIA" in text:
         found += [("access", *m.span(), m[0]) for m in ACCESS.finditer(text) if len(m[0]) >= 20]
     found += [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
-    base = list(found)
-
-    def known(start: int, end: int) -> bool:
-        return any(s < end and start < e for _, s, e, _ in base)
-
-    found += [("issued", *m.span(), m[0]) for m in ISSUED.finditer(text) if not known(*m.span())]
-    base = list(found)
-    found += [("mixed", *m.span(), m[0]) for m in MIXED.finditer(text) if _is_mixed(m[0]) and not known(*m.span())]
+    found += _apart([("issued", *m.span(), m[0]) for m in ISSUED.finditer(text)], found)
+    found += _apart([("mixed", *m.span(), m[0]) for m in MIXED.finditer(text) if _is_mixed(m[0])], found)
     return sorted(found, key=lambda x: (x[1], KINDS.index(x[0])))
 
 

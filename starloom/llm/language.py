@@ -43,13 +43,13 @@ def text_ngrams(text: str, longest: int) -> np.ndarray:
         return np.empty(0, dtype=np.uint64)
     keep = letter.copy()
     keep[1:] |= letter[:-1]  # one separator after each word
-    chars = np.concatenate([[0], np.where(letter, points, 0)[keep], [0]]).astype(np.uint64)
-    found, grams = [chars[chars > 0]], chars
+    chars = np.concatenate([[1], np.where(letter, points, 1)[keep], [1]]).astype(np.uint64)  # 1 is the separator
+    found, grams = [chars[chars > 1]], chars
     inner = np.ones(len(chars), dtype=bool)
     for n in range(2, longest + 1):
         grams = grams[:-1] * _STEP + chars[n - 1 :]
         if n > 2:
-            inner = inner[:-1] & (chars[n - 2 : -1] > 0)
+            inner = inner[:-1] & (chars[n - 2 : -1] > 1)
         else:
             inner = inner[:-1]
         found.append(grams[inner])
@@ -94,8 +94,9 @@ def language_profiles(labelled: DataFrame, size: int = 300, longest: int = 3) ->
         .groupBy("lang", "gram")
         .agg(F.sum("n").alias("n"))
     )
-    ranked = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram")) - 1
-    return counts.withColumn("rank", ranked).where(F.col("rank") < size).select("lang", "gram", "rank")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
+    # Compared as it is, the place is trimmed before the shuffle, so no language's n-grams meet in one task.
+    return counts.withColumn("place", place).where(F.col("place") <= size).select("lang", "gram", (F.col("place") - 1).alias("rank"))
 
 
 def identify_language(docs: DataFrame, profiles: DataFrame, longest: int = 3) -> DataFrame:

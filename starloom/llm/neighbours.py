@@ -111,7 +111,9 @@ def _search(vectors: DataFrame, count: int, tables: int, probes: int, seed: int)
                     axes = axes_of(batch, table, max(1, probes))
                     ids = batch.column(0).to_numpy()
                     split = np.array([blocks[b] for b in axes[:, 0]])
-                    parts = [(np.arange(len(ids)), axes[:, 0] << 24 | ids % split, True)]
+                    # Mixed first, as ids may have a common factor.
+                    mixed = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64)
+                    parts = [(np.arange(len(ids)), axes[:, 0] << 24 | mixed % split, True)]
                     asked = np.repeat(asks, axes.shape[1])
                     probed = axes[asks].ravel()
                     split = np.array([blocks.get(b, 0) for b in probed], dtype=np.int64)
@@ -171,7 +173,7 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest rows found for each query: query_id, rank, vec_id, score.
 
-    ``vectors``: vec_id (long) and embedding, all of one length; ``queries``
+    ``vectors``: vec_id (long) and embedding; ``queries``
     selects the rows to search for among all others. The score is the cosine
     in double precision; ties go to the smaller vec_id. More ``tables`` and
     ``probes`` find more of the true neighbours and compare more.
@@ -180,13 +182,16 @@ def nearest_neighbours(
     are kept: no other can be among the nearest. A query that meets fewer
     than ``k`` rows in its buckets looks into all buckets. Vectors that are
     null, zero or hold null or non-finite components are neither queries nor
-    found, nor are rows without an id. Rows with a repeated id are candidates
+    found, nor are those of another length than most have, nor are rows without an id. Rows with a repeated id are candidates
     of that id. Other columns are ignored; an empty table gives no rows.
     """
     spark = vectors.sparkSession
     rows = vectors.where(F.col("vec_id").isNotNull() & usable(F.col("embedding"))).select(
         "vec_id", "embedding", F.coalesce(queries, F.lit(False)).alias("asks")
     )
+    lengths = rows.groupBy(F.size("embedding").alias("length")).count().orderBy(F.desc("count"), "length").first()
+    if lengths:
+        rows = rows.where(F.size("embedding") == lengths["length"])
     alike = Window.partitionBy("embedding").orderBy("vec_id")
     first = (
         rows.withColumn("_n", F.row_number().over(alike))

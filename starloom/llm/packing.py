@@ -25,8 +25,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-# Distinct words whose ids a Python worker remembers (about 200 bytes each).
+# Distinct words whose ids a Python worker remembers, and the bytes of the longest such word (about 200 and at most 500 bytes each).
 CACHED_WORDS = 700_000
+CACHED_LENGTH = 64
 # Tokens per record batch handed back to Spark.
 BATCH_TOKENS = 2_000_000
 
@@ -73,7 +74,8 @@ class WordIds(dict):
             plain = letters.isalpha() and "\u03a3" not in text and unicodedata.is_normalized("NFC", text)
             found = self.letter_ids(letters) if plain and self.whole_letters else self.full_ids(text)
             ids = np.asarray(found, dtype="<u4").tobytes()
-        self[word] = ids
+        if len(word) <= CACHED_LENGTH:  # texts without spaces are one word
+            self[word] = ids
         return ids
 
     def text_ids(self, text: str) -> bytes:

@@ -8,7 +8,9 @@ functions; texts without an identifier are passed on as they are.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.expressions import let
@@ -18,13 +20,21 @@ _PHONES = (
     r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}",
     r"\+\d(?:[ .-]?\d){7,14}",  # any country
     r"\+\d{1,3} ?\(\d{1,4}\) ?\d(?:[ .-]?\d){4,10}",
-    r"\d{3} \d{3} \d{4}",
-    r"0\d(?:[ .-]\d\d){4}",  # as in France
-    r"0\d{2,4} (?:\d{3,4} \d{3,4}|\d{5,8})",  # as in Britain and Germany
-    r"[6-9]\d\d (?:\d{3} (?!000)\d{3}|\d\d \d\d \d\d)(?! \d)",  # as in Spain, but no round number
+    # Without a country code, numbers parted by spaces must not be beside others, as they are in tables.
+    r"(?<!\d )\d{3} \d{3} \d{4}(?! \d)",
+    r"(?<!\d )0\d(?:[ .-]\d\d){4}(?! \d)",  # as in France
+    r"(?<!\d )0\d{2,4} (?:\d{3,4} \d{3,4}|\d{5,8})(?! \d)",  # as in Britain and Germany
+    r"(?<!\d )[6-9]\d\d (?:\d{3} (?!000)\d{3}|\d\d \d\d \d\d)(?! \d)",  # as in Spain, but no round number
+)
+#: Country codes of one and two digits; all others have three.
+COUNTRY_CODE = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: First digits and lengths of the numbers that card issuers give out.
+CARD_NUMBER = (
+    r"^(?:4(?:\d{12}|\d{15}|\d{18})|(?:5[1-5]\d\d|222[1-9]|22[3-9]\d|2[3-6]\d\d|27[01]\d|2720)\d{12}|3[47]\d{13}"
+    r"|3(?:0[0-5]|[689]\d)\d{11}|35(?:2[89]|[3-8]\d)\d{12}|(?:50|5[6-9]|6\d)\d{11,17}|81\d{14,17})$"
 )
-#: Card numbers as they are usually grouped. Groups of four can belong to several cards or to numbers beside one.
-_FOURS = r"\d{4}(?:[ -]\d{4}){3,}(?:[ -]\d{1,3}(?![ -]?\d))?"
+#: Groups of four digits in a row, which may hold several cards, numbers beside one, or a table of other figures.
+_FOURS = r"\d{4}(?:[ \n-]\d{4}(?!\d)){3,}+(?:[ -]\d{1,3}(?![ -]?\d))?"
 _CARD = rf"(?:{_FOURS}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}}|\d{{13,19}})(?![\w-])"
 #: Where identifiers may stand, by kind. Cards and dates are then validated.
 PATTERNS = {
@@ -33,7 +43,7 @@ PATTERNS = {
     "phone": rf"(?<![\w+])(?:{'|'.join(_PHONES)})(?!\w)",
     "social": r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\w-])",
     "date": r"(?<![\w-])\d{4}-\d\d-\d\d(?![\w-])|(?<![\w./])\d\d\.\d\d\.\d{4}(?![\w/])|(?<![\w./])\d\d/\d\d/\d{4}(?![\w/])",
-    "card": rf"(?<![\w.+-])(?:{_CARD}|(?!(?:\d++[ -])+{_CARD})\d(?:[ -]?\d){{12,18}}(?![\w-]))",
+    "card": rf"(?<![\w.+-]){_CARD}",
 }
 #: Of two that a date fits, the later one counts.
 DATE_FORMATS = {"yyyy-MM-dd": r"^\d{4}-", "dd.MM.yyyy": r"^\d\d\.", "dd/MM/yyyy": r"^\d\d/", "MM/dd/yyyy": r"^\d\d/"}
@@ -101,41 +111,60 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
 
 
-def _card(match: Column, key: str) -> Column:
-    def of(card: Column, d: Column) -> Column:
-        body = permute_digits(F.substring(d, F.lit(1), F.length(d) - 1), key, "card")
+def _is_card(digits: Column) -> Column:
+    return digits.rlike(CARD_NUMBER) & F.when(F.length(digits) <= 19, luhn_sum(digits) % 10 == 0).otherwise(False)
+
+
+def _one_card(card: Column, key: str) -> Column:
+    """The issuer's four digits stay, the last one is the checksum."""
+
+    def of(d: Column) -> Column:
+        body = F.concat(F.substring(d, 1, 4), permute_digits(F.substring(d, F.lit(5), F.length(d) - 5), key, "card"))
         check = let(body, lambda b: F.concat(b, ((10 - luhn_sum(F.concat(b, F.lit("0"))) % 10) % 10).cast("string")))
-        return F.when(luhn_sum(d) % 10 == 0, with_digits(card, check)).otherwise(card)
+        return F.when(_is_card(d), with_digits(card, check)).otherwise(card)
 
-    def replaced(card: Column) -> Column:
-        return let(_digits(card), lambda d: of(card, d))
+    return let(_digits(card), of)
 
-    def turn(done: Column, _: Column) -> Column:
-        """The next four groups if they are a card, else the next group."""
 
-        def take(card: Column) -> Column:
-            found = (F.length(card) == 19) & (luhn_sum(_digits(card)) % 10 == 0)
-            size = F.when(found, 20).otherwise(5)
-            text = F.when(found, F.concat(replaced(card), F.substring(match, done["next"] + 19, F.lit(1))))
-            return F.struct(
-                F.concat(done["text"], text.otherwise(F.substring(match, done["next"], F.lit(5)))).alias("text"),
-                (done["next"] + size).alias("next"),
-            )
+def _card(match: Column, key: str) -> Column:
+    """A card, or the cards in a row of groups if they are half of it; a table of figures rarely holds as many."""
 
-        return let(F.substring(match, done["next"], F.lit(19)), take)
+    def starts(groups: Column) -> Column:
+        """Numbers of the groups that cards start with."""
 
-    start = F.struct(F.lit("").alias("text"), F.lit(1).alias("next"))
-    fours = F.aggregate(F.sequence(F.lit(0), F.floor(F.length(match) / 5).cast("int")), start, turn, lambda d: d["text"])
-    return F.when(match.rlike(f"^{_FOURS}$"), let(fours, lambda f: F.when(f != match, f).otherwise(replaced(match)))).otherwise(replaced(match))
+        def turn(done: Column, i: Column) -> Column:
+            card = F.concat(*(F.get(groups, i + k) for k in range(4)))
+            found = F.when(i >= done["next"], _is_card(card)).otherwise(False)
+            return F.when(found, F.struct((i + 4).alias("next"), F.concat(done["at"], F.array(i)).alias("at"))).otherwise(done)
+
+        none = F.struct(F.lit(0).alias("next"), F.array().cast("array<int>").alias("at"))
+        return F.aggregate(F.sequence(F.lit(0), F.size(groups) - 4), none, turn, lambda d: d["at"])
+
+    def replaced(at: Column) -> Column:
+        def part(first: Column, i: Column) -> Column:
+            """The card that starts with a group, and what stands between it and the next card."""
+            card = F.substring(match, 5 * first + 1, F.lit(19))
+            rest = F.coalesce(5 * F.get(at, i + 1), F.length(match)) - 5 * first - 19
+            return F.concat(_one_card(card, key), F.substring(match, 5 * first + 20, rest))
+
+        return F.concat(F.substring(match, F.lit(1), 5 * at[0]), F.array_join(F.transform(at, part), ""))
+
+    groups = F.split(match, r"[ \n-]")
+    row = let(let(groups, starts), lambda at: F.when((F.size(at) > 0) & (8 * F.size(at) >= F.size(groups)), replaced(at)))
+    single = F.when(F.length(match) <= 23, _one_card(match, key)).otherwise(match)
+    return F.when(match.rlike(f"^{_FOURS}$"), F.coalesce(row, single)).otherwise(single)
 
 
 def _phone(match: Column, key: str) -> Column:
-    """The country code stays."""
-    country = F.regexp_extract(match, r"^\+\d{1,3}(?=[ .(-])|^\+\d\d|^", 0)
-    return let(
-        F.struct(country.alias("c"), F.substring(match, F.length(country) + 1, F.length(match)).alias("n")),
-        lambda p: F.concat(p["c"], with_digits(p["n"], permute_digits(_digits(p["n"]), key, "phone"))),
-    )
+    """The country code stays, and so does the 0 that may stand in its place: a number's forms keep one pseudonym."""
+
+    def of(p: Column) -> Column:
+        digits = _digits(p["n"])
+        own = F.regexp_replace(digits, "^0", "")
+        return F.concat(p["c"], with_digits(p["n"], F.concat(F.regexp_extract(digits, "^0?", 0), permute_digits(own, key, "phone"))))
+
+    country = F.regexp_extract(match, COUNTRY_CODE, 0)
+    return let(F.struct(country.alias("c"), F.substring(match, F.length(country) + 1, F.length(match)).alias("n")), of)
 
 
 def _social(match: Column, key: str) -> Column:
@@ -198,11 +227,21 @@ def pseudonym(match: Column, key: str) -> Column:
     return result
 
 
+#: The session setting that holds the key. Whoever knows it can undo the pseudonyms.
+KEY_SETTING = "spark.starloom.pseudonymKey"
+
+
+def session_key(spark: SparkSession) -> str:
+    """The key in ``KEY_SETTING``, or a random one, which links values within one run only."""
+    return spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with the identifiers in ``text`` replaced under ``key``.
 
     E-mail and IPv4 addresses, phone numbers, US social security numbers,
-    valid card numbers and valid dates are replaced. All other
+    valid card numbers and valid dates are replaced. A row of four-digit
+    groups counts as cards if they make up half of it at least. All other
     text, all other columns and the order of columns stay; null texts
     stay null; equal rows stay equal; an empty table stays empty. Whoever
     holds the key can compute the pseudonym of a known value.

@@ -17,13 +17,13 @@ from starloom.llm.expressions import let
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
-#: Frequent function words of English, German, French and Spanish.
-STOP_WORDS = (
-    "the of and to in is was that it for on with as be at by this from are an or you not "
-    "der die das und den dem des ein eine ist im von zu mit auf für sich auch nicht "
-    "le la les de du des et un une est dans que qui pour par pas sur au en plus "
-    "el los las y una es del al se por con para su como no lo"
-).split()
+#: Frequent function words.
+STOP_WORDS = {
+    "en": "the of and to in is was that it for on with as be at by this from are an or you not",
+    "de": "der die das und den dem des ein eine ist im von zu mit auf für sich auch nicht",
+    "fr": "le la les de du des et un une est dans que qui pour par pas sur au en plus",
+    "es": "el los las y una es del al se por con para su como no lo",
+}
 
 
 class Rule(NamedTuple):
@@ -88,7 +88,7 @@ def text_measures(text: Column) -> Column:
     lines = F.filter(F.split(text, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
 
     def counts(w: Column) -> list[Column]:
-        stop = F.filter(w, lambda x: F.lower(x).isin(STOP_WORDS))
+        stop = F.filter(w, lambda x: F.lower(x).isin(" ".join(STOP_WORDS.values()).split()))
         return [F.size(w).alias("n_words"), _repeated_words(w).alias("n_repeat_words"), F.size(stop).alias("n_stop_words")]
 
     by_word = let(words, lambda w: F.struct(*counts(w)))
@@ -136,15 +136,19 @@ def judge_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, min_words: int
 
     base_failed: fewer than ``min_words`` words, or more than ``max_repeated``
     of them in repeated windows. kept: not base_failed, and all rules hold.
-    A null or empty text fails. Columns of the added names are replaced;
+    A null or empty text fails. Where a column ``lang`` names a language that
+    has no list in ``STOP_WORDS``, stop words don't count. Columns of the added names are replaced;
     repeated rows are judged alike; an empty table stays empty.
     """
     added = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words", "n_stop_words")
     kept = [c for c in docs.columns if c.lower() not in (*added, "base_failed", "kept", "_measures")]
     m = F.col("_measures")
+    listed = F.coalesce(F.col("lang").isin(*STOP_WORDS), F.lit(True)) if "lang" in docs.columns else F.lit(True)
+    other = [r for r in rules if r.measure != "stop_word_ratio"]
+    passed = F.when(listed, passes(m, rules)).otherwise(passes(m, other))
     failed = (m["n_words"] < min_words) | (m["n_repeat_words"] > F.lit(max_repeated) * m["n_words"])
     return (
         docs.select(*kept, text_measures(F.col("text")).alias("_measures"))
-        .select(*kept, *(m[c].alias(c) for c in added), failed.alias("base_failed"), passes(m, rules).alias("_passes"))
+        .select(*kept, *(m[c].alias(c) for c in added), failed.alias("base_failed"), passed.alias("_passes"))
         .select(*kept, *added, "base_failed", (~F.col("base_failed") & F.col("_passes")).alias("kept"))
     )

@@ -73,8 +73,8 @@ def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's measures and whether the quality rules keep it."""
-    judged = quality.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text"))
-    return judged.drop("text")
+    judged = quality.judge_quality(_table(spark, source_dir, "documents").select("doc_id", "text", "lang"))
+    return judged.drop("text", "lang")
 
 
 def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -108,9 +108,9 @@ def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def private_documents(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with personal identifiers replaced by pseudonyms."""
-    return privacy.pseudonymize(_table(spark, source_dir, "documents"), key)
+def private_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents with personal identifiers replaced by pseudonyms, under the session's key."""
+    return privacy.pseudonymize(_table(spark, source_dir, "documents"), privacy.session_key(spark))
 
 
 def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:

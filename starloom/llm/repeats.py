@@ -31,8 +31,9 @@ from starloom.session import work_dir
 WINDOW = 50
 # Spans in one index: some 70 words each, about 200 bytes a word while it is built.
 SHARD_SPANS = 16_384
-# Words a Python worker remembers the hash of.
+# Words a Python worker remembers the hash of, and the bytes of the longest such word.
 CACHED_WORDS = 500_000
+CACHED_LENGTH = 64
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
@@ -41,7 +42,9 @@ class _WordHashes(dict):
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word)
+        if len(word) <= CACHED_LENGTH:  # texts without spaces are one word
+            self[word] = value
         return value
 
 

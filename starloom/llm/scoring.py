@@ -29,6 +29,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import work_dir
+
 SIDE = 4  # symbols seen on each side
 # 0 is padding. The next few each start the code of a rarer character and are followed
 # by so many other symbols; the rest are the most frequent characters.
@@ -78,20 +80,17 @@ def symbol_codes(count: int) -> np.ndarray:
 
 
 class Encoder:
-    """Texts as symbols, with padding before, between and after them."""
+    """A text as symbols, with its number of characters."""
 
     def __init__(self, characters: np.ndarray):
         codes = symbol_codes(len(characters))
         self.table = np.zeros((0x110000, codes.shape[1]), dtype=np.uint8)
         self.table[characters] = codes
 
-    def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """All symbols in a row, and each text's number of symbols and of characters."""
-        gap = np.zeros(SIDE, dtype=np.uint8)
-        points = [_points(t) for t in texts]
-        coded = [c[c > 0] for c in (self.table.take(p, axis=0) for p in points)]
-        sizes, characters = (np.array([len(x) for x in of], dtype=np.int64) for of in (coded, points))
-        return np.concatenate([gap, *(x for c in coded for x in (c, gap))]), sizes, characters
+    def __call__(self, text: str) -> tuple[np.ndarray, int]:
+        points = _points(text)
+        coded = self.table.take(points, axis=0)
+        return coded[coded > 0], len(points)
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
@@ -189,19 +188,44 @@ def training_starts(count: int, turn: int, share: int) -> np.ndarray:
     return np.arange(SIDE, count, STRETCH)[turn % share :: share]
 
 
-def fit_network(docs: DataFrame, characters: np.ndarray, rounds: int = 3, share: int = 3, rate: float = 0.03, seed: int = 0) -> np.ndarray:
+def encode_documents(docs: DataFrame, characters: np.ndarray) -> DataFrame:
+    """doc_id, n_chars and symbols (a byte each) of every document, stored so that texts are encoded once."""
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(characters)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 256):
+                part = batch.slice(low, 256)
+                coded = [encoder(t or "") for t in part.column(1).to_pylist()]
+                columns = [pa.array([n for _, n in coded], pa.int64()), pa.array([s.tobytes() for s, _ in coded], pa.binary())]
+                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["doc_id", "n_chars", "symbols"])
+
+    at = work_dir(docs.sparkSession, "symbols")
+    docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {id_type}, n_chars long, symbols binary").write.parquet(at)
+    return docs.sparkSession.read.parquet(at)
+
+
+def joined_symbols(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All texts' symbols in a row, with padding before, between and after them, and each text's number of symbols."""
+    gap = bytes(SIDE)
+    texts = column.to_pylist()
+    return np.frombuffer(gap + b"".join(x for t in texts for x in (t, gap)), np.uint8), np.array([len(t) for t in texts], np.int64)
+
+
+def fit_network(encoded: DataFrame, rounds: int = 3, share: int = 3, rate: float = 0.03, seed: int = 0) -> np.ndarray:
     """Weights after ``rounds`` over the corpus, each on the next one in ``share`` stretches."""
     weights = first_weights(seed)
-    texts = docs.where("text is not null").select("text")
+    texts = encoded.where("length(symbols) > 0").select("symbols")
 
     for turn in range(rounds):
         start = weights
 
         def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encode, state, own, seen = Encoder(characters), {}, start, 0
+            state, own, seen = {}, start, 0
             for batch in batches:
                 for low in range(0, batch.num_rows, 256):
-                    symbols, _, _ = encode(batch.column(0).slice(low, 256).to_pylist())
+                    symbols, _ = joined_symbols(batch.column(0).slice(low, 256))
                     starts = training_starts(len(symbols), turn, share)
                     symbols = np.append(symbols, np.zeros(STRETCH + SIDE, dtype=np.uint8))
                     random = np.random.default_rng([seed, turn, len(symbols)])
@@ -230,20 +254,19 @@ def score_documents(docs: DataFrame, rounds: int = 3, share: int = 3, seed: int
     characters, sum 0 and a null mean; repeated rows score alike; other
     columns are ignored; an empty table gives no rows.
     """
-    characters = ranked_characters(docs)
-    weights = fit_network(docs, characters, rounds, share, seed=seed)
+    encoded = encode_documents(docs, ranked_characters(docs))
+    weights = fit_network(encoded, rounds, share, seed=seed)
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = Encoder(characters)
         for batch in batches:
             for low in range(0, batch.num_rows, 256):
                 part = batch.slice(low, 256)
-                symbols, sizes, lengths = encode([t or "" for t in part.column(1).to_pylist()])
+                symbols, sizes = joined_symbols(part.column(2))
                 sums = np.concatenate([[0.0], np.cumsum(log_probabilities(weights, symbols), dtype=np.float64)])
                 starts = np.cumsum(sizes + SIDE) - sizes - SIDE
-                columns = [part.column(0), pa.array(lengths), pa.array(sums[starts + sizes] - sums[starts])]
+                columns = [part.column(0), part.column(1), pa.array(sums[starts + sizes] - sums[starts])]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_chars", "log_likelihood"])
 
-    scored = docs.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, n_chars long, log_likelihood double")
+    scored = encoded.mapInArrow(score, f"doc_id {id_type}, n_chars long, log_likelihood double")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_chars"))

@@ -27,6 +27,8 @@ SEED = 42
 # Fingerprints a bucket should hold, and the most that are compared at once.
 BUCKET_ROWS = 256
 BLOCK_ROWS = 4096
+# Tasks that the fingerprints of one component go to.
+COMPONENT_PARTS = 16
 
 
 def text_fingerprint(text: str | None, shingle: int = 4) -> int:
@@ -222,11 +224,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
     marked = spark.read.parquet(at)
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     joined = connected_components(near_links(distinct.select("fingerprint"), radius))
-    groups = distinct.join(joined, distinct["fingerprint"] == joined["node"], "left").select(
-        "fingerprint", "first_id", F.coalesce("component", "fingerprint").alias("component")
+    groups = distinct.join(joined, distinct["fingerprint"] == joined["node"], "left")
+    # One component may hold very many fingerprints, so it is dealt to several tasks.
+    part = F.pmod(F.xxhash64("fingerprint"), F.lit(COMPONENT_PARTS)).cast("int")
+    linked = groups.where("component is not null").select("fingerprint", "first_id", "component", part.alias("part"))
+    least = linked.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    least = least.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(COMPONENT_PARTS - 1))))
+    named = linked.join(least, ["component", "part"]).select("fingerprint", "component_id").unionByName(
+        groups.where("component is null").select("fingerprint", F.col("first_id").alias("component_id"))
     )
-    least = groups.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = groups.join(least, "component").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )

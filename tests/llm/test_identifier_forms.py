@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
 import pytest
 
 from starloom.llm import privacy
@@ -43,3 +44,40 @@ def test_phones_of_several_countries(spark, phone):
     found = hidden(spark, [f"call {phone}, or not", "it cost 700 000 000 in 2024"])
     assert phone not in found[0] and re.sub(r"\d", "0", found[0]) == re.sub(r"\d", "0", f"call {phone}, or not")
     assert found[1] == "it cost 700 000 000 in 2024"
+
+
+def test_one_pseudonym_for_all_spellings_of_a_phone_number(spark):
+    found = hidden(spark, ["+1 555 123 4567", "555-123-4567", "+15551234567", "(555) 123-4567", "555 123 4567"])
+    assert len({re.sub(r"\D", "", re.sub(r"^\+1", "", x)) for x in found}) == 1
+    berlin = hidden(spark, ["+49 30 901820", "030 901820", "+49 (0)30 901820", "+4930901820"])
+    assert len({re.sub(r"\D", "", re.sub(r"^\+49", "", x)).removeprefix("0") for x in berlin}) == 1
+
+
+def test_tables_of_numbers_stay(spark):
+    random = np.random.default_rng(0)
+    rows = [" ".join(map(str, random.integers(1000, 10_000, 5))) for _ in range(300)]
+    small = " ".join(map(str, random.integers(0, 1000, 2000)))
+    assert hidden(spark, ["\n".join(rows), small]) == ["\n".join(rows), small]
+
+
+def test_very_many_numbers_in_one_text(spark):
+    texts = [" ".join(map(str, range(start, start + 100_000))) for start in (1, 100_000)]
+    texts += ["1234 " * 100_000, "1-" * 100_000, "1." * 100_000, "+" * 100_000]
+    assert hidden(spark, texts) == texts
+
+
+def test_a_list_of_cards(spark):
+    """Card numbers that are made up but valid, on lines of their own and beside each other."""
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "4929 9636 8986 1572"]
+    new = hidden(spark, cards)
+    assert hidden(spark, ["\n".join(cards), " ".join(cards), f"2023 {cards[0]} 2024"]) == ["\n".join(new), " ".join(new), f"2023 {new[0]} 2024"]
+    assert all(a != b and a[:4] == b[:4] for a, b in zip(cards, new)) and hidden(spark, ["9111 1111 1111 1119"]) == ["9111 1111 1111 1119"]
+
+
+def test_the_key_is_a_setting(spark):
+    assert privacy.session_key(spark) != privacy.session_key(spark)
+    spark.conf.set(privacy.KEY_SETTING, "k")
+    try:
+        assert privacy.session_key(spark) == "k"
+    finally:
+        spark.conf.unset(privacy.KEY_SETTING)
