@@ -45,13 +45,12 @@ def text_ngrams(text: str, longest: int) -> np.ndarray:
     keep[1:] |= letter[:-1]  # one separator after each word
     chars = np.concatenate([[1], np.where(letter, points, 1)[keep], [1]]).astype(np.uint64)  # 1 is the separator
     found, grams = [chars[chars > 1]], chars
-    inner = np.ones(len(chars), dtype=bool)
     for n in range(2, longest + 1):
         grams = grams[:-1] * _STEP + chars[n - 1 :]
         if n > 2:
             inner = inner[:-1] & (chars[n - 2 : -1] > 1)
         else:
-            inner = inner[:-1]
+            inner = (chars[1:] > 1) | (chars[:-1] > 1)  # two separators end a text
         found.append(grams[inner])
     return np.concatenate(found)
 
