@@ -19,6 +19,7 @@ from starloom.operators.dedup import any_by_key
 from starloom.operators.loads import read_if_stored
 from starloom.plans import batches, music
 from starloom.session import ensure_utc
+from starloom.sources import read_parquet_partition
 
 #: A query on the stored tables and the value that it must return.
 NO_NULL_SONG_ID = ("SELECT count(*) FROM songs WHERE song_id IS NULL", 0)
@@ -58,8 +59,12 @@ def dated_backfill_job(
     spark = log.sparkSession
     ensure_utc(spark)
     report, schemas = [], {}
-    for day in run_dates(log):
-        staged = batches.stage_run_period(log, day, f"{out}/staging_events")
+    # One pass over the log puts each date's rows in a folder of its own, which is all that date's run reads.
+    days = run_dates(log)
+    files = spark.createDataFrame([(batches.render_log_path(d), d) for d in days], "source_file string, run_date date")
+    sinks.parquet_partitioned(log.join(F.broadcast(files), "source_file"), f"{out}/staging_events", ["run_date"])
+    for day in days:
+        staged = read_parquet_partition(spark, f"{out}/staging_events", log.schema, run_date=day).select(*log.columns)
         fact_path = f"{out}/songplays/run_date={day}"
         fact = music.songplays_hashed(staged, song_catalog)
         fact_rows = sinks.write_counted(fact, lambda d, p=fact_path: sinks.parquet_overwrite(d, p))
@@ -75,6 +80,7 @@ def dated_backfill_job(
         stored = {name: spark.read.schema(schema).parquet(f"{out}/{name}") for name, schema in schemas.items()}
         for query, expected in checks:
             observed = catalog.sql_over_views(spark, stored, query).first()
+            catalog.drop_views(spark, stored)
             if observed is None or observed[0] != expected:
                 raise quality.QualityCheckFailed(str(day), query, observed and observed[0], expected)
         report.append((day, staged.count(), fact_rows, added["users"], added["time"]))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starloom import catalog, sinks
+from starloom.operators import loads
 from starloom.plans import sessions
 from starloom.sources import read_event_csv
 
@@ -54,3 +56,64 @@ SESSION_TABLES_JOB_SQL = "\nUNION ALL\n".join(
         ("user_by_song", sessions.USER_BY_SONG_SQL),
     ]
 )
+
+
+#: The key of each session table.
+KEYS = {name: [*buckets, *sort] for name, (buckets, sort) in sessions.LAYOUTS.items()}
+
+
+def update_session_tables(events: DataFrame, base: str) -> DataFrame:
+    """Merge newly delivered events into the session tables under ``base``; the last write wins per key.
+
+    Each table is published as a new version, sorted for its lookups, once it
+    is complete, and read with ``loads.read_current``: a run that stops leaves
+    the old ones, and the same batch again changes nothing. Returns per table
+    rows_before, inserted and overwritten keys, those of them whose values
+    changed, and rows_after.
+    """
+    spark = events.sparkSession
+    rows = sessions.extract_rows(events)
+    report = []
+    for name, key in KEYS.items():
+        batch = getattr(sessions, name)(rows)
+        at = f"{base}/{name}"
+        stored = loads.read_current(spark, at, batch.schema)
+        if stored is None:
+            stored = spark.createDataFrame([], batch.schema)
+        values = F.struct(*[c for c in batch.columns if c not in key])
+        old, new = stored.select(*key, values.alias("_old")), batch.select(*key, values.alias("_new"))
+        met = new.join(old, key, "left")
+        known = F.col("_old").isNotNull()
+        inserted, overwritten, changed = met.agg(
+            F.count_if(~known), F.count_if(known), F.count_if(known & ~F.col("_old").eqNullSafe(F.col("_new")))
+        ).first()
+        before = stored.count()
+        merged = loads.upsert_last_wins(stored, batch, key, [])
+        bucket, _ = sessions.LAYOUTS[name]
+        loads.publish_version(merged.repartition(*bucket).sortWithinPartitions(*key), at)
+        report.append((name, before, inserted, overwritten, changed, loads.read_current(spark, at, batch.schema).count()))
+    return spark.createDataFrame(
+        report, "table_name string, rows_before bigint, inserted bigint, overwritten bigint, changed bigint, rows_after bigint"
+    )
+
+
+def _update_sql(name: str, sql: str) -> str:
+    key = ", ".join(KEYS[name])
+    same = " AND ".join(f"o.{c} = n.{c}" for c in KEYS[name])
+    day = "TRY_CAST(regexp_extract(source_file, '-(\\d\\d)-events', 1) AS INTEGER)"
+    old, new = (sql.replace("event_csv", f"(SELECT * FROM event_csv WHERE {day} BETWEEN {days})") for days in ("1 AND 15", "15 AND 30"))
+    return f"""
+SELECT '{name}' AS table_name, (SELECT count(*) FROM ({old})) AS rows_before, count(*) FILTER (WHERE o.{KEYS[name][0]} IS NULL) AS inserted,
+       count(o.{KEYS[name][0]}) AS overwritten, count(*) FILTER (WHERE o.{KEYS[name][0]} IS NOT NULL AND o IS DISTINCT FROM n) AS changed,
+       (SELECT count(*) FROM (SELECT {key} FROM ({old}) UNION SELECT {key} FROM ({new}))) AS rows_after
+FROM ({new}) n LEFT JOIN ({old}) o ON {same}"""
+
+
+SESSION_TABLES_UPSERT_SQL = "\nUNION ALL\n".join(
+    _update_sql(name, sql)
+    for name, sql in [
+        ("song_by_session", sessions.SONG_BY_SESSION_SQL),
+        ("song_user_by_session", sessions.SONG_USER_BY_SESSION_SQL),
+        ("user_by_song", sessions.USER_BY_SONG_SQL),
+    ]
+)

@@ -9,14 +9,19 @@ file's path, which is how a scheduled load receives it.
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from starloom.functions.values import file_day
+from starloom.contracts import TableContract
+from starloom.functions.timeparts import epoch_ms_seconds
+from starloom.functions.values import bigint_or_null, file_day, int_or_null
 from starloom.operators import loads
+from starloom.operators.relational import with_defaults
 from starloom.plans import keyed, music
 from starloom.sources import read_log_events
 from starloom.sources.readers import copy_json_paths
@@ -172,3 +177,57 @@ SELECT CAST(start_second AS DATE) AS play_date, start_second AS start_time,
 FROM p
 WHERE CAST(start_second AS DATE) NOT IN (SELECT d FROM batch_dates) OR file_day BETWEEN 28 AND 30
 """
+
+
+#: The warehouse fact as deliveries fill it: required columns, and the default of a column that a delivery lacks.
+EXPORTED_PLAYS = TableContract(
+    "songplays",
+    T.StructType(
+        [
+            T.StructField("start_time", T.TimestampType()), T.StructField("user_id", T.IntegerType()), T.StructField("level", T.StringType()),
+            T.StructField("song_id", T.StringType()), T.StructField("artist_id", T.StringType()), T.StructField("session_id", T.LongType()),
+            T.StructField("location", T.StringType()), T.StructField("user_agent", T.StringType()),
+        ]
+    ),
+    required=("start_time", "user_id"),
+    defaults={"user_id": 0},
+)
+
+
+def delivered_plays(delivery: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Rows of the warehouse fact from log events whose numbers may be text, with the columns that were delivered."""
+    sources = {
+        "start_time": ("ts", epoch_ms_seconds(bigint_or_null("ts"))), "user_id": ("userId", int_or_null("userId")), "level": ("level", F.col("level")),
+        "session_id": ("sessionId", bigint_or_null("sessionId")), "user_agent": ("userAgent", F.col("userAgent")),
+    }
+    events = delivery.select("song", *[value.alias(name) for name, (source, value) in sources.items() if source in delivery.columns])
+    songs = catalog.select(F.col("title").alias("song"), "song_id", "artist_id", F.col("artist_location").alias("location"))
+    return events.join(songs, "song").drop("song")
+
+
+def export_plays_load(deliveries: Sequence[DataFrame], catalog: DataFrame, fact_path: str, quarantine_path: str) -> DataFrame:
+    """Load the warehouse fact from deliveries with different columns; return it.
+
+    A default fills a column that a whole delivery lacks, never a NULL in one
+    that was delivered. Rows that break a rule are stored with its name under
+    ``quarantine_path``.
+    """
+    c = EXPORTED_PLAYS
+    rows = functools.reduce(DataFrame.unionByName, (with_defaults(delivered_plays(d, catalog), c.defaults, c.schema) for d in deliveries))
+    tagged = loads.constrained_rows(rows, c.rules())
+    tagged.where("reason is not null").write.mode("overwrite").parquet(quarantine_path)
+    tagged.where("reason is null").drop("reason").write.mode("overwrite").parquet(fact_path)
+    return catalog.sparkSession.read.schema(c.schema).parquet(fact_path)
+
+
+def _exported_sql(table: str, user: str, agent: str) -> str:
+    session = r"CASE WHEN regexp_full_match(CAST(sessionId AS VARCHAR), '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(sessionId AS BIGINT) END"
+    ts = r"CASE WHEN regexp_full_match(CAST(ts AS VARCHAR), '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(ts AS BIGINT) END"
+    return f"""SELECT epoch_ms(({ts} // 1000) * 1000) AS start_time, {user} AS user_id, level, song_id, artist_id, {session} AS session_id,
+       artist_location AS location, {agent} AS user_agent FROM {table} JOIN song_catalog ON song = title"""
+
+
+EXPORT_PLAYS_LOAD_SQL = f"""
+SELECT * FROM ({_exported_sql("listen_log", music.USER_ID_SQL, "userAgent")} UNION ALL {_exported_sql("event_csv", "0", "NULL")})
+WHERE start_time IS NOT NULL AND user_id IS NOT NULL
+"""

@@ -6,16 +6,19 @@ map side, so a port or day with very many travellers isn't gathered anywhere.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.timeparts import sas_date, stay_duration
+from starloom.functions.timeparts import parse_compact_datetime, sas_date, stay_duration
 from starloom.operators.dedup import first_by_key
 from starloom.plans.travel import DIM_AIRLINE_SQL, dim_airline
 
 # The columns that decide which of a traveller's records counts, in order.
 VISIT_ORDER = ["depdate", "fltno", "arrdate", "i94port"]
 STAY_ORDER = ["depdate", "fltno", "arrdate", "visatype", "i94port", "i94addr", "i94cit", "i94res", "biryear", "gender"]
+OVERSTAY_ORDER = ["depdate", "dtaddto", "visatype", "i94res"]
 
 #: Factors a stay may depend on, and the columns that hold them.
 FACTORS = {
@@ -31,7 +34,7 @@ FACTORS = {
 }
 
 
-def _one_per_traveller(arrivals: DataFrame, order: list[str]) -> DataFrame:
+def one_per_traveller(arrivals: DataFrame, order: list[str]) -> DataFrame:
     records = arrivals.where(F.col("cicid").isNotNull()).select("cicid", *order)
     return first_by_key(records, ["cicid"], [F.col(c).asc_nulls_last() for c in order])
 
@@ -43,7 +46,7 @@ def visitors_present_by_port(arrivals: DataFrame) -> DataFrame:
     Departures count for the port of arrival. Records that end before they
     begin are left out; travellers without a departure date stay present.
     """
-    visits = _one_per_traveller(arrivals, VISIT_ORDER).where("arrdate is not null and (depdate is null or depdate >= arrdate)")
+    visits = one_per_traveller(arrivals, VISIT_ORDER).where("arrdate is not null and (depdate is null or depdate >= arrdate)")
     moves = visits.select(
         F.col("i94port").alias("city_code"),
         F.inline(
@@ -63,7 +66,7 @@ def visitors_present_by_port(arrivals: DataFrame) -> DataFrame:
 def stays_by_factor(arrivals: DataFrame) -> DataFrame:
     """Travellers and mean stay per factor and value, with the squared
     distances of their stays from that mean added up (``within``)."""
-    travellers = _one_per_traveller(arrivals, STAY_ORDER).withColumn("stay", stay_duration("depdate", "arrdate"))
+    travellers = one_per_traveller(arrivals, STAY_ORDER).withColumn("stay", stay_duration("depdate", "arrdate"))
     airlines = dim_airline(arrivals).withColumnRenamed("flight_number", "fltno")
     known = travellers.where("stay is not null").join(airlines, "fltno", "left")
     values = [F.struct(F.lit(f).alias("factor"), F.col(c).cast("string").alias("value")) for f, c in FACTORS.items()]
@@ -101,6 +104,35 @@ def stay_factor_report(groups: DataFrame) -> DataFrame:
     )
 
 
+def overstay_report(arrivals: DataFrame, as_of: datetime.date | None = None) -> DataFrame:
+    """Travellers by visa type and country of residence who left after their permitted stay or haven't left.
+
+    The stay ends on dtaddto (MMddyyyy); other text, such as ``D/S``, sets no
+    end. not_left counts those without a departure whose stay ended before
+    ``as_of``, by default the latest departure of all records.
+    """
+
+    def number(c: str) -> Column:
+        return F.when(~F.isnan(c), F.col(c)).alias(c)  # NaN is no value
+
+    records = arrivals.select(number("cicid"), number("depdate"), "dtaddto", "visatype", number("i94res"))
+    if as_of is None:
+        as_of = records.agg(F.max(sas_date("depdate")).cast("date")).first()[0]
+    ends = F.when(F.col("dtaddto").rlike(r"^\d{8}$"), parse_compact_datetime("dtaddto", "MMddyyyy").cast("date"))
+    travellers = one_per_traveller(records, OVERSTAY_ORDER).select(
+        F.col("visatype").alias("visa_type"), F.col("i94res").alias("country_of_residence"),
+        sas_date("depdate").cast("date").alias("left"), ends.alias("end"),
+    )
+    late = F.col("left") > F.col("end")
+    return travellers.groupBy("visa_type", "country_of_residence").agg(
+        F.count(F.lit(1)).alias("travellers"),
+        F.count("end").alias("limited"),
+        F.count_if(late).alias("left_late"),
+        F.coalesce(F.sum(F.when(late, F.datediff("left", "end"))), F.lit(0)).cast("bigint").alias("days_late"),
+        F.count_if(F.col("left").isNull() & (F.col("end") < F.lit(as_of))).alias("not_left"),
+    )
+
+
 # Reference SQL (DuckDB dialect).
 
 
@@ -138,3 +170,16 @@ SELECT factor, groups, b / nullif(t, 0) AS explained_share,
        (b / nullif(groups - 1, 0)) / nullif((t - b) / nullif(n - groups, 0), 0) AS f_ratio
 FROM s
 """
+
+_DAY_SQL = "DATE '1960-01-01' + CAST(trunc(depdate) AS INTEGER)"
+OVERSTAY_REPORT_SQL = f"""
+WITH t AS (
+  SELECT visatype AS visa_type, i94res AS country_of_residence, {_DAY_SQL} AS gone,
+         CASE WHEN regexp_full_match(dtaddto, '[0-9]{{8}}') THEN CAST(try_strptime(dtaddto, '%m%d%Y') AS DATE) END AS ends
+  FROM ({_kept_sql(OVERSTAY_ORDER)})
+)
+SELECT visa_type, country_of_residence, count(*) AS travellers, count(ends) AS limited, count(*) FILTER (WHERE gone > ends) AS left_late,
+       CAST(coalesce(sum(gone - ends) FILTER (WHERE gone > ends), 0) AS BIGINT) AS days_late,
+       count(*) FILTER (WHERE gone IS NULL AND ends < (SELECT max({_DAY_SQL}) FROM arrival_records)) AS not_left
+FROM t GROUP BY ALL
+"""

@@ -22,7 +22,7 @@ from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
 from starloom.operators import quality
-from starloom.plans import batches, listening, music, sessions, stays, travel, trends
+from starloom.plans import batches, listening, matching, music, sessions, stays, travel, trends
 from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
 from starloom.sources.schemas import ARRIVAL_RECORD
@@ -403,9 +403,61 @@ def listener_erasure_job(spark: SparkSession, source_dir: str, user_ids: Sequenc
     return erasure.erase_listeners(spark, {name: f"{base}/{name}" for name in tables}, user_ids, f"{base}/remaining")
 
 
+def session_tables_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Store the session tables of the files of days 1 to 15, then merge those of days 15 to 30 into them."""
+    events = _raw(spark, source_dir).event_csv
+    base = work_dir(spark, "session-updates")
+    session_jobs.update_session_tables(batches.log_days(events, 1, 15), base)
+    return session_jobs.update_session_tables(batches.log_days(events, 15, 30), base)
+
+
+def export_plays_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The warehouse fact from the log and from the event export, which names no user."""
+    raw = _raw(spark, source_dir)
+    base = work_dir(spark, "export-plays")
+    return batches.export_plays_load([raw.listen_log, raw.event_csv.drop("userId")], raw.song_catalog, f"{base}/songplays", f"{base}/rejected")
+
+
+def nearest_song_match(spark: SparkSession, source_dir: str, max_gap: float = 1.0) -> DataFrame:
+    log, catalog_df = _log_and_catalog(spark, source_dir)
+    return matching.nearest_song_match(music.plays(log), catalog_df, max_gap)
+
+
+def overstay_report(spark: SparkSession, source_dir: str, as_of: datetime.date | None = None) -> DataFrame:
+    return stays.overstay_report(_raw(spark, source_dir).arrival_records, as_of)
+
+
 # Profiles and checks
 
 
+#: Tables stored in folders: the column that names the folder, and the key.
+FOLDERS = {"song_catalog": ("year", "song_id"), "arrival_records": ("i94port", "cicid")}
+
+
+def partition_key_checks(spark: SparkSession, source_dir: str, raise_error: bool = False) -> DataFrame:
+    """Store two inputs partitioned, and check their keys folder by folder."""
+    raw = _raw(spark, source_dir)
+    base = work_dir(spark, "partition-checks")
+    parts = []
+    for name, (folder, key) in FOLDERS.items():
+        rows = getattr(raw, name)
+        sinks.parquet_partitioned(rows, f"{base}/{name}", [folder])
+        stored = spark.read.schema(rows.schema).parquet(f"{base}/{name}")
+        parts.append(quality.folder_key_checks(stored, name, folder, key))
+    report = parts[0].unionByName(parts[1])
+    return quality.enforce_folders(report) if raise_error else report
+
+
+PARTITION_KEY_CHECKS_SQL = "\nUNION ALL\n".join(
+    f"""(WITH k AS (SELECT CAST({folder} AS VARCHAR) AS folder, {key} AS key, count(*) AS n FROM {name} GROUP BY ALL),
+s AS (SELECT key FROM k WHERE key IS NOT NULL GROUP BY key HAVING count(*) > 1),
+f AS (SELECT folder, sum(n)::BIGINT AS rows, coalesce(sum(n) FILTER (WHERE k.key IS NULL), 0)::BIGINT AS nulls, count(k.key) AS keys,
+             count(*) AS distinct_keys, count(s.key) AS elsewhere FROM k LEFT JOIN s ON k.key = s.key GROUP BY folder)
+SELECT '{name}' AS table_name, folder, rows, nulls, rows - nulls - keys, elsewhere,
+       CASE WHEN rows > distinct_keys THEN 'unique_key' WHEN nulls > 0 THEN 'key_not_null' ELSE 'none' END FROM f)"""
+    for name, (folder, key) in FOLDERS.items()
+)
+
 # The natural key of each raw input.
 SOURCE_KEYS = {
     "song_catalog": ["song_id"],

@@ -24,6 +24,9 @@ SONG_RECORD = T.StructType(
 )
 
 # One JSON line per app event. userId stays text: it is "" when logged out.
+# Song records as a bulk load stages them.
+STAGED_SONG = T.StructType([T.StructField(f.name, T.DecimalType(18, 0) if f.name == "duration" else f.dataType) for f in SONG_RECORD])
+
 LOG_EVENT = T.StructType(
     [
         T.StructField("artist", T.StringType()),

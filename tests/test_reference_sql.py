@@ -11,7 +11,7 @@ from starloom.jobs import backfill, erasure
 from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
-from starloom.plans import batches, keyed, listening, music, sessions, stays, travel, trends
+from starloom.plans import batches, matching, keyed, listening, music, sessions, stays, travel, trends
 from tests.helpers import assert_same_rows, duck_for
 
 CASES = {
@@ -74,6 +74,11 @@ CASES = {
     "strict_arrivals_load": (Q.strict_arrivals_load, travel_jobs.STRICT_ARRIVALS_LOAD_SQL),
     "dated_backfill_job": (Q.dated_backfill_job, backfill.DATED_BACKFILL_JOB_SQL),
     "listener_erasure_job": (Q.listener_erasure_job, erasure.LISTENER_ERASURE_JOB_SQL),
+    "nearest_song_match": (Q.nearest_song_match, matching.NEAREST_SONG_MATCH_SQL),
+    "overstay_report": (Q.overstay_report, stays.OVERSTAY_REPORT_SQL),
+    "partition_key_checks": (Q.partition_key_checks, Q.PARTITION_KEY_CHECKS_SQL),
+    "export_plays_load": (Q.export_plays_load, batches.EXPORT_PLAYS_LOAD_SQL),
+    "session_tables_upsert": (Q.session_tables_upsert, session_jobs.SESSION_TABLES_UPSERT_SQL),
     "travel_star_job": (Q.travel_star_job, travel_jobs.TRAVEL_STAR_JOB_SQL),
     "session_tables_job": (Q.session_tables_job, session_jobs.SESSION_TABLES_JOB_SQL),
     "warehouse_star_job": (Q.warehouse_star_job, music_jobs.WAREHOUSE_STAR_JOB_SQL),
