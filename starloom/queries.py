@@ -22,7 +22,7 @@ from starloom.jobs import music as music_jobs
 from starloom.jobs import sessions as session_jobs
 from starloom.jobs import travel as travel_jobs
 from starloom.operators import quality
-from starloom.plans import batches, listening, matching, music, sessions, stays, travel, trends
+from starloom.plans import batches, effects, listening, matching, music, sessions, stays, summaries, travel, trends
 from starloom.session import ensure_utc, work_dir
 from starloom.sources import RawTables
 from starloom.sources.schemas import ARRIVAL_RECORD
@@ -427,6 +427,19 @@ def overstay_report(spark: SparkSession, source_dir: str, as_of: datetime.date |
     return stays.overstay_report(_raw(spark, source_dir).arrival_records, as_of)
 
 
+def active_listeners(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weekly and monthly listeners per day: the files of the month but the last are summarised first, then that one."""
+    log = _raw(spark, source_dir).listen_log
+    path = f"{work_dir(spark, 'daily-summaries')}/days"
+    for first, last in ((1, 29), (30, 31)):
+        summaries.store_daily_summaries(batches.log_days(log, first, last), path)
+    return summaries.active_listeners(spark.read.parquet(path))
+
+
+def stay_effects(spark: SparkSession, source_dir: str, penalty: float = 1.0) -> DataFrame:
+    return effects.stay_effects(_raw(spark, source_dir).arrival_records, penalty)
+
+
 # Profiles and checks
 
 
