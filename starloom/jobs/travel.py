@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import datetime
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom import sinks
-from starloom.operators import quality
+from starloom.operators import loads, quality
+from starloom.operators.loads import read_if_stored
 from starloom.operators.relational import UnknownCodes
 from starloom.plans import stays, travel
 from starloom.session import ensure_utc
 from starloom.sources import read_arrivals, read_demographics, read_label_lines
+from starloom.sources.schemas import ARRIVAL_RECORD
 
 TRAVEL_TABLES = ["fact_immigration", "dim_visa", "dim_arrival_date", "dim_airline", "dim_location", "dim_personal"]
 PARTITIONING = {"fact_immigration": ["city_code"]}
@@ -97,3 +102,56 @@ TRAVEL_STAR_JOB_SQL = "\nUNION ALL\n".join(
         ("dim_personal", travel.DIM_PERSONAL_SQL),
     ]
 )
+
+
+def stored_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
+    """The records that ``update_arrivals`` keeps under ``path``, one per traveller, or None."""
+    stored = read_if_stored(spark, path, travel.kept_arrivals(spark.createDataFrame([], ARRIVAL_RECORD)).schema)
+    return None if stored is None else stored.where("cicid is not null").drop("city_code")
+
+
+def update_arrivals(delivery: DataFrame, path: str, work: str) -> None:
+    """Merge a ``delivery`` of arrival records into those stored under ``path``, in folders by city_code.
+
+    Of each traveller the record stays that the arrivals fact prefers, among
+    all delivered so far; so a delivery can be merged again, or after a stop.
+    Only the folders of ports that delivered travellers have, or had, are
+    written again, from a copy completed under ``work``.
+    """
+    spark = delivery.sparkSession
+    stored = stored_arrivals(spark, path)
+    rows = travel.kept_arrivals(delivery)
+    if stored is not None:
+        port = F.coalesce("i94port", F.lit(""))  # an empty port and none share a folder
+        delivered = rows.select("cicid")
+        merged = travel.kept_arrivals(stored.join(delivered, "cicid", "left_semi").unionByName(rows))
+        merged.write.parquet(f"{work}/merged")
+        merged = spark.read.schema(merged.schema).parquet(f"{work}/merged")
+        ports = stored.join(delivered, "cicid", "left_semi").select(port.alias("_port")).union(merged.select(port)).distinct()
+        others = stored.join(delivered, "cicid", "left_anti").join(ports, port == F.col("_port"), "left_semi")
+        rows = others.unionByName(merged)
+        # A port whose last traveller moved away keeps a row without one, which replaces its old rows.
+        left = ports.join(rows.select(port.alias("_held")), F.col("_port") == F.col("_held"), "left_anti")
+        rows = rows.unionByName(left.select(F.col("_port").alias("i94port")), allowMissingColumns=True)
+    rows.write.parquet(f"{work}/folders")
+    rows = spark.read.schema(rows.schema).parquet(f"{work}/folders")
+    loads.period_refresh(rows.withColumn("city_code", F.col("i94port")), path, ["city_code"])
+
+
+def arrivals_monthly_update(
+    deliveries: Sequence[tuple[datetime.date, DataFrame]], labels: DataFrame, out: str
+) -> tuple[DataFrame, DataFrame]:
+    """Merge monthly ``deliveries`` in order; returns a report per month, and the arrivals fact.
+
+    The report has delivered rows, departures_added (travellers whose
+    departure became known), open_stays (still without one) and travellers.
+    """
+    report, left = [], 0
+    for month, delivery in deliveries:
+        spark = delivery.sparkSession
+        update_arrivals(delivery, f"{out}/arrivals", f"{out}/work/{month}")
+        travellers, departed = stored_arrivals(spark, f"{out}/arrivals").agg(F.count("cicid"), F.count("depdate")).first()
+        report.append((month, delivery.count(), departed - left, travellers - departed, travellers))
+        left = departed
+    schema = "month date, delivered bigint, departures_added bigint, open_stays bigint, travellers bigint"
+    return spark.createDataFrame(report, schema), travel.fact_of(stored_arrivals(spark, f"{out}/arrivals"), labels)

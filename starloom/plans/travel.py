@@ -66,10 +66,11 @@ def fact_immigration(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     ``labels`` is ``port_city_labels`` output: bounded by the port section's
     line range, so it is broadcast.
     """
-    return _fact_of(kept_arrivals(arrivals), labels)
+    return fact_of(kept_arrivals(arrivals), labels)
 
 
-def _fact_of(kept: DataFrame, labels: DataFrame) -> DataFrame:
+def fact_of(kept: DataFrame, labels: DataFrame) -> DataFrame:
+    """The arrivals fact of records that hold one row per traveller."""
     fact = kept.select(
         F.col("cicid").alias("cic_id"),
         F.col("i94port").alias("city_code"),
@@ -224,7 +225,7 @@ def build_travel_star(
     kept_arrivals(arrivals).write.mode("overwrite").parquet(kept_path)
     kept = arrivals.sparkSession.read.parquet(kept_path)
     return {
-        "fact_immigration": _fact_of(kept, labels),
+        "fact_immigration": fact_of(kept, labels),
         "dim_visa": dim_visa(arrivals),
         "dim_arrival_date": dim_arrival_date(arrivals),
         "dim_airline": dim_airline(arrivals),
