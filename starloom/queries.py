@@ -396,11 +396,11 @@ def dated_backfill_job(
 def listener_erasure_job(spark: SparkSession, source_dir: str, user_ids: Sequence[int] = (77,)) -> DataFrame:
     """Erase listeners from stored copies of the log and the lake-rule tables."""
     log, catalog_df = _log_and_catalog(spark, source_dir)
-    base = work_dir(spark, "erasure")
+    base, groups = work_dir(spark, "erasure"), sinks.default_buckets(spark)
     tables = {"listen_log": log, "users": music.users_any_play(log), "songplays": music.songplays_lake(log, catalog_df)}
     for name, df in tables.items():
-        df.write.parquet(f"{base}/{name}")
-    return erasure.erase_listeners(spark, {name: f"{base}/{name}" for name in tables}, user_ids, f"{base}/remaining")
+        erasure.store_by_listener(df, name, f"{base}/{name}", groups)
+    return erasure.erase_listeners(spark, {name: f"{base}/{name}" for name in tables}, user_ids, f"{base}/remaining", groups)
 
 
 def session_tables_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
