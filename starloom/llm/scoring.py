@@ -21,6 +21,7 @@ rounds together hold every position.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,6 +39,7 @@ SYMBOLS = 48
 FOLLOWED_BY = (1, 1, 2, 4)
 HIDDEN = 16
 SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
+ENDS = [int(e) for e in np.cumsum([np.prod(s) for s in SHAPES])]
 STRETCH, STRETCHES = 128, 16  # neighbouring positions trained on together, and how many such at once
 POSITIONS = 1 << 13  # positions scored at once
 # Weights are summed as whole numbers, so their mean doesn't depend on the order.
@@ -94,13 +96,17 @@ class Encoder:
 
 
 def unpack(weights: np.ndarray) -> list[np.ndarray]:
-    ends = np.cumsum([np.prod(s) for s in SHAPES])
-    return [w.reshape(s) for w, s in zip(np.split(weights, ends[:-1]), SHAPES)]
+    return [weights[low:high].reshape(s) for low, high, s in zip([0, *ENDS], ENDS, SHAPES)]
 
 
 def first_weights(seed: int) -> np.ndarray:
-    size = sum(int(np.prod(s)) for s in SHAPES)
-    return np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
+    return np.random.default_rng(seed).normal(0, 0.1, ENDS[-1]).astype(np.float32)
+
+
+@functools.cache
+def _by_place(count: int, length: int) -> np.ndarray:
+    """Room for what each position adds to the slopes, used again by every step; what no step fills stays 0."""
+    return np.zeros(((2 * SIDE + 1) * HIDDEN + 1, count, length), dtype=np.float32)
 
 
 def slopes(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -108,38 +114,45 @@ def slopes(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
     ``symbols`` has a stretch in each row; its outer ``SIDE`` ones are only seen.
     As in scoring, the hidden layer stands for the outputs of all characters.
+    Positions lie along the last axis, which keeps numpy's inner loops long.
     """
     embed, bias, out, out_bias = unpack(weights)
     count, length = symbols.shape[0], symbols.shape[1] - 2 * SIDE
+    starts = (*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1))
+    symbols = symbols.astype(np.intp)
     truth = symbols[:, SIDE:-SIDE].ravel()
     hidden = np.tile(bias, (count * length, 1))
-    for table, j in zip(embed, (*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1))):
+    for table, j in zip(embed, starts):
         hidden += table.take(symbols[:, j : j + length].ravel(), axis=0)
+    hidden = np.ascontiguousarray(hidden.T)
     np.tanh(hidden, out=hidden)
-    form, linear = out @ out.T, out @ (1 + out_bias)
-    constant = SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2
-    spread = hidden @ form
-    total = np.einsum("ij,ij->i", hidden, spread / 2 + linear) + constant
-    column = np.ascontiguousarray(out.T).take(truth, axis=0)
-    z = np.einsum("ij,ij->i", hidden, column) + out_bias[truth]
+    linear = (out @ (1 + out_bias))[:, None]
+    spread = (out @ out.T) @ hidden + linear
+    total = (hidden * (spread + linear)).sum(axis=0) / 2 + (SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2)
+    column = out.take(truth, axis=1)
+    z = (hidden * column).sum(axis=0) + out_bias.take(truth)
     used = (truth > 0) / np.float32(max(1, np.count_nonzero(truth)))
     all_, own = used / total, used * (1 + z) / (z * (z / 2 + 1) + 1)
-    inner = (all_[:, None] * (spread + linear) - own[:, None] * column) * (1 - hidden * hidden)
-
-    # Sums by symbol, of each position with those around it that see it.
-    around = np.zeros((count, length + 4 * SIDE, HIDDEN), dtype=np.float32)
-    around[:, 2 * SIDE : -2 * SIDE] = inner.reshape(count, length, HIDDEN)
-    shape = (count, length + 2 * SIDE, (2 * SIDE + 1) * HIDDEN)
-    seen_by = np.lib.stride_tricks.as_strided(around, shape, around.strides, writeable=False).reshape(-1, shape[2])
-    one = np.eye(SYMBOLS, dtype=np.float32).take(symbols, axis=0)
-    by_symbol = (one.reshape(-1, SYMBOLS).T @ seen_by).reshape(SYMBOLS, 2 * SIDE + 1, HIDDEN)
-    embed_slope = np.delete(by_symbol[:, ::-1], SIDE, axis=1).transpose(1, 0, 2)
-
-    one = one[:, SIDE:-SIDE].reshape(-1, SYMBOLS)
-    weighted = hidden * all_[:, None]
-    out_slope = np.outer(weighted.sum(axis=0), 1 + out_bias) + weighted.T @ hidden @ out - (hidden * own[:, None]).T @ one
-    bias_slope = all_.sum() * (1 + out_bias) + weighted.sum(axis=0) @ out - own @ one
-    return np.concatenate([np.ravel(x) for x in (embed_slope, inner.sum(axis=0), out_slope, bias_slope)])
+    column *= own
+    inner = all_ * spread
+    inner -= column
+    inner *= 1 - hidden * hidden
+
+    # One product sums all of it by symbol: the hidden layer's slopes by each symbol seen, the outputs' by the true one.
+    places = _by_place(count, length + 2 * SIDE)
+    for i, j in enumerate(starts):
+        places[i * HIDDEN : (i + 1) * HIDDEN, :, j : j + length] = inner.reshape(HIDDEN, count, length)
+    places[-HIDDEN - 1 : -1, :, SIDE:-SIDE] = (hidden * own).reshape(HIDDEN, count, length)
+    places[-1, :, SIDE:-SIDE] = own.reshape(count, length)
+    one = np.eye(SYMBOLS, dtype=np.float32).take(symbols.ravel(), axis=0)
+    by_symbol = places.reshape(len(places), -1) @ one
+    embed_slope = by_symbol[: -HIDDEN - 1].reshape(2 * SIDE, HIDDEN, SYMBOLS).transpose(0, 2, 1)
+
+    weighted = hidden * all_
+    summed = weighted.sum(axis=1)
+    out_slope = np.outer(summed, 1 + out_bias) + weighted @ hidden.T @ out - by_symbol[-HIDDEN - 1 : -1]
+    bias_slope = all_.sum() * (1 + out_bias) + summed @ out - by_symbol[-1]
+    return np.concatenate([np.ravel(x) for x in (embed_slope, inner.sum(axis=1), out_slope, bias_slope)])
 
 
 def train(weights: np.ndarray, symbols: np.ndarray, starts: np.ndarray, state: dict, rate: float) -> np.ndarray:
@@ -147,11 +160,15 @@ def train(weights: np.ndarray, symbols: np.ndarray, starts: np.ndarray, state: d
     for low in range(0, len(starts), STRETCHES):
         at = starts[low : low + STRETCHES, None] + np.arange(-SIDE, STRETCH + SIDE)
         slope = slopes(weights, symbols[at])
-        state["n"] = n = state.get("n", 0) + 1
-        state["m"] = 0.9 * state.get("m", 0) + 0.1 * slope
-        state["v"] = 0.99 * state.get("v", 0) + 0.01 * slope * slope
-        step = state["m"] / (1 - 0.9**n) / (np.sqrt(state["v"] / (1 - 0.99**n)) + 1e-6)
-        weights = (weights - rate * step).astype(np.float32)
+        if not state:
+            state.update(n=0, m=np.zeros_like(slope), v=np.zeros_like(slope))
+        state["n"] = n = state["n"] + 1
+        m, v = state["m"], state["v"]
+        m += 0.1 * (slope - m)
+        v += 0.01 * (slope * slope - v)
+        step = np.sqrt(v * (1 / (1 - 0.99**n)))
+        step += 1e-6
+        weights = weights - (rate / (1 - 0.9**n)) * (m / step)
     return weights
 
 
