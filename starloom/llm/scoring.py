@@ -21,45 +21,49 @@ rounds together hold every position.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import work_dir
 
 SIDE = 4  # symbols seen on each side
+STARTS = [*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1)]  # their places among those around a position
 # 0 is padding. The next few each start the code of a rarer character and are followed
 # by so many other symbols; the rest are the most frequent characters.
 SYMBOLS = 48
 FOLLOWED_BY = (1, 1, 2, 4)
+DIGITS = np.arange(ord("0"), ord("9") + 1)
 HIDDEN = 16
 SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
 ENDS = [int(e) for e in np.cumsum([np.prod(s) for s in SHAPES])]
-STRETCH, STRETCHES = 128, 16  # neighbouring positions trained on together, and how many such at once
-POSITIONS = 1 << 13  # positions scored at once
+STRETCH, STRETCHES = 256, 8  # neighbouring positions trained on together, and how many such at once
+POSITIONS = 1 << 11  # positions scored at once
 # Weights are summed as whole numbers, so their mean doesn't depend on the order.
 SCALE = 1 << 24
 
 
 def _points(text: str) -> np.ndarray:
-    """Code points in lower case, all digits as 0."""
-    points = np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
-    return np.where((points >= 48) & (points <= 57), 48, points)
+    """Code points in lower case."""
+    return np.frombuffer(text.lower().encode("utf-32-le", "replace"), dtype="<u4")
 
 
 def ranked_characters(docs: DataFrame) -> np.ndarray:
-    """All code points of all texts, the most frequent first."""
+    """All code points of all texts, the most frequent first, with all digits as 0."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0x110000, dtype=np.int64)
         for batch in batches:
             for text in batch.column(0):
-                n = pc.value_counts(pa.array(_points(text.as_py())))
-                yield pa.RecordBatch.from_arrays([n.field(0).cast(pa.int64()), n.field(1)], ["point", "n"])
+                n = np.bincount(_points(text.as_py()))
+                total[: len(n)] += n
+        total[DIGITS[0]] = total[DIGITS].sum()
+        total[DIGITS[1:]] = 0
+        found = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["point", "n"])
 
     counts = docs.where("text is not null").select("text").mapInArrow(count, "point long, n long")
     rows = counts.groupBy("point").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "point").collect()
@@ -88,6 +92,7 @@ class Encoder:
         codes = symbol_codes(len(characters))
         self.table = np.zeros((0x110000, codes.shape[1]), dtype=np.uint8)
         self.table[characters] = codes
+        self.table[DIGITS] = self.table[DIGITS[0]]
 
     def __call__(self, text: str) -> tuple[np.ndarray, int]:
         points = _points(text)
@@ -103,10 +108,10 @@ def first_weights(seed: int) -> np.ndarray:
     return np.random.default_rng(seed).normal(0, 0.1, ENDS[-1]).astype(np.float32)
 
 
-@functools.cache
-def _by_place(count: int, length: int) -> np.ndarray:
-    """Room for what each position adds to the slopes, used again by every step; what no step fills stays 0."""
-    return np.zeros(((2 * SIDE + 1) * HIDDEN + 1, count, length), dtype=np.float32)
+def _group_sums(rows: np.ndarray, order: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sums of ``rows`` taken in ``order``, a group starting at each of ``firsts``."""
+    # As complex numbers, two values are added at once.
+    return np.add.reduceat(rows.take(order, axis=0).view(np.complex64), firsts, axis=0).view(np.float32)
 
 
 def slopes(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -114,44 +119,53 @@ def slopes(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
 
     ``symbols`` has a stretch in each row; its outer ``SIDE`` ones are only seen.
     As in scoring, the hidden layer stands for the outputs of all characters.
-    Positions lie along the last axis, which keeps numpy's inner loops long.
+    Stretches lie in a row, so that a symbol's neighbours are those beside it.
     """
     embed, bias, out, out_bias = unpack(weights)
-    count, length = symbols.shape[0], symbols.shape[1] - 2 * SIDE
-    starts = (*range(SIDE), *range(SIDE + 1, 2 * SIDE + 1))
-    symbols = symbols.astype(np.intp)
-    truth = symbols[:, SIDE:-SIDE].ravel()
-    hidden = np.tile(bias, (count * length, 1))
-    for table, j in zip(embed, starts):
-        hidden += table.take(symbols[:, j : j + length].ravel(), axis=0)
+    truth = symbols.ravel().astype(np.intp)
+    learnt = np.zeros(symbols.shape, dtype=bool)
+    learnt[:, SIDE:-SIDE] = symbols[:, SIDE:-SIDE] > 0
+    used = learnt.ravel() / np.float32(max(1, np.count_nonzero(learnt)))
+
+    seen = np.zeros(len(truth) + 2 * SIDE, dtype=np.intp)
+    seen[SIDE:-SIDE] = truth
+    hidden = (embed[0] + bias).take(seen[: len(truth)], axis=0)
+    for table, j in zip(embed[1:], STARTS[1:]):
+        hidden += table.take(seen[j : j + len(truth)], axis=0)
+    # Positions along the last axis keep numpy's inner loops long.
     hidden = np.ascontiguousarray(hidden.T)
     np.tanh(hidden, out=hidden)
-    linear = (out @ (1 + out_bias))[:, None]
-    spread = (out @ out.T) @ hidden + linear
-    total = (hidden * (spread + linear)).sum(axis=0) / 2 + (SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2)
-    column = out.take(truth, axis=1)
-    z = (hidden * column).sum(axis=0) + out_bias.take(truth)
-    used = (truth > 0) / np.float32(max(1, np.count_nonzero(truth)))
+    linear = out @ (1 + out_bias)
+    spread = (out @ out.T) @ hidden
+    total = np.einsum("ij,ij->j", hidden, spread) / 2 + linear @ hidden + (SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2)
+    column = np.ascontiguousarray(np.ascontiguousarray(out.T).take(truth, axis=0).T)
+    z = np.einsum("ij,ij->j", hidden, column) + out_bias.take(truth)
     all_, own = used / total, used * (1 + z) / (z * (z / 2 + 1) + 1)
+    spread += linear[:, None]
+    spread *= all_
     column *= own
-    inner = all_ * spread
-    inner -= column
-    inner *= 1 - hidden * hidden
-
-    # One product sums all of it by symbol: the hidden layer's slopes by each symbol seen, the outputs' by the true one.
-    places = _by_place(count, length + 2 * SIDE)
-    for i, j in enumerate(starts):
-        places[i * HIDDEN : (i + 1) * HIDDEN, :, j : j + length] = inner.reshape(HIDDEN, count, length)
-    places[-HIDDEN - 1 : -1, :, SIDE:-SIDE] = (hidden * own).reshape(HIDDEN, count, length)
-    places[-1, :, SIDE:-SIDE] = own.reshape(count, length)
-    one = np.eye(SYMBOLS, dtype=np.float32).take(symbols.ravel(), axis=0)
-    by_symbol = places.reshape(len(places), -1) @ one
-    embed_slope = by_symbol[: -HIDDEN - 1].reshape(2 * SIDE, HIDDEN, SYMBOLS).transpose(0, 2, 1)
+    spread -= column
+    inner = hidden * hidden
+    np.subtract(1, inner, out=inner)
+    inner *= spread
+
+    # A symbol's slopes are sums over its places: of the hidden layers around it, and of the output that it should be.
+    around = np.zeros((len(seen), HIDDEN), dtype=np.float32)
+    around[SIDE:-SIDE] = inner.T
+    places = np.argsort(symbols, axis=None, kind="stable")
+    counts = np.bincount(truth, minlength=SYMBOLS)
+    present = np.flatnonzero(counts)
+    firsts = (np.cumsum(counts) - counts)[present]
+    embed_slope = np.zeros_like(embed)
+    for slope, j in zip(embed_slope, STARTS):
+        slope[present] = _group_sums(around, places + (2 * SIDE - j), firsts)
+    by_output = np.zeros((SYMBOLS, HIDDEN), dtype=np.float32)
+    by_output[present] = _group_sums(np.ascontiguousarray((hidden * own).T), places, firsts)
 
     weighted = hidden * all_
     summed = weighted.sum(axis=1)
-    out_slope = np.outer(summed, 1 + out_bias) + weighted @ hidden.T @ out - by_symbol[-HIDDEN - 1 : -1]
-    bias_slope = all_.sum() * (1 + out_bias) + summed @ out - by_symbol[-1]
+    out_slope = np.outer(summed, 1 + out_bias) + weighted @ hidden.T @ out - by_output.T
+    bias_slope = all_.sum() * (1 + out_bias) + summed @ out - np.bincount(truth, own, SYMBOLS).astype(np.float32)
     return np.concatenate([np.ravel(x) for x in (embed_slope, inner.sum(axis=1), out_slope, bias_slope)])
 
 
@@ -179,7 +193,7 @@ def log_probabilities(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     pairs = [(embed[j][:, None] + embed[j + 1][None]).reshape(-1, HIDDEN) for j in range(0, 2 * SIDE, 2)]
     pairs[0] = pairs[0] + bias
     starts = [*range(-SIDE, 0, 2), *range(1, SIDE + 1, 2)]
-    wide = symbols.astype(np.int32)
+    wide = symbols.astype(np.intp)
     pair = wide[:-1] * SYMBOLS + wide[1:]
     # The sum of 1 + z + z^2 / 2 over all outputs, as a quadratic form of the hidden layer.
     form = out @ out.T / 2
@@ -192,10 +206,12 @@ def log_probabilities(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
         hidden = pairs[0].take(pair[low : high], axis=0)
         for p, s in zip(pairs[1:], starts[1:]):
             hidden += p.take(pair[low + SIDE + s : high + SIDE + s], axis=0)
-        np.tanh(hidden, out=hidden)
         truth = wide[low + SIDE : high + SIDE]
-        z = np.einsum("ij,ij->i", hidden, columns.take(truth, axis=0)) + out_bias[truth]
-        total = np.einsum("ij,ij->i", hidden, hidden @ form + linear) + constant
+        # Positions along the last axis keep numpy's inner loops long.
+        hidden = np.ascontiguousarray(hidden.T)
+        np.tanh(hidden, out=hidden)
+        z = np.einsum("ij,ij->j", hidden, np.ascontiguousarray(columns.take(truth, axis=0).T)) + out_bias.take(truth)
+        total = np.einsum("ij,ij->j", hidden, form @ hidden) + linear @ hidden + constant
         result[low:high] = np.log((z * (z / 2 + 1) + 1) / total)
     return result
 
