@@ -41,7 +41,7 @@ HIDDEN = 16
 SHAPES = ((2 * SIDE, SYMBOLS, HIDDEN), (HIDDEN,), (HIDDEN, SYMBOLS), (SYMBOLS,))
 ENDS = [int(e) for e in np.cumsum([np.prod(s) for s in SHAPES])]
 STRETCH, STRETCHES = 128, 16  # neighbouring positions trained on together, and how many such at once
-POSITIONS = 1 << 13  # positions scored at once
+POSITIONS = 1 << 12  # positions scored at once
 # Weights are summed as whole numbers, so their mean doesn't depend on the order.
 SCALE = 1 << 24
 
@@ -193,13 +193,14 @@ def log_probabilities(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     pairs = [(embed[j][:, None] + embed[j + 1][None]).reshape(-1, HIDDEN) for j in range(0, 2 * SIDE, 2)]
     pairs[0] = pairs[0] + bias
     starts = [*range(-SIDE, 0, 2), *range(1, SIDE + 1, 2)]
-    wide = symbols.astype(np.int32)
+    wide = symbols.astype(np.intp)
     pair = wide[:-1] * SYMBOLS + wide[1:]
     # The sum of 1 + z + z^2 / 2 over all outputs, as a quadratic form of the hidden layer.
     form = out @ out.T / 2
     linear = out @ (1 + out_bias)
     constant = SYMBOLS + out_bias.sum() + (out_bias**2).sum() / 2
     columns = np.ascontiguousarray(out.T)
+    ones = np.ones(HIDDEN, dtype=np.float32)
     result = np.empty(len(symbols) - 2 * SIDE, dtype=np.float32)
     for low in range(0, len(result), POSITIONS):
         high = min(len(result), low + POSITIONS)
@@ -208,8 +209,9 @@ def log_probabilities(weights: np.ndarray, symbols: np.ndarray) -> np.ndarray:
             hidden += p.take(pair[low + SIDE + s : high + SIDE + s], axis=0)
         np.tanh(hidden, out=hidden)
         truth = wide[low + SIDE : high + SIDE]
-        z = np.einsum("ij,ij->i", hidden, columns.take(truth, axis=0)) + out_bias[truth]
-        total = np.einsum("ij,ij->i", hidden, hidden @ form + linear) + constant
+        # Products with ones sum each row; numpy's own sums of short rows take longer.
+        z = (hidden * columns.take(truth, axis=0)) @ ones + out_bias.take(truth)
+        total = (hidden * (hidden @ form)) @ ones + hidden @ linear + constant
         result[low:high] = np.log((z * (z / 2 + 1) + 1) / total)
     return result
 
