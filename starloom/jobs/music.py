@@ -247,7 +247,7 @@ def stage_hashed_sources(catalog_df: DataFrame, log: DataFrame) -> tuple[DataFra
 
 def _register(spark: SparkSession, namespace: str, name: str, path: str) -> None:
     """Point table ``name`` at the Parquet files under ``path``."""
-    spark.sql(f"DROP TABLE IF EXISTS {namespace}.{name}")
+    catalog.drop_tables(spark, namespace, [name])
     spark.sql(f"CREATE TABLE {namespace}.{name} USING parquet LOCATION '{path}'")
 
 

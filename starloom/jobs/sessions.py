@@ -27,7 +27,7 @@ def session_tables_job(
     extract as one quoted CSV data set with a header, and store the three
     lookup tables bucketed by partition key and sorted by clustering columns.
 
-    The namespace is dropped and recreated, so a rerun replaces all four
+    The namespace forgets its tables first, so a rerun replaces all four
     outputs. Returns (table_name, row_count), counting data rows only.
     """
     catalog.namespace_setup(spark, namespace, f"{out}/_namespace", reset=True)

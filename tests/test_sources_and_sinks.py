@@ -6,6 +6,7 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,3 +205,20 @@ def test_sql_over_views_inventory_and_drop(spark, scratch):
     assert not spark.catalog.tableExists("inventory_case.songs")
     ok, observed = quality.check_sql_equals(spark, "SELECT count(*) FROM plays_case WHERE level IS NULL", 0)
     assert ok and observed == 0
+
+
+def test_resetting_a_namespace_deletes_no_files(spark, scratch):
+    root = _fresh(scratch)
+    catalog.namespace_setup(spark, "reset_case", f"{root}/ns")
+    spark.range(3).write.parquet(f"{root}/ns/songs")
+    catalog.create_table(spark, "reset_case", "songs", spark.range(1).schema, f"{root}/ns/songs")
+    spark.sql("CREATE VIEW reset_case.few AS SELECT * FROM reset_case.songs WHERE id < 2")
+    catalog.namespace_setup(spark, "reset_case", f"{root}/ns", reset=True)
+    assert not [t for t in spark.catalog.listTables("reset_case") if not t.isTemporary]
+    assert spark.read.parquet(f"{root}/ns/songs").count() == 3
+
+    spark.range(4).write.saveAsTable("reset_case.managed")
+    catalog.create_table(spark, "reset_case", "songs", spark.range(1).schema, f"{root}/ns/songs")
+    with pytest.raises(catalog.ManagedTables, match="managed"):
+        catalog.namespace_setup(spark, "reset_case", f"{root}/ns", reset=True)
+    assert spark.table("reset_case.managed").count() == 4 and spark.table("reset_case.songs").count() == 3
