@@ -222,3 +222,10 @@ def test_resetting_a_namespace_deletes_no_files(spark, scratch):
     with pytest.raises(catalog.ManagedTables, match="managed"):
         catalog.namespace_setup(spark, "reset_case", f"{root}/ns", reset=True)
     assert spark.table("reset_case.managed").count() == 4 and spark.table("reset_case.songs").count() == 3
+
+def test_tiny_folders_are_written_by_several_tasks(spark, scratch):
+    rows = spark.range(200).select("id", (F.col("id") % 100).alias("folder"))
+    sinks.parquet_partitioned(rows, f"{scratch}/tiny", ["folder"], tiny_folders=True)
+    stored = spark.read.parquet(f"{scratch}/tiny")
+    tasks = {f.rsplit("/", 1)[1] for f in stored.inputFiles()}
+    assert stored.count() == 200 and len(stored.inputFiles()) == 100 and len(tasks) > 8
