@@ -192,3 +192,12 @@ def test_compact_datetimes_and_tokens(spark):
     ).first()
     assert row.ts == dt.datetime(2018, 11, 1, 21, 35, 46) and row.day == dt.date(2018, 11, 1)
     assert row.label == "CITY, ST"
+
+
+def test_serial_ids_are_stored_compressed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keys, "work_dir", lambda _, name: f"{tmp_path}/{name}")
+    rows = spark.range(20_000).selectExpr("id AS n", "repeat('the same agent ', 20) AS agent")
+    numbered = keys.serial_key(rows, ["n"], "id")
+    assert numbered.where("id = n + 1").count() == 20_000
+    stored = sum(f.stat().st_size for f in tmp_path.rglob("*.parquet"))
+    assert 0 < stored < 1_000_000  # of 6 MB of text
