@@ -11,6 +11,8 @@ All three reports reduce the log before they rank or compare anything:
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,17 @@ from starloom.plans.music import ARTISTS_FIRST_RECORD_SQL, MATCHED_SONGPLAYS_SQL
 from starloom.plans.music import plays, user_plays
 
 
+# Pairs of songs that one task counts or ranks; more pairs make more tasks, not larger ones.
+PAIRS_PER_TASK = 2_000_000
+
+
+def _pair_tasks(heard: DataFrame) -> int:
+    """Tasks for the pairs of songs within the sessions of ``heard``, at least the session's default."""
+    n = F.count(F.lit(1))
+    pairs = heard.groupBy("sessionId").agg((n * (n - 1) / 2).alias("_pairs")).agg(F.sum("_pairs")).first()[0] or 0
+    return max(int(heard.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")), math.ceil(pairs / PAIRS_PER_TASK))
+
+
 def songs_heard_together(log: DataFrame, names_path: str, k: int = 10) -> DataFrame:
     """For every played song, the ``k`` songs that share most sessions with it.
 
@@ -33,13 +46,15 @@ def songs_heard_together(log: DataFrame, names_path: str, k: int = 10) -> DataFr
     names = log.sparkSession.read.parquet(names_path)
 
     ids = heard.join(names, ["artist", "song"]).select("sessionId", "id")
+    # A pair has at most a row per session, and a song at most one per other song, so no task gets too many.
+    tasks = _pair_tasks(heard)
     pairs = (
         ids.join(ids.withColumnRenamed("id", "other"), "sessionId").where("id < other")
-        .groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions"))
+        .repartition(tasks, "id", "other").groupBy("id", "other").agg(F.count(F.lit(1)).alias("sessions"))
     )
     both = pairs.select(
         F.inline(F.array(F.struct("id", "other"), F.struct(F.col("other").alias("id"), F.col("id").alias("other")))), "sessions"
-    )
+    ).repartition(tasks, "id")
     order = Window.partitionBy("id").orderBy(F.desc("sessions"), "other")
     best = both.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
     others = names.select(F.col("artist").alias("other_artist"), F.col("song").alias("other_song"), F.col("id").alias("other"))

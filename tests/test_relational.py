@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import re
 import tempfile
 
 import pytest
@@ -15,7 +16,7 @@ from starloom.__main__ import main
 from starloom.contracts import check_key_declared
 from starloom.jobs import music as music_jobs
 from starloom.operators import loads, quality, relational
-from starloom.plans import batches, keyed, music
+from starloom.plans import batches, keyed, music, trends
 from starloom.session import scale_settings
 from tests.helpers import plan_text
 
@@ -235,3 +236,14 @@ def test_scale_settings_grow_with_input():
     small = int(scale_settings(10 * 2**20, 8)["spark.sql.shuffle.partitions"])
     large = int(scale_settings(100 * 2**40, 8000)["spark.sql.shuffle.partitions"])
     assert small == 16 and large == 409600
+
+
+def test_more_song_pairs_make_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(trends, "PAIRS_PER_TASK", 10)
+    plays = [(s, "a", f"song {n:02}", "NextSong") for s in (1, 2) for n in range(20)]  # 190 pairs in each session
+    log = spark.createDataFrame(plays, "sessionId long, artist string, song string, page string")
+    found = trends.songs_heard_together(log, f"{scratch}/pair-names", k=3)
+    assert re.search(r"hashpartitioning\(id#\d+L, other#\d+L, 38\)", plan_text(found))
+    first = found.where("song = 'song 00'").orderBy("position").collect()
+    assert [(r.other_song, r.sessions) for r in first] == [("song 01", 2), ("song 02", 2), ("song 03", 2)]
+    assert found.count() == 60
