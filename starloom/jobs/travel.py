@@ -110,6 +110,16 @@ def stored_arrivals(spark: SparkSession, path: str) -> DataFrame | None:
     return None if stored is None else stored.where("cicid is not null").drop("city_code")
 
 
+def other_travellers(stored: DataFrame, merged: DataFrame, ports: DataFrame) -> DataFrame:
+    """The ``stored`` records at one of ``ports`` (column _port) whose travellers ``merged`` doesn't hold.
+
+    The ports are no more than the table has folders, so they are broadcast:
+    a shuffle by port would send all records of a busy one to the same task.
+    """
+    others = stored.join(merged, "cicid", "left_anti")
+    return others.join(F.broadcast(ports), F.coalesce("i94port", F.lit("")) == F.col("_port"), "left_semi")
+
+
 def update_arrivals(delivery: DataFrame, path: str, work: str) -> None:
     """Merge a ``delivery`` of arrival records into those stored under ``path``, in folders by city_code.
 
@@ -121,20 +131,23 @@ def update_arrivals(delivery: DataFrame, path: str, work: str) -> None:
     spark = delivery.sparkSession
     stored = stored_arrivals(spark, path)
     rows = travel.kept_arrivals(delivery)
+    port = F.coalesce("i94port", F.lit(""))  # an empty port and none share a folder
     if stored is not None:
-        port = F.coalesce("i94port", F.lit(""))  # an empty port and none share a folder
-        delivered = rows.select("cicid")
-        merged = travel.kept_arrivals(stored.join(delivered, "cicid", "left_semi").unionByName(rows))
+        merged = travel.kept_arrivals(stored.join(rows.select("cicid"), "cicid", "left_semi").unionByName(rows))
         merged.write.parquet(f"{work}/merged")
         merged = spark.read.schema(merged.schema).parquet(f"{work}/merged")
-        ports = stored.join(delivered, "cicid", "left_semi").select(port.alias("_port")).union(merged.select(port)).distinct()
-        others = stored.join(delivered, "cicid", "left_anti").join(ports, port == F.col("_port"), "left_semi")
-        rows = others.unionByName(merged)
-        # A port whose last traveller moved away keeps a row without one, which replaces its old rows.
-        left = ports.join(rows.select(port.alias("_held")), F.col("_port") == F.col("_held"), "left_anti")
-        rows = rows.unionByName(left.select(F.col("_port").alias("i94port")), allowMissingColumns=True)
+        had = stored.join(merged, "cicid", "left_semi").select(port.alias("_port"))
+        ports = had.union(merged.select(port)).distinct()
+        ports.write.parquet(f"{work}/ports")
+        ports = spark.read.schema(ports.schema).parquet(f"{work}/ports")
+        rows = other_travellers(stored, merged, ports).unionByName(merged)
     rows.write.parquet(f"{work}/folders")
     rows = spark.read.schema(rows.schema).parquet(f"{work}/folders")
+    if stored is not None:
+        # A port whose last traveller moved away keeps a row without one, which replaces its old rows.
+        held = rows.select(port.alias("_held")).distinct()
+        left = ports.join(held, F.col("_port") == F.col("_held"), "left_anti")
+        rows = rows.unionByName(left.select(F.col("_port").alias("i94port")), allowMissingColumns=True)
     loads.period_refresh(rows.withColumn("city_code", F.col("i94port")), path, ["city_code"])
 
 

@@ -88,3 +88,21 @@ def test_a_traveller_whose_port_changes_moves_folders(spark, scratch):
         untouched = files
     found = travel_jobs.stored_arrivals(spark, at).select("cicid", "i94port", "depdate").collect()
     assert sorted(map(str, map(tuple, found))) == ["(1.0, 'BBB', 9.0)", "(2.0, 'BBB', 5.0)", "(3.0, 'CCC', None)"]
+
+
+def test_a_busy_port_is_shared_out_over_tasks(spark):
+    stored = spark.range(200).select(F.col("id").cast("double").alias("cicid"), F.lit("AAA").alias("i94port"))
+    stored = stored.union(spark.createDataFrame([(900.0, "BBB"), (901.0, None)], "cicid double, i94port string"))
+    merged = stored.where("cicid < 10").select("cicid")
+    ports = spark.createDataFrame([("AAA",), ("",)], "_port string")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "4"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        found = travel_jobs.other_travellers(stored, merged, ports).select("cicid", F.spark_partition_id().alias("task")).collect()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sorted(r.cicid for r in found) == [*map(float, range(10, 200)), 901.0]
+    assert len({r.task for r in found if r.cicid < 900}) == 4
