@@ -27,7 +27,7 @@ MATCH = ["_song", "_artist", "_length"]
 _KEY = [T.StructField("_song", T.StringType()), T.StructField("_artist", T.StringType()), T.StructField("_length", T.DecimalType(18, 0))]
 PLAYS = T.StructType(
     [
-        *_KEY, T.StructField("songplay_id", T.StringType()), T.StructField("start_time", T.TimestampType()), T.StructField("user_id", T.IntegerType()),
+        *_KEY, T.StructField("start_time", T.TimestampType()), T.StructField("user_id", T.IntegerType()),
         T.StructField("level", T.StringType()), T.StructField("session_id", T.LongType()), T.StructField("location", T.StringType()),
         T.StructField("user_agent", T.StringType()), T.StructField("played_on", T.DateType()),
     ]
@@ -36,14 +36,15 @@ SONGS = T.StructType(
     [*_KEY, T.StructField("song_id", T.StringType()), T.StructField("artist_id", T.StringType()), T.StructField("known_on", T.DateType())]
 )
 FACT_COLS = ["songplay_id", "start_time", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent", "resolved_on"]
-FACT = T.StructType([{f.name: f for f in [*PLAYS, *SONGS, T.StructField("resolved_on", T.DateType())]}[c] for c in FACT_COLS])
+# Neither plays nor matches are stored with songplay_id: it follows from session and second, and hardly compresses.
+STORED_COLS = FACT_COLS[1:]
+MATCHED = T.StructType([{f.name: f for f in [*PLAYS, *SONGS, T.StructField("resolved_on", T.DateType())]}[c] for c in STORED_COLS])
 
 
 def _play_rows(log: DataFrame) -> DataFrame:
-    start = epoch_ms_seconds("ts")
     return plays(log).select(
         F.col("song").alias("_song"), F.col("artist").alias("_artist"), whole_number("length").alias("_length"),
-        hash_key("sessionId", start).alias("songplay_id"), start.alias("start_time"), int_or_null("userId").alias("user_id"), "level",
+        epoch_ms_seconds("ts").alias("start_time"), int_or_null("userId").alias("user_id"), "level",
         F.col("sessionId").alias("session_id"), "location", F.col("userAgent").alias("user_agent"), F.col("arrived").alias("played_on"),
     )
 
@@ -79,7 +80,7 @@ def growing_catalog_load(log: DataFrame, records: DataFrame, base: str) -> DataF
             rows, met = rows_of(batch), read_if_stored(spark, f"{base}/{other}", other_schema)
             if met is not None:
                 matched = rows.join(met, MATCH).withColumn("resolved_on", F.greatest("played_on", "known_on"))
-                matched.select(*FACT_COLS).write.mode("overwrite").parquet(f"{base}/matched/by={name}/batch={number}")
+                matched.select(*STORED_COLS).write.mode("overwrite").parquet(f"{base}/matched/by={name}/batch={number}")
             rows.write.mode("overwrite").parquet(at)
 
         return store
@@ -97,4 +98,5 @@ def growing_fact(spark: SparkSession, base: str) -> DataFrame:
         return spark.createDataFrame([], schema) if rows is None else rows
 
     waiting = stored("plays", PLAYS).join(stored("songs", SONGS).select(*MATCH), MATCH, "left_anti")
-    return stored("matched", FACT).unionByName(waiting.drop(*MATCH, "played_on"), allowMissingColumns=True).select(*FACT_COLS)
+    rows = stored("matched", MATCHED).unionByName(waiting.drop(*MATCH, "played_on"), allowMissingColumns=True)
+    return rows.withColumn("songplay_id", hash_key("session_id", "start_time")).select(*FACT_COLS)
