@@ -2,7 +2,8 @@
 
 A run only adds what its date brings: the fact keeps one folder per run date,
 and a dimension gets the keys it doesn't hold yet, so stored rows are neither
-read back whole nor written again.
+read back whole nor written again. The song records that plays are matched with
+are dealt out once and kept, not once for each date.
 """
 
 from __future__ import annotations
@@ -58,15 +59,28 @@ def dated_backfill_job(
     """
     spark = log.sparkSession
     ensure_utc(spark)
-    report, schemas = [], {}
     # One pass over the log puts each date's rows in a folder of its own, which is all that date's run reads.
+    # Every task writes the dates it meets: whole log rows are several times as large in a shuffle as in the files.
     days = run_dates(log)
     files = spark.createDataFrame([(batches.render_log_path(d), d) for d in days], "source_file string, run_date date")
-    sinks.parquet_partitioned(log.join(F.broadcast(files), "source_file"), f"{out}/staging_events", ["run_date"])
+    log.join(F.broadcast(files), "source_file").write.mode("overwrite").partitionBy("run_date").parquet(f"{out}/staging_events")
+    songs = music.hashed_songs(song_catalog).repartition(spark.sparkContext.defaultParallelism, *music.HASHED_MATCH).persist()
+    try:
+        return _load_dates(days, log, song_catalog, songs, out, checks)
+    finally:
+        songs.unpersist()
+
+
+def _load_dates(
+    days: Sequence[dt.date], log: DataFrame, song_catalog: DataFrame, songs: DataFrame, out: str, checks: Sequence[tuple[str, object]]
+) -> DataFrame:
+    """The runs of ``dated_backfill_job`` over staged dates; ``songs`` are the ``hashed_songs`` of the catalog."""
+    spark = log.sparkSession
+    report, schemas = [], {}
     for day in days:
         staged = read_parquet_partition(spark, f"{out}/staging_events", log.schema, run_date=day).select(*log.columns)
         fact_path = f"{out}/songplays/run_date={day}"
-        fact = music.songplays_hashed(staged, song_catalog)
+        fact = music.hashed_fact(staged, songs)
         fact_rows = sinks.write_counted(fact, lambda d, p=fact_path: sinks.parquet_overwrite(d, p))
         incoming = {
             "users": music.users_distinct_plays(staged),

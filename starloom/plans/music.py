@@ -255,10 +255,23 @@ def songplays_warehouse(log: DataFrame, catalog: DataFrame) -> DataFrame:
 def songplays_hashed(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Hashed rules: plays left-joined on title, artist and duration rounded
     to whole seconds; keyed by MD5 of session and second (keys can repeat)."""
+    return hashed_fact(log, hashed_songs(catalog))
+
+
+#: The columns of ``hashed_songs`` that a play must equal.
+HASHED_MATCH = ["_title", "_artist", "_dur"]
+
+
+def hashed_songs(catalog: DataFrame) -> DataFrame:
+    """The catalog's side of ``songplays_hashed``: the ids of every record under its ``HASHED_MATCH``."""
+    return _catalog_side(catalog).select("_title", "_artist", whole_number("_duration").alias("_dur"), "song_id", "artist_id")
+
+
+def hashed_fact(log: DataFrame, songs: DataFrame) -> DataFrame:
+    """``songplays_hashed`` with the catalog's side given, so that several loads can share it."""
     p = plays(log).withColumn("_len", whole_number("length"))
-    c = _catalog_side(catalog).withColumn("_dur", whole_number("_duration"))
-    cond = (p["song"] == c["_title"]) & (p["artist"] == c["_artist"]) & (p["_len"] == c["_dur"])
-    joined = p.join(c, cond, "left")
+    cond = (p["song"] == songs["_title"]) & (p["artist"] == songs["_artist"]) & (p["_len"] == songs["_dur"])
+    joined = p.join(songs, cond, "left")
     start = epoch_ms_seconds("ts")
     return joined.select(
         hash_key("sessionId", start).alias("songplay_id"),

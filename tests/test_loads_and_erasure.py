@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
 import pytest
@@ -14,7 +15,7 @@ from starloom.operators.relational import UnknownCodes
 from starloom.plans import batches, trends
 from starloom.session import work_dir
 from starloom.sources import RawTables
-from starloom.sources.schemas import STAGED_EVENT
+from starloom.sources.schemas import LOG_EVENT, SONG_RECORD, STAGED_EVENT, with_source_file
 from starloom.streaming.hourly import streaming_hourly_activity
 
 
@@ -57,6 +58,27 @@ def test_backfill_stops_at_the_first_failed_check(spark, small_dir):
     assert spark.read.parquet(f"{base}/songplays").select("run_date").distinct().count() == 1
 
 
+def test_backfill_matches_all_dates_with_songs_read_once(spark):
+    base, read = work_dir(spark, "test-backfill"), spark.sparkContext.accumulator(0)
+    # Made-up plays of one song, two on each of four dates, and its record.
+    days = [dt.date(2018, 11, d) for d in range(1, 5)]
+    event = {"artist": "a", "song": "t", "length": 1.4, "page": "NextSong", "userId": "7", "sessionId": 1, "ts": 1541030400000}
+    rows = [event | {"source_file": batches.render_log_path(d), "length": n} for d in days for n in (1.4, 9.0)]
+    log = spark.createDataFrame(rows, with_source_file(LOG_EVENT))
+    record = {"song_id": "S", "artist_id": "A", "title": "t", "artist_name": "a", "duration": 1.0}
+
+    def counted(duration):
+        read.add(1)
+        return duration
+
+    songs = spark.createDataFrame([record], with_source_file(SONG_RECORD)).withColumn("duration", F.udf(counted, "double")("duration"))
+    report = backfill.dated_backfill_job(log, songs, base).collect()
+    assert [tuple(r) for r in report] == [(d, 2, 2, int(d == days[0]), int(d == days[0])) for d in days]
+    plays = spark.read.parquet(f"{base}/songplays").groupBy("run_date", "song_id").count().collect()
+    assert sorted((r["run_date"], r["song_id"] or "", r["count"]) for r in plays) == [(d, s, 1) for d in days for s in ("", "S")]
+    assert read.value < len(days)
+
+
 def test_paths_say_which_field_fills_which_column(spark, tmp_path):
     # Made-up log lines.
     rows = [{"artist": ' "É" ', "song": "", "length": 218.5, "userId": "", "ts": 1541022995796}, {"Artist": "x", "userId": "7", "length": -0.5}]
