@@ -23,7 +23,8 @@ def parse_lines(lines: DataFrame, schema: T.StructType) -> DataFrame:
     object, or for the first column whose value doesn't fit its type.
     """
     as_text = T.StructType([*(T.StructField(f.name, T.StringType()) for f in schema), T.StructField("_corrupt_record", T.StringType())])
-    parsed = lines.withColumn("_text", F.from_json("value", as_text))
+    # Exploded, so that a line is parsed once: a filter on ``reason`` would otherwise parse it for every column again.
+    parsed = lines.select("value", "source_file", F.explode(F.array(F.from_json("value", as_text))).alias("_text"))
     typed = {f.name: F.col("_text")[f.name].try_cast(f.dataType) for f in schema}
     reason = F.lit(None).cast("string")
     for name, value in reversed(typed.items()):

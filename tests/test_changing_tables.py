@@ -13,6 +13,7 @@ from starloom.operators import quality
 from starloom.plans import matching, versions
 from starloom.sources import json_lines
 from starloom.sources.schemas import ARRIVAL_RECORD
+from tests.helpers import plan_text
 
 SCHEMA = T.StructType([T.StructField("Id", T.IntegerType()), T.StructField("name", T.StringType()), T.StructField("size", T.DecimalType(18, 0))])
 
@@ -32,6 +33,12 @@ def test_broken_lines_are_set_aside(spark, scratch):
     assert spark.read.parquet(f"{at}/staged").count() == 3
 
 
+def test_a_line_is_parsed_once_however_many_columns_it_fills(spark):
+    lines = spark.range(2).selectExpr("CAST(id AS STRING) AS value", "'f' AS source_file")
+    for kept in ("reason is null", "reason is not null"):
+        assert plan_text(json_lines.parse_lines(lines, SCHEMA).where(kept), "simple").count("from_json(") == 1
+
+
 def test_fields_that_change_their_type(spark, scratch):
     rows = [('{"a":1,"b":"x"}', "f1"), ('{"a":"1","b":null}', "f2"), ('{"a":2.5,"A":true}', "f2")]
     lines = spark.createDataFrame(rows, "value string, source_file string")
